@@ -65,18 +65,21 @@ def checked_deliveries(records: DataFrame, order_keys: DataFrame, couriers: Data
     return recs.withColumn("check", reason).withColumn("order_key", F.col("_ok")).drop("_ok")
 
 
-def first_passing(checked: DataFrame) -> DataFrame:
-    """The delivery fact: each delivery from its first passing record; later ones ignored."""
-    passing = checked.where(F.col("check").isNull()).select(*FACT_COLUMNS, "fetched_at", "window_start",
-                                                             "page_offset")
-    return first_per_key(passing, ["delivery_id"], list(FETCH_ORDER)).select(*FACT_COLUMNS)
+def first_passing(checked: DataFrame, extra: tuple = ()) -> DataFrame:
+    """The delivery fact: each delivery from its first passing record; later ones ignored.
 
+    ``extra`` names further columns of the chosen record to keep.
+    """
+    passing = checked.where(F.col("check").isNull()).select(*FACT_COLUMNS, *extra, "fetched_at",
+                                                             "window_start", "page_offset")
+    return first_per_key(passing, ["delivery_id"], list(FETCH_ORDER)).select(*FACT_COLUMNS, *extra)
 
-def last_passing(checked: DataFrame) -> DataFrame:
+
+def last_passing(checked: DataFrame, extra: tuple = ()) -> DataFrame:
     """Deliveries with corrections applied: each from its last passing record."""
-    passing = checked.where(F.col("check").isNull()).select(*FACT_COLUMNS, "fetched_at", "window_start",
-                                                             "page_offset")
-    return last_per_key(passing, ["delivery_id"], list(FETCH_ORDER)).select(*FACT_COLUMNS)
+    passing = checked.where(F.col("check").isNull()).select(*FACT_COLUMNS, *extra, "fetched_at",
+                                                             "window_start", "page_offset")
+    return last_per_key(passing, ["delivery_id"], list(FETCH_ORDER)).select(*FACT_COLUMNS, *extra)
 
 
 @dataclass
