@@ -48,3 +48,48 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
+
+
+def _rename(spark: SparkSession, src: str, dst: str) -> None:
+    fs, hsrc = _fs(spark, src)
+    _, hdst = _fs(spark, dst)
+    if not fs.rename(hsrc, hdst):
+        raise OSError(f"could not publish {src} as {dst}")
+
+
+def generations(spark: SparkSession, table: str) -> list[int]:
+    """Published, complete generations of a replaced-as-a-whole table, oldest first."""
+    gens = []
+    for name in list_dirs(spark, table):
+        if name.startswith("gen=") and is_complete(spark, f"{table}/{name}"):
+            gens.append(int(name[4:]))
+    return sorted(gens)
+
+
+def current_path(spark: SparkSession, table: str) -> str | None:
+    gens = generations(spark, table)
+    return f"{table}/gen={gens[-1]:06d}" if gens else None
+
+
+def read_current(spark: SparkSession, table: str) -> DataFrame | None:
+    """The latest published generation of ``table``, or None before the first publish."""
+    path = current_path(spark, table)
+    return spark.read.parquet(path) if path else None
+
+
+def replace_table(spark: SparkSession, df: DataFrame, table: str, allow_empty: bool = True) -> str:
+    """Write ``df`` as a new generation and publish it only once it is complete.
+
+    The rows are written under a hidden name first; a failed write, or an empty
+    result when ``allow_empty`` is false, leaves the previous generation as the
+    published contents.
+    """
+    gens = generations(spark, table)
+    gen = (gens[-1] + 1) if gens else 1
+    final = f"{table}/gen={gen:06d}"
+    staging = f"{table}/_writing-gen={gen:06d}"
+    df.write.mode("overwrite").parquet(staging)
+    if not allow_empty and spark.read.parquet(staging).limit(1).count() == 0:
+        raise ValueError(f"refusing to publish an empty snapshot to {table}")
+    _rename(spark, staging, final)
+    return final
