@@ -38,3 +38,16 @@ def time_of_day(ts: Column) -> Column:
 def seconds_between(later: Column, earlier: Column) -> Column:
     """Difference in seconds, microseconds kept as the fraction."""
     return F.timestamp_diff("MICROSECOND", earlier, later) / F.lit(1_000_000.0)
+
+
+_EPOCH = datetime(1970, 1, 1)
+
+
+def as_instant(ts: Column) -> Column:
+    """A zone-less UTC wall time as a ``TIMESTAMP`` instant (event-time columns need this type)."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", ntz(_EPOCH), ts))
+
+
+def as_wall_time(instant: Column) -> Column:
+    """A ``TIMESTAMP`` instant back to zone-less UTC wall time."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), ntz(_EPOCH))
