@@ -65,20 +65,23 @@ def checked_deliveries(records: DataFrame, order_keys: DataFrame, couriers: Data
     return recs.withColumn("check", reason).withColumn("order_key", F.col("_ok")).drop("_ok")
 
 
+def _with_position(extra: tuple) -> list[str]:
+    """Fact columns, extra columns and the record's fetch position, each once."""
+    return list(dict.fromkeys([*FACT_COLUMNS, *extra, "fetched_at", "window_start", "page_offset"]))
+
+
 def first_passing(checked: DataFrame, extra: tuple = ()) -> DataFrame:
     """The delivery fact: each delivery from its first passing record; later ones ignored.
 
     ``extra`` names further columns of the chosen record to keep.
     """
-    passing = checked.where(F.col("check").isNull()).select(*FACT_COLUMNS, *extra, "fetched_at",
-                                                             "window_start", "page_offset")
+    passing = checked.where(F.col("check").isNull()).select(*_with_position(extra))
     return first_per_key(passing, ["delivery_id"], list(FETCH_ORDER)).select(*FACT_COLUMNS, *extra)
 
 
 def last_passing(checked: DataFrame, extra: tuple = ()) -> DataFrame:
     """Deliveries with corrections applied: each from its last passing record."""
-    passing = checked.where(F.col("check").isNull()).select(*FACT_COLUMNS, *extra, "fetched_at",
-                                                             "window_start", "page_offset")
+    passing = checked.where(F.col("check").isNull()).select(*_with_position(extra))
     return last_per_key(passing, ["delivery_id"], list(FETCH_ORDER)).select(*FACT_COLUMNS, *extra)
 
 

@@ -19,7 +19,7 @@ from routehouse.operators.history import current_versions
 from routehouse.plans.facts import Inputs, first_passing
 from routehouse.plans.histories import feed_versions
 from routehouse.session import job_folder
-from routehouse.sinks import overwrite_partitions
+from routehouse.sinks import exists, overwrite_partitions
 
 # Courier payout bands: id, minimum payout per delivery, lowest rating (inclusive),
 # highest rating (exclusive), share of the order value in percent.
@@ -63,14 +63,19 @@ def delivery_payout(spark: SparkSession, source_dir: str) -> DataFrame:
         "delivery_id", "courier_id", "delivery_ts", "rate", "sum", "percent_revenue", "min_revenue", "payout")
 
 
+# Exact additive sums behind the ledger measures, with fixed types so stored sums can be re-added.
+SUM_TYPES = (("n", "bigint"), ("total", "decimal(30,2)"), ("rate_total", "bigint"),
+             ("payout_total", "decimal(30,4)"), ("tips", "decimal(30,2)"))
+
+
 def ledger_sums(priced: DataFrame, keys: list) -> DataFrame:
     """Exact additive sums per group; mergeable, so they can be maintained incrementally."""
     return priced.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("sum").alias("total"),
+        F.count(F.lit(1)).cast("bigint").alias("n"),
+        F.sum("sum").cast("decimal(30,2)").alias("total"),
         F.sum(F.col("rate").cast("bigint")).alias("rate_total"),
-        F.sum("payout").alias("payout_total"),
-        F.sum("tip_sum").alias("tips"),
+        F.sum("payout").cast("decimal(30,4)").alias("payout_total"),
+        F.sum("tip_sum").cast("decimal(30,2)").alias("tips"),
     )
 
 
@@ -132,3 +137,73 @@ def courier_ledger_reference_mode(spark: SparkSession, source_dir: str) -> DataF
     fact = first_passing(inputs.checked())
     priced = price_deliveries(fact, tariff(spark))
     return july_reference_ledger(priced, feed_versions(inputs.couriers, "courier_id", "courier_name"))
+
+
+SUM_COLUMNS = tuple(name for name, _ in SUM_TYPES)
+
+
+def merge_ledger_batch(spark: SparkSession, state: str, priced_batch: DataFrame, names: DataFrame) -> int:
+    """Fold one batch of priced deliveries into the stored ledger, rewriting only touched months.
+
+    The stored rows keep the exact additive sums next to the rounded measures,
+    so a month is updated by adding the batch's sums, never by re-reading its
+    deliveries.  Returns the number of months rewritten.
+    """
+    keys = ["courier_id", "settlement_year", "settlement_month"]
+    batch = ledger_sums(settlement_period(priced_batch), keys)
+    periods = [(r[0], r[1]) for r in batch.select("settlement_year", "settlement_month").distinct().collect()]
+    if not periods:
+        return 0
+    rows = batch
+    if exists(spark, state):
+        touched = F.lit(False)
+        for year, month in periods:
+            touched = touched | ((F.col("settlement_year") == year) & (F.col("settlement_month") == month))
+        old = spark.read.parquet(state).where(touched).select(*keys, *SUM_COLUMNS)
+        rows = rows.unionByName(old)
+    merged = rows.groupBy(*keys).agg(*[F.sum(c).cast(t).alias(c) for c, t in SUM_TYPES])
+    out = ledger_measures(merged).join(names, "courier_id", "left")
+    overwrite_partitions(out.select(*LEDGER_COLUMNS, *SUM_COLUMNS).checkpoint(), state,
+                         ["settlement_year", "settlement_month"])
+    return len(periods)
+
+
+def refresh_names(spark: SparkSession, state: str, names: DataFrame) -> int:
+    """Rewrite the months holding couriers whose current name differs from the stored one."""
+    stored = spark.read.parquet(state)
+    stale = (stored.join(names.withColumnRenamed("courier_name", "_current"), "courier_id")
+             .where(~F.col("courier_name").eqNullSafe(F.col("_current")))
+             .select("settlement_year", "settlement_month").distinct().collect())
+    if not stale:
+        return 0
+    touched = F.lit(False)
+    for year, month in stale:
+        touched = touched | ((F.col("settlement_year") == year) & (F.col("settlement_month") == month))
+    rows = stored.where(touched).drop("courier_name").join(names, "courier_id", "left")
+    overwrite_partitions(rows.select(*LEDGER_COLUMNS, *SUM_COLUMNS).checkpoint(), state,
+                         ["settlement_year", "settlement_month"])
+    return len(stale)
+
+
+def courier_ledger_incremental(spark: SparkSession, source_dir: str, windows_per_batch: int = 31) -> DataFrame:
+    """Keep the ledger current as delivery windows arrive, in window order.
+
+    Each delivery belongs to the request window of the record the fact chose.
+    Windows are taken in order, ``windows_per_batch`` consecutive windows at a
+    time; each batch adds its deliveries' exact sums to the months they fall
+    in and rewrites only those months.  Renamed couriers' months are refreshed
+    at the end, so the result equals the ledger computed once over all data.
+    """
+    inputs = Inputs.load(spark, source_dir)
+    fact = first_passing(inputs.checked(), extra=("window_start",))
+    priced = price_deliveries(fact, tariff(spark)).checkpoint()
+    names = current_versions(feed_versions(inputs.couriers, "courier_id", "courier_name")).select(
+        "courier_id", "courier_name").checkpoint()
+    windows = sorted(r[0] for r in priced.select(F.to_date("window_start")).distinct().collect())
+    state = job_folder(spark, "courier_ledger_incremental")
+    for i in range(0, len(windows), windows_per_batch):
+        lo, hi = windows[i], windows[min(i + windows_per_batch, len(windows)) - 1]
+        batch = priced.where(F.to_date("window_start").between(F.lit(lo), F.lit(hi)))
+        merge_ledger_batch(spark, state, batch, names)
+    refresh_names(spark, state, names)
+    return read_ledger(spark, state)
