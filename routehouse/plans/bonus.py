@@ -252,3 +252,126 @@ def bonus_replication_run(spark: SparkSession, source_dir: str) -> DataFrame:
                      F.max(F.col("id").cast("bigint")).alias("max_id")).select(F.lit(name).alias("target"), "*")
               for name, df in targets]
     return frames[0].unionByName(frames[1]).unionByName(frames[2])
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ----------------------
+
+BONUS_EVENT_VOLUME_SQL = """
+SELECT CAST(event_ts AS DATE) AS event_date, event_type, count(*) AS events,
+       count(*) FILTER (WHERE event_value IS NULL) AS null_values, min(id) AS min_id, max(id) AS max_id
+FROM bonus_outbox GROUP BY 1, 2
+"""
+
+BONUS_ACCOUNT_DUPLICATES_SQL = """
+SELECT order_user_id, CAST(count(*) AS INTEGER) AS accounts, min(id) AS first_id, max(id) AS last_id
+FROM bonus_users GROUP BY order_user_id HAVING count(*) >= 2
+"""
+
+BONUS_USERS_COPY_SQL = "SELECT id, order_user_id FROM bonus_users"
+
+BONUS_RANKS_COPY_SQL = "SELECT id, name, bonus_percent, min_payment_threshold FROM bonus_ranks"
+
+OUTBOX_COPY_SQL = "SELECT id, event_ts, event_type, event_value FROM bonus_outbox"
+
+OUTBOX_AUDIT_SQL = """
+SELECT 1 AS run, CAST(NULL AS BIGINT) AS mark_before, max(id) AS mark_after, count(*) AS rows_copied
+FROM bonus_outbox
+UNION ALL
+SELECT 2, max(id), max(id), 0 FROM bonus_outbox
+"""
+
+BONUS_REPLICATION_RUN_SQL = """
+SELECT 'events' AS target, count(*) AS rows, count(DISTINCT id) AS distinct_ids, max(id) AS max_id FROM bonus_outbox
+UNION ALL SELECT 'users', count(*), count(DISTINCT id), max(id) FROM bonus_users
+UNION ALL SELECT 'ranks', count(*), count(DISTINCT id), max(CAST(id AS BIGINT)) FROM bonus_ranks
+"""
+
+OUTBOX_LATE_COMMITS_SQL = """
+WITH w AS (
+  SELECT id, event_ts,
+         max(event_ts) OVER (ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max_ts
+  FROM bonus_outbox)
+SELECT id, event_ts, prior_max_ts, (epoch_us(prior_max_ts) - epoch_us(event_ts)) / 1e6 AS lag_seconds
+FROM w WHERE epoch_us(prior_max_ts) - epoch_us(event_ts) > 60000000
+"""
+
+# Outbox values that parse as JSON objects, with an integer user id (number or integer text).
+_OUTBOX_OBJECTS = """
+  SELECT id, event_ts, event_type, event_value AS v,
+         CASE WHEN json_type(event_value, '$.user_id') IN ('UBIGINT', 'BIGINT', 'VARCHAR')
+               AND regexp_full_match(trim(event_value->>'$.user_id'), '[+-]?[0-9]+')
+              THEN TRY_CAST(trim(event_value->>'$.user_id') AS BIGINT) END AS user_id
+  FROM bonus_outbox
+  WHERE json_valid(event_value) AND json_type(event_value) = 'OBJECT'
+"""
+
+
+def _amount(path: str) -> str:
+    return (f"CASE WHEN json_type(v, '{path}') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'VARCHAR') "
+            f"THEN TRY_CAST(trim(v->>'{path}') AS DECIMAL(38,12)) END")
+
+
+BONUS_POINTS_MONTHLY_SQL = f"""
+WITH tx AS ({_OUTBOX_OBJECTS})
+SELECT user_id, CAST(date_trunc('month', event_ts) AS DATE) AS month, count(*) AS transactions,
+       CAST(round(sum(coalesce({_amount('$.payment_sum')}, 0)), 2) AS DECIMAL(20,2)) AS payment_sum,
+       CAST(round(sum(coalesce({_amount('$.bonus_grant')}, 0)), 2) AS DECIMAL(20,2)) AS bonus_granted,
+       CAST(round(sum(coalesce({_amount('$.bonus_payment')}, 0)), 2) AS DECIMAL(20,2)) AS bonus_spent
+FROM tx WHERE event_type = 'bonus_transaction' AND user_id IS NOT NULL
+GROUP BY 1, 2
+"""
+
+BONUS_LATEST_BALANCE_SQL = f"""
+WITH ch AS (
+  SELECT id, event_ts, user_id, {_amount('$.balance')} AS balance
+  FROM ({_OUTBOX_OBJECTS}) WHERE event_type = 'user_balance_change'),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY event_ts DESC, id DESC) AS rn
+  FROM ch WHERE user_id IS NOT NULL AND balance IS NOT NULL)
+SELECT u.id AS user_id, u.order_user_id, CAST(round(r.balance, 2) AS DECIMAL(14,2)) AS balance,
+       r.event_ts AS balance_ts
+FROM bonus_users u LEFT JOIN ranked r ON r.user_id = u.id AND r.rn = 1
+"""
+
+BONUS_RANK_HISTORY_SQL = f"""
+WITH ev AS (
+  SELECT id, event_ts, user_id,
+         CASE WHEN regexp_full_match(trim(v->>'$.rank_id'), '[+-]?[0-9]+')
+               AND json_type(v, '$.rank_id') IN ('UBIGINT', 'BIGINT', 'VARCHAR')
+              THEN TRY_CAST(trim(v->>'$.rank_id') AS INTEGER) END AS rank_id
+  FROM ({_OUTBOX_OBJECTS}) WHERE event_type = 'user_rank'),
+seq AS (
+  SELECT *, lag(rank_id) OVER (PARTITION BY user_id ORDER BY event_ts, id) AS prev_rank,
+         row_number() OVER (PARTITION BY user_id ORDER BY event_ts, id) AS rn
+  FROM ev WHERE user_id IS NOT NULL AND rank_id IS NOT NULL),
+starts AS (SELECT * FROM seq WHERE rn = 1 OR prev_rank <> rank_id)
+SELECT s.user_id, s.event_ts AS valid_from,
+       lead(s.event_ts) OVER (PARTITION BY s.user_id ORDER BY s.event_ts, s.id) AS valid_to,
+       s.rank_id, r.name AS rank_name
+FROM starts s LEFT JOIN bonus_ranks r ON r.id = s.rank_id
+"""
+
+OUTBOX_EVENT_DECODE_SQL = f"""
+WITH tx AS (SELECT * FROM ({_OUTBOX_OBJECTS}) WHERE event_type = 'bonus_transaction'
+            AND json_type(v, '$.product_payments') = 'ARRAY'),
+items AS (
+  SELECT id, user_id, v, pos, json_extract(v, '$.product_payments[' || pos || ']') AS e
+  FROM (SELECT *, unnest(range(CAST(json_array_length(v, '$.product_payments') AS BIGINT))) AS pos FROM tx))
+SELECT id AS event_id, CAST(pos AS INTEGER) AS position, user_id,
+       CASE WHEN json_type(v, '$.order_id') NOT IN ('OBJECT', 'ARRAY', 'NULL') THEN v->>'$.order_id' END AS order_id,
+       CASE WHEN json_type(v, '$.order_date') = 'VARCHAR' THEN TRY_CAST(v->>'$.order_date' AS TIMESTAMP) END AS order_ts,
+       CASE WHEN json_type(e, '$.product_id') NOT IN ('OBJECT', 'ARRAY', 'NULL') THEN e->>'$.product_id' END AS product_id,
+       CASE WHEN json_type(e, '$.product_name') = 'VARCHAR' THEN e->>'$.product_name' END AS product_name,
+       CASE WHEN regexp_full_match(trim(e->>'$.quantity'), '[+-]?[0-9]+')
+             AND json_type(e, '$.quantity') IN ('UBIGINT', 'BIGINT', 'VARCHAR')
+            THEN TRY_CAST(trim(e->>'$.quantity') AS INTEGER) END AS quantity,
+       CAST(round(CASE WHEN json_type(e, '$.price') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'VARCHAR')
+                       THEN TRY_CAST(trim(e->>'$.price') AS DECIMAL(38,12)) END, 2) AS DECIMAL(14,2)) AS price,
+       CAST(round(CASE WHEN json_type(e, '$.product_cost') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'VARCHAR')
+                       THEN TRY_CAST(trim(e->>'$.product_cost') AS DECIMAL(38,12)) END, 2) AS DECIMAL(14,2)) AS product_cost,
+       CAST(round(CASE WHEN json_type(e, '$.bonus_payment') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'VARCHAR')
+                       THEN TRY_CAST(trim(e->>'$.bonus_payment') AS DECIMAL(38,12)) END, 2) AS DECIMAL(14,2)) AS bonus_payment,
+       CAST(round(CASE WHEN json_type(e, '$.bonus_grant') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'VARCHAR')
+                       THEN TRY_CAST(trim(e->>'$.bonus_grant') AS DECIMAL(38,12)) END, 2) AS DECIMAL(14,2)) AS bonus_grant
+FROM items
+"""

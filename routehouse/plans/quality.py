@@ -262,3 +262,45 @@ def hot_key_report(spark: SparkSession, source_dir: str, min_share: float = HOT_
             .withColumn("share", F.col("rows") / F.col("_total")).where(F.col("share") >= min_share)
             .select("dimension", "value", "rows", "share"))
 
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ----------------------
+
+PAGE_CONSISTENCY_SQL = """
+WITH texts AS (
+  SELECT window_start, fetched_at, page_offset, record, count(*) AS c
+  FROM delivery_feed GROUP BY ALL),
+firsts AS (
+  SELECT window_start, fetched_at, record, min(page_offset) AS first_page
+  FROM texts GROUP BY ALL),
+pages AS (
+  SELECT t.window_start, t.fetched_at, t.page_offset, sum(t.c) AS records, count(*) AS distinct_texts,
+         sum(CASE WHEN t.page_offset > f.first_page THEN t.c ELSE 0 END) AS earlier
+  FROM texts t JOIN firsts f USING (window_start, fetched_at, record) GROUP BY ALL),
+marked AS (
+  SELECT *, max(page_offset) OVER (PARTITION BY window_start, fetched_at) AS last_page FROM pages)
+SELECT window_start, fetched_at, page_offset, CAST(records AS INTEGER) AS records,
+       CAST(records - distinct_texts + earlier AS INTEGER) AS repeated
+FROM marked
+WHERE records - distinct_texts + earlier > 0 OR (records <> 50 AND page_offset < last_page)
+"""
+
+LATE_DELIVERY_ARRIVALS_SQL = """
+WITH recs AS (
+  SELECT record->>'$.delivery_id' AS delivery_id,
+         TRY_CAST(record->>'$.delivery_ts' AS TIMESTAMP) AS delivery_ts, window_start, fetched_at, page_offset
+  FROM delivery_feed
+  WHERE json_valid(record) AND json_type(record) = 'OBJECT' AND json_type(record, '$.delivery_id') = 'VARCHAR'
+    AND json_type(record, '$.delivery_ts') = 'VARCHAR'),
+ok AS (SELECT * FROM recs WHERE delivery_ts IS NOT NULL),
+per AS (
+  SELECT delivery_id, arg_min(delivery_ts, (fetched_at, window_start, page_offset, delivery_ts)) AS first_ts,
+         min(window_start) AS first_window
+  FROM ok GROUP BY delivery_id),
+days AS (
+  SELECT CAST(first_ts AS DATE) AS delivery_date,
+         date_diff('day', CAST(first_ts AS DATE), CAST(first_window AS DATE)) AS late_days FROM per)
+SELECT delivery_date, count(*) AS deliveries, count(*) FILTER (WHERE late_days > 0) AS late,
+       CAST(coalesce(max(late_days) FILTER (WHERE late_days > 0), 0) AS INTEGER) AS max_days_late
+FROM days GROUP BY delivery_date
+"""
