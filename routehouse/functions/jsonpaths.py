@@ -30,6 +30,16 @@ def parse_object(text: Column | str) -> Column:
     return F.try_variant_get(F.try_parse_json(_col(text)), "$", "map<string,variant>")
 
 
+def with_object(df, text: str, name: str = "obj"):
+    """``df`` plus column ``name``: the JSON object parsed from column ``text`` (null if not an object).
+
+    The parse sits in a one-row generator, so it runs once per row: Catalyst
+    would otherwise copy the parse into every filter and field that reads the
+    column, and pushed-down filters would parse the text a second time.
+    """
+    return df.select("*", F.inline(F.array(F.struct(parse_object(text).alias(name)))))
+
+
 def field(obj: Column, key: str) -> Column:
     """A top-level field of a parsed object as a variant (null when missing)."""
     return F.try_element_at(obj, F.lit(key))

@@ -73,7 +73,7 @@ TEXT_COLUMN = {"courier_feed": "record", "restaurant_feed": "record", "delivery_
 
 def _parsed(spark: SparkSession, source_dir: str, source: str) -> DataFrame:
     raw = read_raw(spark, source_dir, source)
-    return raw.withColumn("obj", J.parse_object(TEXT_COLUMN[source])).where(F.col("obj").isNotNull())
+    return J.with_object(raw, TEXT_COLUMN[source]).where(F.col("obj").isNotNull())
 
 
 def check_required_fields(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -114,7 +114,7 @@ def check_references(spark: SparkSession, source_dir: str) -> DataFrame:
     items = orders.select(F.explode(F.try_variant_get(J.field(obj, "order_items"), "$", "array<variant>")).alias("i"))
     menu_items = menus.select(F.explode(F.try_variant_get(J.field(obj, "menu"), "$", "array<variant>")).alias("i"))
     bonus_users = read_raw(spark, source_dir, "bonus_users")
-    outbox = read_raw(spark, source_dir, "bonus_outbox").withColumn("v", J.parse_object("event_value"))
+    outbox = J.with_object(read_raw(spark, source_dir, "bonus_outbox"), "event_value", "v")
     return _union([
         _relation("delivery_order", deliveries.select(J.as_text(J.field(obj, "order_id")).alias("value")), order_ids),
         _relation("delivery_courier", deliveries.select(J.as_text(J.field(obj, "courier_id")).alias("value")),

@@ -251,8 +251,7 @@ def _staged_between(wh: Warehouse, name: str, lo: datetime, hi: datetime, first:
 
 def _delivery_fields(staged: DataFrame) -> DataFrame:
     """Typed fields read back from staged delivery payloads."""
-    obj = J.parse_object("object_value")
-    return staged.withColumn("_o", obj).select(
+    return J.with_object(staged, "object_value", "_o").select(
         "*", J.as_text(J.field(F.col("_o"), "address")).alias("address"),
         J.as_text(J.field(F.col("_o"), "order_id")).alias("order_id"),
         J.as_text(J.field(F.col("_o"), "courier_id")).alias("courier_key"),
@@ -308,13 +307,14 @@ def load_histories(wh: Warehouse) -> None:
     for table, name, key, attr in (("api_couriers", "dm_couriers", "courier_id", "courier_name"),
                                    ("api_restaurants", "dm_restaurants", "restaurant_id", "restaurant_name")):
         staged = wh.read("stg", table)
-        recs = (staged.select(F.col("object_id").alias(key), "object_ts", "page_offset",
-                              J.as_string(J.field(J.parse_object("object_value"), "name")).alias(attr))
+        recs = (J.with_object(staged, "object_value").select(
+                    F.col("object_id").alias(key), "object_ts", "page_offset",
+                    J.as_string(J.field(F.col("obj"), "name")).alias(attr))
                 .where(F.col(attr).isNotNull()))
         _publish_history(wh, name, key, versions_from_runs(recs, key, [attr], "object_ts",
                                                            ["object_ts", "page_offset", attr]))
-    staged = wh.read("stg", "mongo_users")
-    obj = J.parse_object("object_value")
+    staged = J.with_object(wh.read("stg", "mongo_users"), "object_value")
+    obj = F.col("obj")
     recs = (staged.select(F.col("object_id").alias("user_id"), "object_ts",
                           J.as_string(J.field(obj, "name")).alias("user_name"),
                           J.as_string(J.field(obj, "login")).alias("login"))
@@ -326,8 +326,8 @@ def load_histories(wh: Warehouse) -> None:
 # --- facts -----------------------------------------------------------------------------------
 
 def load_orders(wh: Warehouse, lo: datetime, hi: datetime, first: bool) -> None:
-    staged = _staged_between(wh, "mongo_orders", lo, hi, first)
-    obj = J.parse_object("object_value")
+    staged = J.with_object(_staged_between(wh, "mongo_orders", lo, hi, first), "object_value")
+    obj = F.col("obj")
     rows = staged.select(F.col("object_id").alias("order_key"), F.col("object_ts").alias("ts"),
                          J.path_string(J.field(obj, "statuses"), "$[0].status").alias("order_status"),
                          J.oid(J.field(obj, "user"), '$.id["$oid"]').alias("user_key"),

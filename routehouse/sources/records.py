@@ -35,7 +35,7 @@ def _reason(obj: Column, ident: Column, ts: Column | None = None) -> Column:
 
 def feed_records(feed: DataFrame) -> DataFrame:
     """Courier or restaurant snapshot rows: ``object_id``, ``name``, ``payload``."""
-    parsed = feed.withColumn("obj", J.parse_object("record"))
+    parsed = J.with_object(feed, "record")
     obj = F.col("obj")
     ident = J.as_string(J.field(obj, "_id"))
     return parsed.select(
@@ -49,7 +49,7 @@ def feed_records(feed: DataFrame) -> DataFrame:
 
 def delivery_records(feed: DataFrame) -> DataFrame:
     """Delivery rows with typed fields; ``rate``/``sum``/``tip_sum`` are null when bad."""
-    parsed = feed.withColumn("obj", J.parse_object("record"))
+    parsed = J.with_object(feed, "record")
     obj = F.col("obj")
     ident = J.as_string(J.field(obj, "delivery_id"))
     ts = J.timestamp_text(J.field(obj, "delivery_ts"))
@@ -74,7 +74,7 @@ def valid(records: DataFrame) -> DataFrame:
 
 
 def _document_base(docs: DataFrame) -> tuple[DataFrame, Column, Column]:
-    parsed = docs.withColumn("obj", J.parse_object("doc"))
+    parsed = J.with_object(docs, "doc")
     obj = F.col("obj")
     ident = J.oid(J.field(obj, "_id"))
     ts = J.ext_date(J.field(obj, "update_ts"))
@@ -154,7 +154,7 @@ def restaurant_documents(docs: DataFrame) -> DataFrame:
 
 def outbox_events(outbox: DataFrame) -> DataFrame:
     """Outbox rows with the event value parsed; ``value`` is null when it is not an object."""
-    parsed = outbox.withColumn("value", J.parse_object("event_value"))
+    parsed = J.with_object(outbox, "event_value", "value")
     v = F.col("value")
     return parsed.select(
         "id", "event_ts", "event_type", "event_value", "value",
