@@ -114,7 +114,7 @@ def date_value(inner: Column) -> Column:
     return (F.when(k == "STRING", text.try_cast("timestamp_ntz"))
             .when(k.rlike(NUMERIC_KINDS),
                   F.timestamp_add("MILLISECOND", F.floor(millis).try_cast("bigint"),
-                                  F.lit(EPOCH).cast("timestamp_ntz"))))
+                                  F.lit(EPOCH.isoformat(sep=" ")).cast("timestamp_ntz"))))
 
 
 def timestamp_text(value: Column) -> Column:

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 OPEN_END = datetime(2999, 1, 1)
 
 
-def open_end() -> Column:
-    return F.lit(OPEN_END).cast("timestamp_ntz")
+def ntz(value: datetime) -> Column:
+    """A zone-less timestamp literal, independent of the session time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def ntz(value: datetime) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
+def open_end() -> Column:
+    return ntz(OPEN_END)
 
 
 def day_bounds(day: date) -> tuple[datetime, datetime]:
@@ -51,3 +52,8 @@ def as_instant(ts: Column) -> Column:
 def as_wall_time(instant: Column) -> Column:
     """A ``TIMESTAMP`` instant back to zone-less UTC wall time."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), ntz(_EPOCH))
+
+
+def hour_start(ts: Column) -> Column:
+    """The start of the timestamp's hour, as zone-less wall time."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))

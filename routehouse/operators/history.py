@@ -15,7 +15,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from routehouse.functions.timeparts import OPEN_END, open_end
+from routehouse.functions.timeparts import OPEN_END, ntz, open_end
 
 BEGINNING = datetime(1, 1, 1)
 
@@ -59,7 +59,7 @@ def with_validity(versions: DataFrame, key: str) -> DataFrame:
     first_start = F.min("startdate").over(w)
     return (versions
             .withColumn("valid_from", F.when(F.col("startdate") == first_start,
-                                             F.lit(BEGINNING).cast("timestamp_ntz"))
+                                             ntz(BEGINNING))
                         .otherwise(F.col("startdate")))
             .withColumn("valid_to", F.col("enddate")))
 

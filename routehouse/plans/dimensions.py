@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from routehouse.functions.text import squash
-from routehouse.functions.timeparts import open_end, time_of_day
+from routehouse.functions.timeparts import ntz, open_end, time_of_day
 from routehouse.operators.checks import range_violations
 from routehouse.operators.dedup import last_per_key
 from routehouse.operators.keys import assign_ids
@@ -45,7 +45,7 @@ def dim_users_history(spark: SparkSession, source_dir: str) -> DataFrame:
 def dim_users_flat(spark: SparkSession, source_dir: str, cutoff: datetime = FLAT_USER_CUTOFF) -> DataFrame:
     """Unversioned users from the latest document of each before the cut-off."""
     docs = (valid(user_documents(read_raw(spark, source_dir, "user_docs")))
-            .where(F.col("update_ts") < F.lit(cutoff).cast("timestamp_ntz"))
+            .where(F.col("update_ts") < ntz(cutoff))
             .select("object_id", "update_ts", "name", "login"))
     latest = last_per_key(docs, ["object_id"], ["update_ts", "name"])
     return latest.select(F.col("object_id").alias("user_id"), F.col("name").alias("user_name"),

@@ -17,7 +17,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routehouse.functions.timeparts import seconds_between
+from routehouse.functions.timeparts import hour_start, ntz, seconds_between
 from routehouse.plans.reports import delivery_fact, latest_orders
 from routehouse.sources.raw import read_raw
 from routehouse.sources.records import order_documents, valid
@@ -138,7 +138,7 @@ def order_cancellation_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def hourly_counts(fact: DataFrame) -> DataFrame:
     """Deliveries per hour, with zero for hours in the span that had none."""
-    counts = fact.groupBy(F.date_trunc("hour", "delivery_ts").alias("hour_start")).agg(
+    counts = fact.groupBy(hour_start(F.col("delivery_ts")).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("deliveries"))
     span = counts.agg(F.min("hour_start").alias("lo"), F.max("hour_start").alias("hi"))
     grid = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
@@ -149,7 +149,7 @@ def hourly_counts(fact: DataFrame) -> DataFrame:
 def seasonal_profile(hours: DataFrame, end_exclusive, weeks: int) -> DataFrame:
     """Mean deliveries per (weekday, hour) over the ``weeks`` weeks before ``end_exclusive``."""
     start = end_exclusive - timedelta(weeks=weeks)
-    window = hours.where((F.col("hour_start") >= F.lit(start)) & (F.col("hour_start") < F.lit(end_exclusive)))
+    window = hours.where((F.col("hour_start") >= ntz(start)) & (F.col("hour_start") < ntz(end_exclusive)))
     return window.groupBy(_iso_weekday(F.col("hour_start")).alias("weekday"), F.hour("hour_start").alias("hour")).agg(
         F.avg("deliveries").alias("forecast_deliveries"))
 
@@ -167,12 +167,12 @@ def courier_demand_forecast(spark: SparkSession, source_dir: str, weeks: int = P
     profile = seasonal_profile(hours, end, weeks)
     held_out_start = end - timedelta(weeks=1)
     back = seasonal_profile(hours, held_out_start, weeks)
-    actual = hours.where(F.col("hour_start") >= F.lit(held_out_start)).select(
+    actual = hours.where(F.col("hour_start") >= ntz(held_out_start)).select(
         _iso_weekday(F.col("hour_start")).alias("weekday"), F.hour("hour_start").alias("hour"), "deliveries")
     mae = (actual.join(back, ["weekday", "hour"], "left")
            .agg(F.avg(F.abs(F.col("deliveries") - F.coalesce("forecast_deliveries", F.lit(0.0))))).first()[0])
     future = spark.range(7 * 24).select(
-        F.timestamp_add("HOUR", F.col("id"), F.lit(end).cast("timestamp_ntz")).alias("hour_start"))
+        F.timestamp_add("HOUR", F.col("id"), ntz(end)).alias("hour_start"))
     return (future.withColumn("weekday", _iso_weekday(F.col("hour_start"))).withColumn("hour", F.hour("hour_start"))
             .join(profile, ["weekday", "hour"], "left")
             .select("hour_start", "weekday", "hour",
