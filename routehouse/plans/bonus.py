@@ -65,7 +65,7 @@ def bonus_rank_history(spark: SparkSession, source_dir: str) -> DataFrame:
                              F.lead("event_ts").over(w).alias("valid_to"), "rank_id")
     ranks = read_raw(spark, source_dir, "bonus_ranks").select(F.col("id").alias("rank_id"),
                                                               F.col("name").alias("rank_name"))
-    return versions.join(F.broadcast(ranks), "rank_id", "left").select(
+    return versions.join(ranks, "rank_id", "left").select(
         "user_id", "valid_from", "valid_to", "rank_id", "rank_name")
 
 

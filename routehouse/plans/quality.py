@@ -150,11 +150,13 @@ def payload_unknown_fields(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _repeat_stats(source: str, recs: DataFrame, text: str) -> DataFrame:
-    # Distinct counts skip rows with a null id, so invalid rows count only as raw rows.
+    # Distinct counts skip rows with a null id, so invalid rows count only as raw rows.  Texts and
+    # payloads are counted by their SHA-256 digests, so the shuffle carries 64 characters, not documents.
+    recs = recs.withColumn("_text", F.sha2(F.col(text), 256)).withColumn("_payload", F.sha2("payload", 256))
     return recs.agg(F.count(F.lit(1)).alias("raw_rows"), F.count_if(F.col("_id").isNotNull()).alias("valid_rows"),
                     F.count_distinct("_id").alias("distinct_ids"),
-                    F.count_distinct("_id", text).alias("distinct_texts"),
-                    F.count_distinct("_id", "payload").alias("distinct_payloads")).select(
+                    F.count_distinct("_id", "_text").alias("distinct_texts"),
+                    F.count_distinct("_id", "_payload").alias("distinct_payloads")).select(
         F.lit(source).alias("source"), "raw_rows", "valid_rows", "distinct_ids", "distinct_texts",
         "distinct_payloads")
 

@@ -243,3 +243,44 @@ def top_menu_items(spark: SparkSession, source_dir: str, top: int = 5) -> DataFr
     return (ranked.join(menu_names, ["restaurant_id", "item_id"], "left")
             .select("restaurant_id", "rank", "item_id",
                     F.coalesce("menu_name", "order_name").alias("item_name"), "quantity", "revenue"))
+
+
+def ledger_correction_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per courier and month, how the ledger changes when later corrections of tip and rating apply.
+
+    The ledger is built once from each delivery's first passing record (what
+    was paid) and once from its last passing record (what the source says now);
+    only courier months whose reward differs are listed.
+    """
+    from routehouse.plans.facts import last_passing
+
+    inputs = Inputs.load(spark, source_dir)
+    checked = inputs.checked()
+    versions = feed_versions(inputs.couriers, "courier_id", "courier_name")
+    keys = ["courier_id", "settlement_year", "settlement_month"]
+    paid = monthly_ledger(price_deliveries(first_passing(checked), tariff(spark)), versions)
+    now = monthly_ledger(price_deliveries(last_passing(checked), tariff(spark)), versions)
+    both = paid.select(*keys, "courier_name", F.col("orders_count"), F.col("rate_avg").alias("paid_rate_avg"),
+                       F.col("courier_tips_sum").alias("paid_tips"), F.col("courier_reward_sum").alias("paid_reward")).join(
+        now.select(*keys, F.col("rate_avg").alias("corrected_rate_avg"), F.col("courier_tips_sum").alias("corrected_tips"),
+                   F.col("courier_reward_sum").alias("corrected_reward")), keys)
+    return (both.where(F.col("paid_reward") != F.col("corrected_reward"))
+            .withColumn("reward_change", (F.col("corrected_reward") - F.col("paid_reward")).cast("decimal(14,2)")))
+
+
+def restaurant_rating_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean delivery rating, deliveries and order value per restaurant and month of delivery.
+
+    Each delivery is tied to its order's restaurant through the order fact (any
+    status row of the order names the same restaurant).
+    """
+    inputs = Inputs.load(spark, source_dir)
+    orders = inputs.order_fact().select("order_key", "restaurant_id").distinct()
+    fact = first_passing(inputs.checked())
+    return (fact.join(orders, "order_key")
+            .groupBy("restaurant_id", month_start("delivery_ts").alias("month"))
+            .agg(F.count(F.lit(1)).alias("deliveries"), F.sum(F.col("rate").cast("bigint")).alias("_rates"),
+                 F.sum("sum").cast("decimal(20,2)").alias("order_value"))
+            .select("restaurant_id", "month", "deliveries",
+                    cents(exact_mean(F.col("_rates"), F.col("deliveries")), "decimal(4,2)").alias("rate_avg"),
+                    "order_value"))

@@ -20,7 +20,7 @@ def order_state_rows(docs: DataFrame) -> DataFrame:
     recs = valid(order_documents(docs))
     return recs.select(F.col("object_id").alias("order_id"), "update_ts", "final_status", "user_id",
                        "restaurant_id", J.money(J.field(F.col("obj"), "cost")).alias("cost"),
-                       F.size("statuses").alias("statuses"), "bonus_grant")
+                       F.when(F.col("statuses").isNotNull(), F.size("statuses")).alias("statuses"), "bonus_grant")
 
 
 def maintain_latest_orders(spark: SparkSession, landing: str, target: str, checkpoint: str,
