@@ -50,3 +50,18 @@ def insert_if_absent(batch: DataFrame, existing: DataFrame | None, keys: Sequenc
     if existing is None:
         return batch
     return batch.join(existing.select(*keys).distinct(), list(keys), "left_anti")
+
+
+def high_water_mark(df: DataFrame | None, key: str, initial=None):
+    """The greatest ``key`` stored, or ``initial`` for a missing or empty table (one value to the driver)."""
+    if df is None:
+        return initial
+    top = df.agg(F.max(key)).first()[0]
+    return initial if top is None else top
+
+
+def update_from(target: DataFrame, changes: DataFrame, key: str, column: str) -> DataFrame:
+    """``target`` with ``column`` replaced by the change for its key, where the change is not null."""
+    new = changes.select(F.col(key), F.col(column).alias("_new")).dropDuplicates([key])
+    return (target.join(new, key, "left")
+            .withColumn(column, F.coalesce(F.col("_new"), F.col(column))).drop("_new"))

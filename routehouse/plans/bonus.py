@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from routehouse.functions import jsonpaths as J
 from routehouse.functions.timeparts import month_start, seconds_between
-from routehouse.operators.dedup import change_rows, last_per_key
+from routehouse.operators.dedup import change_rows, high_water_mark, last_per_key
 from routehouse.plans.reports import latest_orders
 from routehouse.session import job_folder
 from routehouse.sinks import append, read_current, replace_table
@@ -161,21 +161,29 @@ def outbox_late_commits(spark: SparkSession, source_dir: str,
 
 # --- replication ----------------------------------------------------------------------------
 
-def copy_table(spark: SparkSession, source: DataFrame, target: str) -> DataFrame:
-    """Replace the staging copy with the whole source table; a failed write keeps the old copy."""
+def copy_table(spark: SparkSession, source: DataFrame, target: str, mode: str = "overwrite") -> DataFrame:
+    """Replace the staging copy with the whole source table; a failed write keeps the old copy.
+
+    ``mode="append"`` instead adds the source rows to the current copy again on
+    every run, as the original replication did.
+    """
+    if mode == "append":
+        current = read_current(spark, target)
+        source = source if current is None else current.unionByName(source)
     replace_table(spark, source, target)
     return read_current(spark, target)
 
 
 def replicate_increment(spark: SparkSession, source: DataFrame, target: str, audit: str,
-                        key: str = "id") -> dict:
+                        key: str = "id", initial=None) -> dict:
     """Append source rows above the target's high-water mark, then log the run.
 
-    An empty target has no mark, so nothing is skipped (a key of 0 included).
+    An empty target has no mark, so nothing is skipped (a key of 0 included);
+    ``initial=0`` instead starts from a mark of 0, skipping keys of 0 or less.
     Only the mark itself reaches the driver.
     """
     existing = read_current_append(spark, target)
-    before = existing.agg(F.max(key)).first()[0] if existing is not None else None
+    before = high_water_mark(existing, key, initial)
     new = source if before is None else source.where(F.col(key) > F.lit(before))
     new = new.select(*source.columns)
     append(new, target)

@@ -6,8 +6,10 @@ once and the read ends without a central loop.  Records are returned as the
 exact text the service sent, with the page offset and their position in it.
 
 Options:
-  ``url``        template with ``{offset}`` and ``{limit}``, e.g.
-                 ``https://host/couriers?offset={offset}&limit={limit}`` (``file:`` URLs work too)
+  ``url``        template with ``{offset}`` and ``{limit}`` (and ``{start}``/``{end}`` for a window), e.g.
+                 ``https://host/deliveries?from={start}&to={end}&offset={offset}&limit={limit}``
+                 (``file:`` URLs work too)
+  ``start``, ``end``  bounds of a time-window request (default 1970-01-01 and 2099-01-01)
   ``page_size``  records per page (default 50)
   ``readers``    number of parallel partitions (default 4)
   ``format``     ``lines`` (one record per line) or ``json_array`` (a JSON array of records)
@@ -68,6 +70,8 @@ class PagedRestReader(DataSourceReader):
         self.page_size = int(options.get("page_size", 50))
         self.readers = int(options.get("readers", 4))
         self.fmt = options.get("format", "lines")
+        self.start = options.get("start", "1970-01-01")
+        self.end = options.get("end", "2099-01-01")
         self.headers = {k[len("header."):]: v for k, v in options.items() if k.startswith("header.")}
 
     def partitions(self) -> list[InputPartition]:
@@ -77,7 +81,8 @@ class PagedRestReader(DataSourceReader):
         page = partition.value
         while True:
             offset = page * self.page_size
-            records = fetch_page(self.url.format(offset=offset, limit=self.page_size), self.headers, self.fmt)
+            url = self.url.format(offset=offset, limit=self.page_size, start=self.start, end=self.end)
+            records = fetch_page(url, self.headers, self.fmt)
             if not records:
                 return
             for position, record in enumerate(records):
@@ -99,11 +104,20 @@ class PagedRestDataSource(DataSource):
         return PagedRestReader(dict(self.options))
 
 
-def read_paged(spark, url: str, readers: int = 4, page_size: int = 50, fmt: str = "lines", headers=None):
-    """Read a paged resource into a DataFrame of ``page_offset, position, record``."""
+def read_paged(spark, url: str, readers: int = 4, page_size: int = 50, fmt: str = "lines", headers=None,
+               start: str | None = None, end: str | None = None):
+    """Read a paged resource into a DataFrame of ``page_offset, position, record``.
+
+    With ``start``/``end`` the same reader pages through one time window, such
+    as the deliveries of one day (the bounds are passed to the service as given).
+    """
     spark.dataSource.register(PagedRestDataSource)
     reader = (spark.read.format("paged_rest").option("url", url).option("readers", readers)
               .option("page_size", page_size).option("format", fmt))
+    if start is not None:
+        reader = reader.option("start", start)
+    if end is not None:
+        reader = reader.option("end", end)
     for key, value in (headers or {}).items():
         reader = reader.option(f"header.{key}", value)
     return reader.load()

@@ -1,0 +1,23 @@
+"""Relational sources read over JDBC, partitioned so executors read in parallel."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def read_table(spark: SparkSession, url: str, table: str, properties: dict | None = None,
+               partition_column: str | None = None, lower: int | None = None, upper: int | None = None,
+               partitions: int = 8) -> DataFrame:
+    """A whole table (any schema); with a numeric ``partition_column`` it is read in ``partitions`` ranges."""
+    props = dict(properties or {})
+    if partition_column is None:
+        return spark.read.jdbc(url, table, properties=props)
+    return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower, upperBound=upper,
+                           numPartitions=partitions, properties=props)
+
+
+def read_increment(spark: SparkSession, url: str, table: str, key: str, mark, properties: dict | None = None
+                   ) -> DataFrame:
+    """Rows whose ``key`` exceeds ``mark`` (all rows when ``mark`` is None); the filter runs in the database."""
+    df = read_table(spark, url, table, properties)
+    return df if mark is None else df.where(df[key] > mark)
