@@ -126,12 +126,19 @@ def order_cancellation_model(spark: SparkSession, source_dir: str) -> DataFrame:
     cols = ["cost", "payment", "bonus_payment", "items", "quantity", "stage", "hour", "weekday", "age_minutes",
             "restaurant_cancel_rate"]
     assemble = VectorAssembler(inputCols=cols, outputCol="features")
+    classes = {r[0]: r[1] for r in train.groupBy("label").count().collect()}
+    if len(classes) < 2:
+        # One outcome only in the training rows: the best score is its observed rate; no ranking to judge.
+        return rows.select("order_id", "update_ts", "status", F.lit(float(base)).alias("cancel_risk"), "outcome",
+                           F.col("test").alias("held_out"), F.lit(None).cast("double").alias("model_auc"))
     model = LogisticRegression(maxIter=50, regParam=0.01).fit(assemble.transform(enrich(train)))
     held_out = model.transform(assemble.transform(enrich(test)))
-    auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(held_out)
+    test_classes = test.select("label").distinct().count()
+    auc = (BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(held_out)
+           if test_classes == 2 else None)
     scored = model.transform(assemble.transform(enrich(rows)))
     return scored.select("order_id", "update_ts", "status", vector_to_array("probability")[1].alias("cancel_risk"),
-                         "outcome", F.col("test").alias("held_out"), F.lit(auc).alias("model_auc"))
+                         "outcome", F.col("test").alias("held_out"), F.lit(auc).cast("double").alias("model_auc"))
 
 
 # --- demand ---------------------------------------------------------------------------------------
