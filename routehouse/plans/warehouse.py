@@ -198,7 +198,7 @@ def stage_snapshots(wh: Warehouse, source_dir: str, feed: str, table: str, lo: d
 
 def stage_deliveries(wh: Warehouse, source_dir: str, lo: datetime, hi: datetime, first: bool) -> None:
     recs = delivery_records(read_raw(wh.spark, source_dir, "delivery_feed"))
-    recs = recs.where(_in_window(F.col("window_start"), lo, hi, first))
+    recs = recs.where(_in_window(F.col("window_start"), lo, hi, first)).drop("obj").persist()
     _quarantine(wh, "delivery_feed", recs.where(F.col("reason").isNotNull())
                 .select(F.col("delivery_id").alias("object_id"), F.col("delivery_ts").alias("object_ts"), "reason"))
     keyed = valid(recs).select(F.col("delivery_id").alias("object_id"), F.col("payload").alias("object_value"),
@@ -208,6 +208,7 @@ def stage_deliveries(wh: Warehouse, source_dir: str, lo: datetime, hi: datetime,
     new = first_copy.withColumn("payload_hash", F.sha2("object_value", 256))
     stored = wh.read("stg", "api_deliveries").select("object_id", "payload_hash")
     wh.append("stg", "api_deliveries", new.join(stored, ["object_id", "payload_hash"], "left_anti"))
+    recs.unpersist()
 
 
 def stage_orders(wh: Warehouse, source_dir: str, lo: datetime, hi: datetime, first: bool) -> None:
@@ -264,9 +265,10 @@ def _append_values(wh: Warehouse, name: str, values: DataFrame, key: str, order:
     stored = wh.read("dds", name)
     new = values.join(stored.select(key), key, "left_anti")
     top = stored.agg(F.max("id")).first()[0] or 0
-    rows = assign_ids(new, order, start=top)
+    rows = assign_ids(new, order, start=top).persist()
     require_empty(duplicate_keys(rows, [key]), f"{name}: duplicate {key}")
     wh.append("dds", name, rows)
+    rows.unpersist()
 
 
 def load_addresses(wh: Warehouse, lo: datetime, hi: datetime, first: bool) -> None:
@@ -298,9 +300,10 @@ def _publish_history(wh: Warehouse, name: str, key: str, versions: DataFrame) ->
     kept = versions.join(current, [key, "startdate"], "left")
     top = current.agg(F.max("id")).first()[0] or 0
     fresh = assign_ids(kept.where(F.col("id").isNull()).drop("id"), [key, "startdate"], start=top)
-    rows = kept.where(F.col("id").isNotNull()).unionByName(fresh.select(*kept.columns))
+    rows = kept.where(F.col("id").isNotNull()).unionByName(fresh.select(*kept.columns)).persist()
     require_empty(duplicate_keys(rows, [key, "startdate"]), f"{name}: duplicate versions")
     wh.publish("dds", name, rows)
+    rows.unpersist()
 
 
 def load_histories(wh: Warehouse) -> None:
@@ -342,7 +345,7 @@ def load_orders(wh: Warehouse, lo: datetime, hi: datetime, first: bool) -> None:
               .when(F.col("restaurant_key").isNull(), F.lit("missing_restaurant"))
               .when(F.col("user_id").isNull(), F.lit("unknown_user"))
               .when(F.col("restaurant_id").isNull(), F.lit("unknown_restaurant")))
-    rows = rows.withColumn("reason", reason)
+    rows = rows.withColumn("reason", reason).persist()
     _quarantine(wh, "mongo_orders", rows.where(F.col("reason").isNotNull())
                 .select(F.col("order_key").alias("object_id"), F.col("ts").alias("object_ts"), "reason"))
     keys = ["order_key", "order_status", "user_version_start", "restaurant_version_start"]
@@ -355,8 +358,11 @@ def load_orders(wh: Warehouse, lo: datetime, hi: datetime, first: bool) -> None:
     top = stored.agg(F.max("id")).first()[0] or 0
     out = assign_ids(facts, ["order_key", "ts", "order_status", "user_version_start", "restaurant_version_start"],
                      start=top)
+    out = out.persist()
     require_empty(null_rows(out, ["user_id", "restaurant_id", "timestamp_id"]), "dm_orders: unresolved reference")
     wh.append("dds", "dm_orders", out)
+    out.unpersist()
+    rows.unpersist()
 
 
 def load_deliveries(wh: Warehouse, lo: datetime, hi: datetime, first: bool) -> None:
@@ -375,7 +381,7 @@ def load_deliveries(wh: Warehouse, lo: datetime, hi: datetime, first: bool) -> N
               .when(F.col("address").isNull(), F.lit("null_address"))
               .when(F.col("order_fk").isNull(), F.lit("unknown_order"))
               .when(F.col("courier_fk").isNull(), F.lit("unknown_courier")))
-    rows = rows.withColumn("reason", reason)
+    rows = rows.withColumn("reason", reason).persist()
     _quarantine(wh, "api_deliveries", rows.where(F.col("reason").isNotNull())
                 .select(F.col("delivery_id").alias("object_id"), F.col("delivery_ts").alias("object_ts"), "reason"))
     passing = rows.where(F.col("reason").isNull())
@@ -393,9 +399,12 @@ def load_deliveries(wh: Warehouse, lo: datetime, hi: datetime, first: bool) -> N
         "id", "delivery_id", "ts_id", F.col("order_fk").alias("order_id"), F.col("courier_fk").alias("courier_id"),
         "address_id", "rate", "sum", "tip_sum", "delivery_ts", F.col("order_id").alias("order_key"),
         "courier_key", "courier_version_start", "address")
+    out = out.persist()
     require_empty(null_rows(out, ["ts_id", "order_id", "courier_id", "address_id"]),
                   "dm_deliveries: unresolved reference")
     wh.append("dds", "dm_deliveries", out)
+    out.unpersist()
+    rows.unpersist()
 
 
 def _order_spans(rows: DataFrame) -> DataFrame:
