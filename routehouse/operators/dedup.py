@@ -38,6 +38,11 @@ def change_rows(df: DataFrame, key: str, order: Sequence[Column | str], value: C
     three.  Partitioned by key, so per-key histories must be dimension-sized.
     """
     value_col = F.col(value) if isinstance(value, str) else value
+    # Exact repeats never start a run; collapsing them first (combined map-side) keeps a key that arrives
+    # in many identical copies from landing whole in one window task.
+    named = [c for c in order if isinstance(c, str)]
+    if isinstance(value, str) and len(named) == len(order):
+        df = df.dropDuplicates([key, *named, value])
     w = Window.partitionBy(key).orderBy(*order)
     prev = F.lag(value_col).over(w)
     first = F.row_number().over(w) == 1

@@ -28,6 +28,11 @@ def versions_from_runs(records: DataFrame, key: str, attrs: Sequence[str], ts: s
     tie-breakers).  Equality of attributes is exact (null-safe).
     """
     value = F.struct(*[F.col(a) for a in attrs])
+    # Identical records (same key, time, tie-breakers and attributes) cannot start a version; collapse them
+    # first so repeated copies of a key are combined map-side instead of sorted in one task.
+    named = [c for c in order if isinstance(c, str)]
+    if len(named) == len(order):
+        records = records.dropDuplicates(list(dict.fromkeys([key, ts, *named, *attrs])))
     w = Window.partitionBy(key).orderBy(*order)
     starts = (records
               .withColumn("_prev", F.lag(value).over(w))
