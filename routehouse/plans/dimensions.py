@@ -150,3 +150,25 @@ def version_overlap_check(spark: SparkSession, source_dir: str) -> DataFrame:
             .unionByName(overlap_problems(restaurants, "restaurants", "restaurant_id"))
             .unionByName(overlap_problems(users, "users", "user_id")))
 
+
+
+# Reference SQL (DuckDB, raw tables as views): each user's latest document before 2024-01-01.
+USERS_FLAT_SQL = """
+WITH docs AS (
+  SELECT doc->'$._id'->>'$."$oid"' AS user_id,
+         CASE WHEN json_type(doc, '$._id') = 'OBJECT' AND json_type(doc->'$._id', '$."$oid"') = 'VARCHAR'
+              THEN 1 END AS has_id,
+         CASE json_type(doc->'$.update_ts', '$."$date"')
+              WHEN 'VARCHAR' THEN TRY_CAST(replace(doc->'$.update_ts'->>'$."$date"', 'Z', '') AS TIMESTAMP)
+              WHEN 'UBIGINT' THEN make_timestamp(CAST(doc->'$.update_ts'->>'$."$date"' AS BIGINT) * 1000)
+              WHEN 'BIGINT' THEN make_timestamp(CAST(doc->'$.update_ts'->>'$."$date"' AS BIGINT) * 1000)
+         END AS update_ts,
+         CASE WHEN json_type(doc, '$.name') = 'VARCHAR' THEN doc->>'$.name' END AS user_name,
+         CASE WHEN json_type(doc, '$.login') = 'VARCHAR' THEN doc->>'$.login' END AS user_login
+  FROM user_docs WHERE json_valid(doc) AND json_type(doc) = 'OBJECT'),
+ok AS (SELECT * FROM docs WHERE has_id = 1 AND update_ts IS NOT NULL AND update_ts < TIMESTAMP '2024-01-01'),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY update_ts DESC, user_name DESC NULLS LAST) AS rn
+  FROM ok)
+SELECT user_id, user_name, user_login FROM ranked WHERE rn = 1
+"""

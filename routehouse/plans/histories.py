@@ -79,3 +79,22 @@ def restaurant_lookup(feed: DataFrame) -> DataFrame:
 
 def user_lookup(docs: DataFrame) -> DataFrame:
     return with_validity(user_versions(docs), "user_id")
+
+
+# Reference SQL (DuckDB, raw tables as views): each courier's open version.
+CURRENT_COURIERS_SQL = """
+WITH recs AS (
+  SELECT record->>'$._id' AS courier_id, record->>'$.name' AS courier_name, fetched_at, page_offset
+  FROM courier_feed
+  WHERE json_valid(record) AND json_type(record) = 'OBJECT'
+    AND json_type(record, '$._id') = 'VARCHAR' AND json_type(record, '$.name') = 'VARCHAR'),
+seq AS (
+  SELECT *, lag(courier_name) OVER (PARTITION BY courier_id ORDER BY fetched_at, page_offset, courier_name) AS prev
+  FROM recs),
+starts AS (SELECT * FROM seq WHERE prev IS NULL OR prev <> courier_name),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY courier_id
+                               ORDER BY fetched_at DESC, page_offset DESC, courier_name DESC) AS rn
+  FROM starts)
+SELECT courier_id, courier_name, fetched_at AS startdate FROM ranked WHERE rn = 1
+"""

@@ -306,3 +306,18 @@ SELECT delivery_date, count(*) AS deliveries, count(*) FILTER (WHERE late_days >
        CAST(coalesce(max(late_days) FILTER (WHERE late_days > 0), 0) AS INTEGER) AS max_days_late
 FROM days GROUP BY delivery_date
 """
+
+
+def _required_sql(source: str, text: str, paths: tuple) -> str:
+    parts = []
+    for path in paths:
+        json_path = "$." + ".".join(f'"{p}"' if p.startswith("$") else p for p in path.split("."))
+        parts.append(f"SELECT '{source}' AS source, '{path}' AS field, "
+                     f"count(*) FILTER (WHERE coalesce(json_type({text}, '{json_path}'), 'NULL') = 'NULL') AS rows "
+                     f"FROM {source} WHERE json_valid({text}) AND json_type({text}) = 'OBJECT'")
+    return "\nUNION ALL\n".join(parts)
+
+
+# Reference SQL (DuckDB, raw tables as views): missing or null required fields per source.
+REQUIRED_FIELDS_SQL = "\nUNION ALL\n".join(
+    _required_sql(source, TEXT_COLUMN[source], fields) for source, fields in REQUIRED_FIELDS.items())

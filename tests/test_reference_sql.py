@@ -6,7 +6,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from routehouse.plans import bonus, quality
+from routehouse.plans import bonus, dimensions, histories, quality
 from routehouse.sources.raw import RAW_TABLES
 
 CASES = [
@@ -24,6 +24,9 @@ CASES = [
     (bonus.outbox_event_decode, bonus.OUTBOX_EVENT_DECODE_SQL),
     (quality.page_consistency_check, quality.PAGE_CONSISTENCY_SQL),
     (quality.late_delivery_arrivals, quality.LATE_DELIVERY_ARRIVALS_SQL),
+    (quality.check_required_fields, quality.REQUIRED_FIELDS_SQL),
+    (histories.current_couriers, histories.CURRENT_COURIERS_SQL),
+    (dimensions.dim_users_flat, dimensions.USERS_FLAT_SQL),
 ]
 
 
