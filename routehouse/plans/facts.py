@@ -137,3 +137,77 @@ def delivery_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     return (checked.where(F.col("check").isNotNull())
             .groupBy("delivery_id", F.col("check").alias("reason"))
             .agg(F.count(F.lit(1)).alias("records")))
+
+
+# Reference SQL (DuckDB, raw tables as views) for the delivery fact.  An order enters the order fact when
+# it has a first status and its user and restaurant each have a named version (the as-of lookup then always
+# resolves); couriers resolve as of the delivery time, else to their earliest version.
+FACT_DELIVERIES_SQL = """
+WITH user_keys AS (
+  SELECT DISTINCT doc->'$._id'->>'$."$oid"' AS k FROM user_docs
+  WHERE json_valid(doc) AND json_type(doc) = 'OBJECT' AND json_type(doc->'$._id', '$."$oid"') = 'VARCHAR'
+    AND json_type(doc, '$.name') = 'VARCHAR' AND json_type(doc, '$.login') = 'VARCHAR'
+    AND (json_type(doc->'$.update_ts', '$."$date"') IN ('UBIGINT', 'BIGINT')
+         OR (json_type(doc->'$.update_ts', '$."$date"') = 'VARCHAR'
+             AND TRY_CAST(replace(doc->'$.update_ts'->>'$."$date"', 'Z', '') AS TIMESTAMP) IS NOT NULL))),
+restaurant_keys AS (
+  SELECT DISTINCT record->>'$._id' AS k FROM restaurant_feed
+  WHERE json_valid(record) AND json_type(record) = 'OBJECT' AND json_type(record, '$._id') = 'VARCHAR'
+    AND json_type(record, '$.name') = 'VARCHAR'),
+order_keys AS (
+  SELECT DISTINCT doc->'$._id'->>'$."$oid"' AS k FROM order_docs
+  WHERE json_valid(doc) AND json_type(doc) = 'OBJECT' AND json_type(doc->'$._id', '$."$oid"') = 'VARCHAR'
+    AND (json_type(doc->'$.update_ts', '$."$date"') IN ('UBIGINT', 'BIGINT')
+         OR (json_type(doc->'$.update_ts', '$."$date"') = 'VARCHAR'
+             AND TRY_CAST(replace(doc->'$.update_ts'->>'$."$date"', 'Z', '') AS TIMESTAMP) IS NOT NULL))
+    AND json_type(doc, '$.statuses[0].status') = 'VARCHAR'
+    AND json_type(doc->'$.user.id', '$."$oid"') = 'VARCHAR'
+    AND json_type(doc->'$.restaurant.id', '$."$oid"') = 'VARCHAR'
+    AND (doc->'$.user.id'->>'$."$oid"') IN (SELECT k FROM user_keys)
+    AND (doc->'$.restaurant.id'->>'$."$oid"') IN (SELECT k FROM restaurant_keys)),
+courier_recs AS (
+  SELECT record->>'$._id' AS courier_id, record->>'$.name' AS courier_name, fetched_at, page_offset
+  FROM courier_feed
+  WHERE json_valid(record) AND json_type(record) = 'OBJECT' AND json_type(record, '$._id') = 'VARCHAR'
+    AND json_type(record, '$.name') = 'VARCHAR'),
+courier_versions AS (
+  SELECT courier_id, fetched_at AS startdate FROM (
+    SELECT *, lag(courier_name) OVER (PARTITION BY courier_id ORDER BY fetched_at, page_offset, courier_name) AS prev
+    FROM courier_recs) WHERE prev IS NULL OR prev <> courier_name),
+first_versions AS (SELECT courier_id, min(startdate) AS first_start FROM courier_versions GROUP BY courier_id),
+recs AS (
+  SELECT window_start, fetched_at, page_offset, record->>'$.delivery_id' AS delivery_id,
+         TRY_CAST(record->>'$.delivery_ts' AS TIMESTAMP) AS delivery_ts,
+         CASE WHEN json_type(record, '$.order_id') NOT IN ('OBJECT', 'ARRAY', 'NULL') THEN record->>'$.order_id' END AS order_id,
+         CASE WHEN json_type(record, '$.courier_id') NOT IN ('OBJECT', 'ARRAY', 'NULL') THEN record->>'$.courier_id' END AS courier_id,
+         CASE WHEN json_type(record, '$.address') NOT IN ('OBJECT', 'ARRAY', 'NULL') THEN record->>'$.address' END AS address,
+         CASE WHEN json_type(record, '$.rate') IN ('UBIGINT', 'BIGINT', 'VARCHAR')
+               AND regexp_full_match(trim(record->>'$.rate'), '[+-]?[0-9]+')
+              THEN TRY_CAST(trim(record->>'$.rate') AS INTEGER) END AS rate,
+         CASE WHEN json_type(record, '$.sum') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'VARCHAR')
+              THEN round(TRY_CAST(trim(record->>'$.sum') AS DECIMAL(38,18)), 2) END AS sum_exact,
+         CASE WHEN json_type(record, '$.tip_sum') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'VARCHAR')
+              THEN round(TRY_CAST(trim(record->>'$.tip_sum') AS DECIMAL(38,18)), 2) END AS tip_exact
+  FROM delivery_feed
+  WHERE json_valid(record) AND json_type(record) = 'OBJECT' AND json_type(record, '$.delivery_id') = 'VARCHAR'
+    AND json_type(record, '$.delivery_ts') = 'VARCHAR'),
+typed AS (
+  SELECT *, CASE WHEN abs(sum_exact) < 1000000000000 THEN CAST(sum_exact AS DECIMAL(14,2)) END AS sum,
+            CASE WHEN abs(tip_exact) < 1000000000000 THEN CAST(tip_exact AS DECIMAL(14,2)) END AS tip_sum
+  FROM recs WHERE delivery_ts IS NOT NULL),
+passing AS (
+  SELECT t.* FROM typed t
+  WHERE t.rate IS NOT NULL AND t.sum IS NOT NULL AND t.tip_sum IS NOT NULL AND t.address IS NOT NULL
+    AND t.order_id IN (SELECT k FROM order_keys) AND t.courier_id IN (SELECT courier_id FROM first_versions)),
+resolved AS (
+  SELECT p.*, coalesce(v.startdate, f.first_start) AS courier_version_start
+  FROM passing p
+  ASOF LEFT JOIN courier_versions v ON p.courier_id = v.courier_id AND p.delivery_ts >= v.startdate
+  LEFT JOIN first_versions f ON f.courier_id = p.courier_id),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY delivery_id
+                               ORDER BY fetched_at, window_start, page_offset, tip_sum, rate) AS rn
+  FROM resolved)
+SELECT delivery_id, delivery_ts, order_id AS order_key, courier_id, courier_version_start, address, rate, sum, tip_sum
+FROM ranked WHERE rn = 1
+"""

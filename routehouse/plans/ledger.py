@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from routehouse.functions.money import cents, dec, exact_mean, larger
 from routehouse.operators.bands import band_join
 from routehouse.operators.history import current_versions
-from routehouse.plans.facts import Inputs, first_passing
+from routehouse.plans.facts import FACT_DELIVERIES_SQL, Inputs, first_passing
 from routehouse.plans.histories import feed_versions
 from routehouse.session import job_folder
 from routehouse.sinks import exists, overwrite_partitions
@@ -207,3 +207,50 @@ def courier_ledger_incremental(spark: SparkSession, source_dir: str, windows_per
         merge_ledger_batch(spark, state, batch, names)
     refresh_names(spark, state, names)
     return read_ledger(spark, state)
+
+
+# Reference SQL (DuckDB, raw tables as views): the payouts and the monthly ledger over the delivery fact.
+# Decimal division in DuckDB yields doubles, so shares multiply by 0.01 and the mean rating is rounded
+# half up in integer cents.
+DELIVERY_PAYOUT_SQL = """
+WITH fact AS ({fact}),
+bands AS (
+  SELECT * FROM (VALUES (100.00, 0.00, 4.00, 5.00), (150.00, 4.00, 4.50, 7.00), (175.00, 4.50, 4.90, 8.00),
+                        (200.00, 4.90, 100.00, 10.00)) AS b(min_revenue, min_rating, max_rating, percent_revenue))
+SELECT f.delivery_id, f.courier_id, f.delivery_ts, f.rate, f.sum,
+       CAST(b.percent_revenue AS DECIMAL(14,2)) AS percent_revenue, CAST(b.min_revenue AS DECIMAL(14,2)) AS min_revenue,
+       CAST(greatest(f.sum * CAST(b.percent_revenue AS DECIMAL(14,2)) * 0.01, CAST(b.min_revenue AS DECIMAL(14,2)))
+            AS DECIMAL(20,4)) AS payout
+FROM fact f LEFT JOIN bands b ON f.rate >= b.min_rating AND f.rate < b.max_rating
+"""
+
+COURIER_LEDGER_SQL = """
+WITH payout AS ({payout}),
+courier_recs AS (
+  SELECT record->>'$._id' AS courier_id, record->>'$.name' AS courier_name, fetched_at, page_offset
+  FROM courier_feed
+  WHERE json_valid(record) AND json_type(record) = 'OBJECT' AND json_type(record, '$._id') = 'VARCHAR'
+    AND json_type(record, '$.name') = 'VARCHAR'),
+current_names AS (
+  SELECT courier_id, courier_name FROM (
+    SELECT *, row_number() OVER (PARTITION BY courier_id
+                                 ORDER BY fetched_at DESC, page_offset DESC, courier_name DESC) AS rn
+    FROM courier_recs) WHERE rn = 1),
+sums AS (
+  SELECT courier_id, CAST(year(delivery_ts) AS INTEGER) AS settlement_year,
+         CAST(month(delivery_ts) AS INTEGER) AS settlement_month, count(*) AS n, sum(sum) AS total,
+         sum(CAST(rate AS BIGINT)) AS rate_total, sum(payout) AS payout_total, sum(s.tip_sum) AS tips
+  FROM payout p JOIN (SELECT delivery_id, tip_sum FROM ({fact})) s USING (delivery_id)
+  GROUP BY ALL)
+SELECT s.courier_id, c.courier_name, settlement_year, settlement_month, CAST(n AS INTEGER) AS orders_count,
+       CAST(round(total, 2) AS DECIMAL(14,2)) AS orders_total_sum,
+       CAST(((200 * rate_total + n) // (2 * n)) * 0.01 AS DECIMAL(4,2)) AS rate_avg,
+       CAST(round(total * 0.25, 2) AS DECIMAL(14,2)) AS order_processing_fee,
+       CAST(round(payout_total, 2) AS DECIMAL(14,2)) AS courier_order_sum,
+       CAST(round(tips, 2) AS DECIMAL(14,2)) AS courier_tips_sum,
+       CAST(round(payout_total + tips * 0.95, 2) AS DECIMAL(14,2)) AS courier_reward_sum
+FROM sums s LEFT JOIN current_names c USING (courier_id)
+"""
+
+DELIVERY_PAYOUT_SQL = DELIVERY_PAYOUT_SQL.replace("{fact}", FACT_DELIVERIES_SQL)
+COURIER_LEDGER_SQL = COURIER_LEDGER_SQL.replace("{payout}", DELIVERY_PAYOUT_SQL).replace("{fact}", FACT_DELIVERIES_SQL)

@@ -6,10 +6,13 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from routehouse.plans import bonus, dimensions, histories, quality
+from routehouse.plans import bonus, dimensions, facts, histories, ledger, quality
 from routehouse.sources.raw import RAW_TABLES
 
 CASES = [
+    (facts.fact_deliveries, facts.FACT_DELIVERIES_SQL),
+    (ledger.delivery_payout, ledger.DELIVERY_PAYOUT_SQL),
+    (ledger.courier_ledger, ledger.COURIER_LEDGER_SQL),
     (bonus.bonus_event_volume, bonus.BONUS_EVENT_VOLUME_SQL),
     (bonus.bonus_account_duplicates, bonus.BONUS_ACCOUNT_DUPLICATES_SQL),
     (bonus.copy_bonus_users, bonus.BONUS_USERS_COPY_SQL),
