@@ -57,3 +57,8 @@ def as_wall_time(instant: Column) -> Column:
 def hour_start(ts: Column) -> Column:
     """The start of the timestamp's hour, as zone-less wall time."""
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
+def minutes_between(later: Column, earlier: Column) -> Column:
+    """Difference in minutes, from whole microseconds in one division."""
+    return F.timestamp_diff("MICROSECOND", earlier, later) / F.lit(60_000_000.0)

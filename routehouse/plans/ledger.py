@@ -254,3 +254,38 @@ FROM sums s LEFT JOIN current_names c USING (courier_id)
 
 DELIVERY_PAYOUT_SQL = DELIVERY_PAYOUT_SQL.replace("{fact}", FACT_DELIVERIES_SQL)
 COURIER_LEDGER_SQL = COURIER_LEDGER_SQL.replace("{payout}", DELIVERY_PAYOUT_SQL).replace("{fact}", FACT_DELIVERIES_SQL)
+
+# Reference SQL (DuckDB): the July ledger of open courier versions, Julys pooled.
+JULY_REFERENCE_LEDGER_SQL = """
+WITH payout AS ({payout}), fact AS ({fact}),
+courier_recs AS (
+  SELECT record->>'$._id' AS courier_id, record->>'$.name' AS courier_name, fetched_at, page_offset
+  FROM courier_feed
+  WHERE json_valid(record) AND json_type(record) = 'OBJECT' AND json_type(record, '$._id') = 'VARCHAR'
+    AND json_type(record, '$.name') = 'VARCHAR'),
+starts AS (
+  SELECT * FROM (SELECT *, lag(courier_name) OVER (PARTITION BY courier_id
+                                                    ORDER BY fetched_at, page_offset, courier_name) AS prev
+                 FROM courier_recs) WHERE prev IS NULL OR prev <> courier_name),
+open_versions AS (
+  SELECT courier_id, courier_name, fetched_at AS courier_version_start FROM (
+    SELECT *, row_number() OVER (PARTITION BY courier_id ORDER BY fetched_at DESC, page_offset DESC,
+                                 courier_name DESC) AS rn FROM starts) WHERE rn = 1),
+july AS (
+  SELECT p.courier_id, o.courier_name, CAST(year(p.delivery_ts) AS INTEGER) AS settlement_year, p.rate, p.sum,
+         p.payout, f.tip_sum
+  FROM payout p JOIN fact f USING (delivery_id)
+  JOIN open_versions o ON o.courier_id = p.courier_id AND o.courier_version_start = f.courier_version_start
+  WHERE month(p.delivery_ts) = 7),
+pooled AS (
+  SELECT courier_id, courier_name, count(*) AS n, sum(sum) AS total, sum(CAST(rate AS BIGINT)) AS rate_total,
+         sum(payout) AS payout_total, sum(tip_sum) AS tips FROM july GROUP BY ALL)
+SELECT y.courier_id, p.courier_name, y.settlement_year, 7 AS settlement_month, CAST(n AS INTEGER) AS orders_count,
+       CAST(round(total, 2) AS DECIMAL(14,2)) AS orders_total_sum,
+       CAST(((200 * rate_total + n) // (2 * n)) * 0.01 AS DECIMAL(4,2)) AS rate_avg,
+       CAST(round(total * 0.25, 2) AS DECIMAL(14,2)) AS order_processing_fee,
+       CAST(round(payout_total, 2) AS DECIMAL(14,2)) AS courier_order_sum,
+       CAST(round(tips, 2) AS DECIMAL(14,2)) AS courier_tips_sum,
+       CAST(round(payout_total + tips * 0.95, 2) AS DECIMAL(14,2)) AS courier_reward_sum
+FROM (SELECT DISTINCT courier_id, settlement_year FROM july) y JOIN pooled p USING (courier_id)
+""".replace("{payout}", DELIVERY_PAYOUT_SQL).replace("{fact}", FACT_DELIVERIES_SQL)

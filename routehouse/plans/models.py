@@ -17,7 +17,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routehouse.functions.timeparts import hour_start, ntz, seconds_between
+from routehouse.functions.timeparts import hour_start, minutes_between, ntz
 from routehouse.plans.reports import delivery_fact, latest_orders
 from routehouse.sources.raw import read_raw
 from routehouse.sources.records import order_documents, valid
@@ -43,7 +43,7 @@ def rating_features(fact: DataFrame) -> DataFrame:
     return fact.select(
         "delivery_id", "courier_id", F.col("rate").cast("double").alias("label"),
         F.hour("delivery_ts").cast("double").alias("hour"), _iso_weekday(F.col("delivery_ts")).cast("double").alias("weekday"),
-        F.coalesce(seconds_between(F.col("delivery_ts"), order_ts) / 60.0, F.lit(-1.0)).alias("lead_minutes"),
+        F.coalesce(minutes_between(F.col("delivery_ts"), order_ts), F.lit(-1.0)).alias("lead_minutes"),
         F.col("sum").cast("double").alias("order_value"), F.col("tip_sum").cast("double").alias("tip"),
         is_test("delivery_id").alias("test"))
 
@@ -94,7 +94,7 @@ def order_features(versions: DataFrame) -> DataFrame:
         stage.cast("double").alias("stage"),
         F.coalesce(F.hour("order_date"), F.lit(0)).cast("double").alias("hour"),
         F.coalesce(_iso_weekday(F.col("order_date")), F.lit(0)).cast("double").alias("weekday"),
-        F.coalesce(seconds_between(F.col("update_ts"), F.col("order_date")) / 60.0, F.lit(0.0)).alias("age_minutes"),
+        F.coalesce(minutes_between(F.col("update_ts"), F.col("order_date")), F.lit(0.0)).alias("age_minutes"),
         is_test("object_id").alias("test"))
 
 

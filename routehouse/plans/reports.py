@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from routehouse.functions.money import cents, exact_mean
-from routehouse.functions.timeparts import month_start, seconds_between
+from routehouse.functions.timeparts import minutes_between, month_start, seconds_between
 from routehouse.operators.dedup import last_per_key
 from routehouse.operators.quantiles import exact_percentile_disc
 from routehouse.plans.facts import Inputs, first_passing
@@ -52,7 +52,7 @@ def sessions(fact: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFra
         F.sum("_n").alias("deliveries"), F.sum("_value").alias("_value"))
     return out.select("courier_id", "session_start", "session_end", "deliveries",
                       F.col("_value").cast("decimal(20,2)").alias("order_value"),
-                      (seconds_between(F.col("session_end"), F.col("session_start")) / 60.0).alias("minutes"))
+                      minutes_between(F.col("session_end"), F.col("session_start")).alias("minutes"))
 
 
 def courier_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def delivery_lead_time_by_hour(spark: SparkSession, source_dir: str) -> DataFram
     rows = (fact.withColumn("order_ts", F.col("order_ts_text").try_cast("timestamp_ntz"))
             .where(F.col("order_ts").isNotNull() & (F.col("order_ts") <= F.col("delivery_ts")))
             .select(F.dayofweek("order_ts").alias("_dow"), F.hour("order_ts").alias("hour"),
-                    (seconds_between(F.col("delivery_ts"), F.col("order_ts")) / 60.0).alias("minutes"))
+                    minutes_between(F.col("delivery_ts"), F.col("order_ts")).alias("minutes"))
             .withColumn("weekday", ((F.col("_dow") + 5) % 7 + 1)).drop("_dow"))
     stats = rows.groupBy("weekday", "hour").agg(F.count(F.lit(1)).alias("deliveries"),
                                                 F.avg("minutes").alias("avg_minutes"))
@@ -284,3 +284,75 @@ def restaurant_rating_monthly(spark: SparkSession, source_dir: str) -> DataFrame
             .select("restaurant_id", "month", "deliveries",
                     cents(exact_mean(F.col("_rates"), F.col("deliveries")), "decimal(4,2)").alias("rate_avg"),
                     "order_value"))
+
+
+# --- reference SQL (DuckDB, raw tables as views), built on the delivery fact's reference SQL ----------
+
+def _with_fact(sql: str) -> str:
+    from routehouse.plans.facts import FACT_DELIVERIES_SQL
+    from routehouse.plans.ledger import COURIER_LEDGER_SQL, DELIVERY_PAYOUT_SQL
+    return (sql.replace("{fact}", FACT_DELIVERIES_SQL).replace("{payout}", DELIVERY_PAYOUT_SQL)
+            .replace("{ledger}", COURIER_LEDGER_SQL))
+
+
+COURIER_DAILY_ACTIVITY_SQL = _with_fact("""
+WITH fact AS ({fact})
+SELECT courier_id, CAST(delivery_ts AS DATE) AS delivery_date, count(*) AS deliveries,
+       CAST(sum(sum) AS DECIMAL(20,2)) AS order_value, CAST(sum(tip_sum) AS DECIMAL(20,2)) AS tips,
+       CAST(((200 * sum(CAST(rate AS BIGINT)) + count(*)) // (2 * count(*))) * 0.01 AS DECIMAL(4,2)) AS rate_avg,
+       min(delivery_ts) AS first_ts, max(delivery_ts) AS last_ts
+FROM fact GROUP BY ALL
+""")
+
+COURIER_SESSIONS_SQL = _with_fact("""
+WITH fact AS ({fact}),
+gaps AS (
+  SELECT courier_id, delivery_ts, sum,
+         CASE WHEN lag(delivery_ts) OVER (PARTITION BY courier_id ORDER BY delivery_ts) IS NULL
+                OR delivery_ts > lag(delivery_ts) OVER (PARTITION BY courier_id ORDER BY delivery_ts)
+                                 + INTERVAL 45 MINUTE THEN 1 ELSE 0 END AS new_session
+  FROM fact),
+numbered AS (
+  SELECT *, sum(new_session) OVER (PARTITION BY courier_id ORDER BY delivery_ts
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
+  FROM gaps)
+SELECT courier_id, min(delivery_ts) AS session_start, max(delivery_ts) AS session_end, count(*) AS deliveries,
+       CAST(sum(sum) AS DECIMAL(20,2)) AS order_value,
+       (epoch_us(max(delivery_ts)) - epoch_us(min(delivery_ts))) / 60e6 AS minutes
+FROM numbered GROUP BY courier_id, session
+""")
+
+TOP_COURIERS_MONTHLY_SQL = _with_fact("""
+WITH ledger AS ({ledger})
+SELECT settlement_year, settlement_month, CAST(rank AS INTEGER) AS rank, courier_id, courier_name, courier_reward_sum
+FROM (SELECT *, row_number() OVER (PARTITION BY settlement_year, settlement_month
+                                   ORDER BY courier_reward_sum DESC, courier_id) AS rank FROM ledger)
+WHERE rank <= 10
+""")
+
+RATING_BAND_MIX_SQL = _with_fact("""
+WITH payout AS ({payout}),
+banded AS (
+  SELECT CAST(year(delivery_ts) AS INTEGER) AS year, CAST(month(delivery_ts) AS INTEGER) AS month,
+         percent_revenue, count(*) AS deliveries, sum(payout) AS payout_total,
+         count(*) FILTER (WHERE payout = min_revenue) AS on_minimum
+  FROM payout WHERE percent_revenue IS NOT NULL GROUP BY ALL)
+SELECT year, month, percent_revenue, deliveries,
+       deliveries / sum(deliveries) OVER (PARTITION BY year, month) AS share,
+       CAST(round(payout_total, 2) AS DECIMAL(20,2)) AS payout, on_minimum
+FROM banded
+""")
+
+LEDGER_FACT_RECONCILIATION_SQL = _with_fact("""
+WITH fact AS ({fact}), ledger AS ({ledger}),
+f AS (SELECT CAST(year(delivery_ts) AS INTEGER) AS settlement_year, CAST(month(delivery_ts) AS INTEGER) AS settlement_month,
+             count(*) AS fact_count, CAST(sum(sum) AS DECIMAL(20,2)) AS fact_sum,
+             CAST(sum(tip_sum) AS DECIMAL(20,2)) AS fact_tips FROM fact GROUP BY ALL),
+l AS (SELECT settlement_year, settlement_month, CAST(sum(orders_count) AS BIGINT) AS ledger_count,
+             CAST(sum(orders_total_sum) AS DECIMAL(20,2)) AS ledger_sum,
+             CAST(sum(courier_tips_sum) AS DECIMAL(20,2)) AS ledger_tips FROM ledger GROUP BY ALL)
+SELECT settlement_year, settlement_month, fact_count, ledger_count, fact_sum, ledger_sum, fact_tips, ledger_tips,
+       fact_count IS NOT DISTINCT FROM ledger_count AND fact_sum IS NOT DISTINCT FROM ledger_sum
+       AND fact_tips IS NOT DISTINCT FROM ledger_tips AS matches
+FROM f FULL JOIN l USING (settlement_year, settlement_month)
+""")

@@ -6,13 +6,19 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from routehouse.plans import bonus, dimensions, facts, histories, ledger, quality
+from routehouse.plans import bonus, dimensions, facts, histories, ledger, quality, reports
 from routehouse.sources.raw import RAW_TABLES
 
 CASES = [
     (facts.fact_deliveries, facts.FACT_DELIVERIES_SQL),
     (ledger.delivery_payout, ledger.DELIVERY_PAYOUT_SQL),
     (ledger.courier_ledger, ledger.COURIER_LEDGER_SQL),
+    (ledger.courier_ledger_reference_mode, ledger.JULY_REFERENCE_LEDGER_SQL),
+    (reports.courier_daily_activity, reports.COURIER_DAILY_ACTIVITY_SQL),
+    (reports.courier_sessions, reports.COURIER_SESSIONS_SQL),
+    (reports.top_couriers_monthly, reports.TOP_COURIERS_MONTHLY_SQL),
+    (reports.rating_band_mix, reports.RATING_BAND_MIX_SQL),
+    (reports.ledger_fact_reconciliation, reports.LEDGER_FACT_RECONCILIATION_SQL),
     (bonus.bonus_event_volume, bonus.BONUS_EVENT_VOLUME_SQL),
     (bonus.bonus_account_duplicates, bonus.BONUS_ACCOUNT_DUPLICATES_SQL),
     (bonus.copy_bonus_users, bonus.BONUS_USERS_COPY_SQL),
