@@ -383,3 +383,29 @@ SELECT id AS event_id, CAST(pos AS INTEGER) AS position, user_id,
                        THEN TRY_CAST(trim(e->>'$.bonus_grant') AS DECIMAL(38,12)) END, 2) AS DECIMAL(14,2)) AS bonus_grant
 FROM items
 """
+
+
+def _bonus_reconciliation_sql() -> str:
+    from routehouse.plans.reports import LATEST_ORDERS_SQL
+    return f"""
+WITH latest AS ({LATEST_ORDERS_SQL}),
+o AS (
+  SELECT order_id, CAST(date_trunc('month', order_date) AS DATE) AS order_month FROM latest
+  WHERE final_status = 'CLOSED' AND user_id IN (SELECT order_user_id FROM bonus_users)),
+t AS (
+  SELECT order_id, CAST(date_trunc('month', min(event_ts)) AS DATE) AS tx_month FROM (
+    SELECT CASE WHEN json_type(v, '$.order_id') NOT IN ('OBJECT', 'ARRAY', 'NULL') THEN v->>'$.order_id' END AS order_id,
+           event_ts
+    FROM ({_OUTBOX_OBJECTS}) WHERE event_type = 'bonus_transaction')
+  WHERE order_id IS NOT NULL GROUP BY order_id)
+SELECT coalesce(o.order_month, t.tx_month) AS month,
+       count(o.order_id) AS closed_orders, count(t.order_id) AS transactions,
+       count(*) FILTER (WHERE o.order_id IS NOT NULL AND t.order_id IS NOT NULL) AS matched,
+       count(*) FILTER (WHERE o.order_id IS NOT NULL AND t.order_id IS NULL) AS orders_without_transaction,
+       count(*) FILTER (WHERE o.order_id IS NULL AND t.order_id IS NOT NULL) AS transactions_without_order
+FROM o FULL JOIN t USING (order_id)
+GROUP BY 1
+"""
+
+
+BONUS_ORDER_RECONCILIATION_SQL = _bonus_reconciliation_sql()

@@ -356,3 +356,74 @@ SELECT settlement_year, settlement_month, fact_count, ledger_count, fact_sum, le
        AND fact_tips IS NOT DISTINCT FROM ledger_tips AS matches
 FROM f FULL JOIN l USING (settlement_year, settlement_month)
 """)
+
+
+def _sql_date(doc: str, path: str) -> str:
+    """DuckDB expression for an Extended-JSON date at ``path`` (ISO text or epoch milliseconds)."""
+    wrapper = f"{doc}->'{path}'"
+    return (f"CASE json_type({wrapper}, '$.\"$date\"') "
+            f"WHEN 'VARCHAR' THEN TRY_CAST(replace({wrapper}->>'$.\"$date\"', 'Z', '') AS TIMESTAMP) "
+            f"WHEN 'UBIGINT' THEN make_timestamp(CAST({wrapper}->>'$.\"$date\"' AS BIGINT) * 1000) "
+            f"WHEN 'BIGINT' THEN make_timestamp(CAST({wrapper}->>'$.\"$date\"' AS BIGINT) * 1000) END")
+
+
+def _sql_number(doc: str, path: str) -> str:
+    return (f"CASE WHEN json_type({doc}, '{path}') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'VARCHAR') "
+            f"THEN TRY_CAST(trim({doc}->>'{path}') AS DECIMAL(24,6)) END")
+
+
+# Each order's latest valid version (ties: greatest bonus grant), as DuckDB SQL.
+LATEST_ORDERS_SQL = f"""
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY update_ts DESC, bonus_grant DESC NULLS LAST) AS rn
+    FROM (
+      SELECT doc->'$._id'->>'$."$oid"' AS order_id, {_sql_date('doc', '$.update_ts')} AS update_ts,
+             {_sql_date('doc', '$.date')} AS order_date,
+             CASE WHEN json_type(doc, '$.final_status') = 'VARCHAR' THEN doc->>'$.final_status' END AS final_status,
+             CASE WHEN json_type(doc->'$.restaurant.id', '$."$oid"') = 'VARCHAR'
+                  THEN doc->'$.restaurant.id'->>'$."$oid"' END AS restaurant_id,
+             CASE WHEN json_type(doc->'$.user.id', '$."$oid"') = 'VARCHAR' THEN doc->'$.user.id'->>'$."$oid"' END AS user_id,
+             {_sql_number('doc', '$.cost')} AS cost, {_sql_number('doc', '$.payment')} AS payment,
+             {_sql_number('doc', '$.bonus_payment')} AS bonus_payment, {_sql_number('doc', '$.bonus_grant')} AS bonus_grant,
+             doc
+      FROM order_docs
+      WHERE json_valid(doc) AND json_type(doc) = 'OBJECT' AND json_type(doc->'$._id', '$."$oid"') = 'VARCHAR')
+    WHERE update_ts IS NOT NULL)
+  WHERE rn = 1
+"""
+
+RESTAURANT_MONTHLY_REVENUE_SQL = f"""
+WITH latest AS ({LATEST_ORDERS_SQL})
+SELECT restaurant_id, CAST(date_trunc('month', order_date) AS DATE) AS month, count(*) AS orders,
+       CAST(sum(cost) AS DECIMAL(20,2)) AS revenue, CAST(sum(payment) AS DECIMAL(20,2)) AS paid,
+       CAST(sum(bonus_payment) AS DECIMAL(20,2)) AS bonus_paid, count(DISTINCT user_id) AS customers
+FROM latest WHERE final_status = 'CLOSED' AND restaurant_id IS NOT NULL
+GROUP BY ALL
+"""
+
+ORDER_STATUS_FUNNEL_SQL = f"""
+WITH latest AS ({LATEST_ORDERS_SQL}),
+reached AS (
+  SELECT CAST(order_date AS DATE) AS order_date,
+         CASE WHEN json_type(doc, '$.statuses') = 'ARRAY'
+              THEN list_transform(CAST(json_extract(doc, '$.statuses[*]') AS JSON[]),
+                                  lambda s: CASE WHEN json_type(s, '$.status') = 'VARCHAR' THEN s->>'$.status' END)
+         END AS statuses
+  FROM latest WHERE order_date IS NOT NULL)
+SELECT order_date, status, count(*) FILTER (WHERE coalesce(list_contains(statuses, status), false)) AS orders
+FROM reached, (VALUES ('OPEN'), ('COOKING'), ('DELIVERING'), ('CLOSED'), ('CANCELLED')) AS s(status)
+GROUP BY ALL
+"""
+
+USER_COHORT_RETENTION_SQL = f"""
+WITH latest AS ({LATEST_ORDERS_SQL}),
+active AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('month', order_date) AS DATE) AS month
+  FROM latest WHERE final_status = 'CLOSED' AND user_id IS NOT NULL AND order_date IS NOT NULL),
+cohorts AS (SELECT user_id, min(month) AS cohort FROM active GROUP BY user_id),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM cohorts GROUP BY cohort)
+SELECT c.cohort, a.month, CAST(date_diff('month', c.cohort, a.month) AS INTEGER) AS months_since, s.cohort_size,
+       count(*) AS active_users
+FROM active a JOIN cohorts c USING (user_id) JOIN sizes s USING (cohort)
+GROUP BY ALL
+"""

@@ -19,6 +19,10 @@ CASES = [
     (reports.top_couriers_monthly, reports.TOP_COURIERS_MONTHLY_SQL),
     (reports.rating_band_mix, reports.RATING_BAND_MIX_SQL),
     (reports.ledger_fact_reconciliation, reports.LEDGER_FACT_RECONCILIATION_SQL),
+    (reports.restaurant_monthly_revenue, reports.RESTAURANT_MONTHLY_REVENUE_SQL),
+    (reports.order_status_funnel, reports.ORDER_STATUS_FUNNEL_SQL),
+    (reports.user_cohort_retention, reports.USER_COHORT_RETENTION_SQL),
+    (bonus.bonus_order_reconciliation, bonus.BONUS_ORDER_RECONCILIATION_SQL),
     (bonus.bonus_event_volume, bonus.BONUS_EVENT_VOLUME_SQL),
     (bonus.bonus_account_duplicates, bonus.BONUS_ACCOUNT_DUPLICATES_SQL),
     (bonus.copy_bonus_users, bonus.BONUS_USERS_COPY_SQL),
