@@ -126,17 +126,74 @@ def fact_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     return first_passing(Inputs.load(spark, source_dir).checked())
 
 
-def fact_deliveries_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Deliveries where later corrections of tip or rating replace earlier values."""
-    return last_passing(Inputs.load(spark, source_dir).checked())
+POSITION = ("fetched_at", "window_start", "page_offset")
+CORRECTION_BUCKETS = 16
+
+
+def merge_corrections(spark: SparkSession, table: str, batch: DataFrame, buckets: int = CORRECTION_BUCKETS) -> None:
+    """Upsert a batch of passing delivery records into the corrected table.
+
+    For each delivery the record latest in fetch order wins (ties: greater tip,
+    then greater rate), so a changed row is updated, a new one inserted, and a
+    batch merged twice changes nothing.  The table is partitioned by a hash
+    bucket of the delivery id; only the buckets the batch touches are rewritten,
+    from a checkpointed merge of their stored rows and the batch.
+    """
+    from routehouse.sinks import exists, overwrite_partitions
+
+    cols = list(dict.fromkeys([*FACT_COLUMNS, *POSITION]))
+    bucket = F.pmod(F.xxhash64("delivery_id"), F.lit(buckets)).cast("int")
+    fresh = last_per_key(batch.select(*cols), ["delivery_id"], list(FETCH_ORDER)).withColumn("bucket", bucket)
+    fresh = fresh.persist()
+    touched = [r[0] for r in fresh.select("bucket").distinct().collect()]
+    if touched:
+        rows = fresh
+        if exists(spark, table):
+            rows = rows.unionByName(spark.read.parquet(table).where(F.col("bucket").isin(touched)).select(*fresh.columns))
+        merged = last_per_key(rows, ["delivery_id"], list(FETCH_ORDER)).checkpoint()
+        overwrite_partitions(merged, table, ["bucket"])
+    fresh.unpersist()
+
+
+def fact_deliveries_corrected(spark: SparkSession, source_dir: str, windows_per_batch: int = 31) -> DataFrame:
+    """Deliveries where later corrections of tip or rating replace earlier values.
+
+    Passing records are merged into the table window by window, in window
+    order, ``windows_per_batch`` consecutive windows per merge; failing records
+    go to a quarantine table.
+    """
+    from routehouse.session import job_folder
+    from routehouse.sinks import append
+
+    checked = Inputs.load(spark, source_dir).checked().checkpoint()
+    folder = job_folder(spark, "deliveries_corrected")
+    append(checked.where(F.col("check").isNotNull()).select("delivery_id", "delivery_ts", "fetched_at",
+                                                           "window_start", "page_offset", F.col("check").alias("reason")),
+           f"{folder}/quarantine")
+    passing = checked.where(F.col("check").isNull())
+    days = sorted(r[0] for r in passing.select(F.to_date("window_start")).distinct().collect())
+    for i in range(0, len(days), windows_per_batch):
+        lo, hi = days[i], days[min(i + windows_per_batch, len(days)) - 1]
+        merge_corrections(spark, f"{folder}/deliveries",
+                          passing.where(F.to_date("window_start").between(F.lit(lo), F.lit(hi))))
+    return spark.read.parquet(f"{folder}/deliveries").select(*FACT_COLUMNS)
 
 
 def delivery_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Delivery records that cannot enter the fact, counted per (delivery_id, first reason)."""
+    """Delivery records that cannot enter the fact, counted per (delivery_id, first reason).
+
+    The counts are written to a quarantine table and returned from it.
+    """
+    from routehouse.session import job_folder
+    from routehouse.sinks import overwrite
+
     checked = Inputs.load(spark, source_dir).checked()
-    return (checked.where(F.col("check").isNotNull())
-            .groupBy("delivery_id", F.col("check").alias("reason"))
-            .agg(F.count(F.lit(1)).alias("records")))
+    rejects = (checked.where(F.col("check").isNotNull())
+               .groupBy("delivery_id", F.col("check").alias("reason"))
+               .agg(F.count(F.lit(1)).alias("records")))
+    path = f"{job_folder(spark, 'delivery_rejects')}/quarantine"
+    overwrite(rejects, path)
+    return spark.read.parquet(path)
 
 
 # Reference SQL (DuckDB, raw tables as views) for the delivery fact.  An order enters the order fact when

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from routehouse.functions import jsonpaths as J
 from routehouse.functions.text import squash
 from routehouse.operators.dedup import first_per_key, last_per_key
+from routehouse.session import job_folder
+from routehouse.sinks import overwrite
 from routehouse.sources.raw import read_raw
 from routehouse.sources.records import (COURIER_FIELDS, DELIVERY_FIELDS, ORDER_FIELDS, RESTAURANT_FIELDS, USER_FIELDS, delivery_records,
                                         feed_records, order_documents, restaurant_documents,
@@ -227,8 +229,11 @@ def quarantine_invalid_records(spark: SparkSession, source_dir: str) -> DataFram
     for source, parse, text in sources:
         recs = parse(read_raw(spark, source_dir, source)).where(F.col("reason").isNotNull())
         frames.append(recs.select(F.lit(source).alias("source"), F.col(text).alias("raw"), "reason"))
-    return (_union(frames).groupBy("source", "raw")
-            .agg(F.first("reason").alias("reason"), F.count(F.lit(1)).alias("rows")))
+    rejects = (_union(frames).groupBy("source", "raw")
+               .agg(F.first("reason").alias("reason"), F.count(F.lit(1)).alias("rows")))
+    path = f"{job_folder(spark, 'quarantine')}/invalid_records"
+    overwrite(rejects, path)
+    return spark.read.parquet(path).select("source", "raw", "reason", "rows")
 
 
 def delivery_corrections_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -168,3 +168,19 @@ def test_ledger_totals_equal_fact_totals(spark, small):
 def test_ledger_is_one_row_per_courier_month(spark, small):
     df = ledger.courier_ledger(spark, small)
     assert df.count() == df.select("courier_id", "settlement_year", "settlement_month").distinct().count()
+
+
+def test_corrections_merge_equals_last_record_and_is_repeatable(spark, small):
+    from routehouse.plans.facts import Inputs, last_passing, merge_corrections
+    from routehouse.session import job_folder
+    from pyspark.sql import functions as F
+
+    checked = Inputs.load(spark, small).checked()
+    expected = sorted(tuple(r) for r in last_passing(checked).collect())
+    assert sorted(tuple(r) for r in facts.fact_deliveries_corrected(spark, small).collect()) == expected
+    table = f"{job_folder(spark, 'merge_twice')}/deliveries"
+    passing = checked.where(F.col("check").isNull())
+    merge_corrections(spark, table, passing)
+    merge_corrections(spark, table, passing)
+    got = spark.read.parquet(table).select(*facts.FACT_COLUMNS)
+    assert sorted(tuple(r) for r in got.collect()) == expected
