@@ -29,7 +29,7 @@ from routehouse.operators.keys import assign_ids
 from routehouse.plans.dimensions import time_rules
 from routehouse.plans.ledger import LEDGER_COLUMNS, tariff
 from routehouse.session import job_folder
-from routehouse.sinks import append, exists, read_current, replace_table
+from routehouse.sinks import append, exists, is_complete, read_current, replace_table
 from routehouse.sources.raw import read_raw
 from routehouse.sources.records import delivery_records, feed_records, order_documents, user_documents, valid
 
@@ -422,8 +422,13 @@ def load_range(wh: Warehouse, source_dir: str, start: date, end: date, first: bo
     """Stage, then load dimensions, then facts, for every staged time in [start, end].
 
     ``first`` also takes everything before ``start`` (the first run of a warehouse).
+    A range that already completed is skipped; every step is also safe to repeat,
+    so a run stopped midway is simply started again.
     """
     lo, hi = _bounds(start, end)
+    marker = f"{wh.root.rstrip('/')}/_completed/{start.isoformat()}_{end.isoformat()}_{int(first)}"
+    if is_complete(wh.spark, marker):
+        return
     stage_snapshots(wh, source_dir, "courier_feed", "api_couriers", lo, hi, first)
     stage_snapshots(wh, source_dir, "restaurant_feed", "api_restaurants", lo, hi, first)
     stage_deliveries(wh, source_dir, lo, hi, first)
@@ -434,6 +439,9 @@ def load_range(wh: Warehouse, source_dir: str, start: date, end: date, first: bo
     load_histories(wh)
     load_orders(wh, lo, hi, first)
     load_deliveries(wh, lo, hi, first)
+    # Written after the last table write: an interrupted run leaves no marker and is redone step by step.
+    wh.spark.createDataFrame([(start, end, first)], "start date, end date, first boolean").write.mode(
+        "overwrite").parquet(marker)
 
 
 def load_day(wh: Warehouse, source_dir: str, day: date, first_day: date = FIRST_DAY) -> None:

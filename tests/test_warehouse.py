@@ -54,3 +54,21 @@ def test_create_is_repeatable_and_comments_the_mart(spark):
 
 def test_first_day_constant():
     assert FIRST == date(2022, 6, 25)
+
+
+def test_every_step_repeated_adds_nothing(spark, small):
+    wh = warehouse.Warehouse(spark, job_folder(spark, "test_steps"))
+    warehouse.backfill(wh, small)
+    before = table_counts(wh)
+    lo, hi = warehouse._bounds(FIRST, warehouse.LAST_DAY)
+    warehouse.stage_snapshots(wh, small, "courier_feed", "api_couriers", lo, hi, True)
+    warehouse.stage_snapshots(wh, small, "restaurant_feed", "api_restaurants", lo, hi, True)
+    warehouse.stage_deliveries(wh, small, lo, hi, True)
+    warehouse.stage_orders(wh, small, lo, hi, True)
+    warehouse.stage_users(wh, small, lo, hi, True)
+    warehouse.load_addresses(wh, lo, hi, True)
+    warehouse.load_timestamps(wh, lo, hi, True)
+    warehouse.load_histories(wh)
+    warehouse.load_orders(wh, lo, hi, True)
+    warehouse.load_deliveries(wh, lo, hi, True)
+    assert table_counts(wh) == before
