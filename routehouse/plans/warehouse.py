@@ -24,9 +24,10 @@ from routehouse.functions import jsonpaths as J
 from routehouse.functions.timeparts import ntz, time_of_day
 from routehouse.operators.checks import duplicate_keys, null_rows, require_empty
 from routehouse.operators.dedup import change_rows, first_per_key, last_per_key
-from routehouse.operators.history import asof_join, versions_from_runs, with_validity
+from routehouse.operators.history import asof_join, close_versions, versions_from_runs, with_validity
 from routehouse.operators.keys import assign_ids
 from routehouse.plans.dimensions import time_rules
+from routehouse.plans.facts import FETCH_ORDER
 from routehouse.plans.ledger import LEDGER_COLUMNS, tariff
 from routehouse.session import job_folder
 from routehouse.sinks import append, exists, is_complete, read_current, replace_table
@@ -35,8 +36,6 @@ from routehouse.sources.records import delivery_records, feed_records, order_doc
 
 FIRST_DAY = date(2022, 6, 25)
 LAST_DAY = date(2023, 9, 30)
-# Fetch order of delivery records; ties broken by the smaller tip, then rate.
-FETCH_ORDER = ("fetched_at", "window_start", "page_offset", "tip_sum", "rate")
 
 # Column comments of the courier ledger mart, as the warehouse documents them.
 LEDGER_COMMENTS = {
@@ -408,7 +407,7 @@ def load_deliveries(wh: Warehouse, lo: datetime, hi: datetime, first: bool) -> N
 
 
 def _order_spans(rows: DataFrame) -> DataFrame:
-    from routehouse.operators.history import close_versions
+    """Order fact rows as spans: each row valid until the order's next row."""
     return close_versions(rows.drop("enddate"), "order_key", ["startdate", "id"])
 
 
