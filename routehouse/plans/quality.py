@@ -326,3 +326,75 @@ def _required_sql(source: str, text: str, paths: tuple) -> str:
 # Reference SQL (DuckDB, raw tables as views): missing or null required fields per source.
 REQUIRED_FIELDS_SQL = "\nUNION ALL\n".join(
     _required_sql(source, TEXT_COLUMN[source], fields) for source, fields in REQUIRED_FIELDS.items())
+
+
+def _objects(table: str, text: str) -> str:
+    return f"(SELECT * FROM {table} WHERE json_valid({text}) AND json_type({text}) = 'OBJECT')"
+
+
+def _scalar_text(text: str, path: str) -> str:
+    return (f"CASE WHEN json_type({text}, '{path}') NOT IN ('OBJECT', 'ARRAY', 'NULL') "
+            f"THEN {text}->>'{path}' END")
+
+
+def _oid_text(text: str, path: str) -> str:
+    return (f"CASE WHEN json_type({text}, '{path}.\"$oid\"') = 'VARCHAR' "
+            f"THEN {text}->>'{path}.\"$oid\"' END")
+
+
+def _relation_sql(name: str, child: str, parent: str) -> str:
+    return (f"SELECT '{name}' AS relation, count(*) AS dangling_rows, count(DISTINCT value) AS dangling_keys "
+            f"FROM ({child}) c WHERE value IS NOT NULL AND value NOT IN "
+            f"(SELECT value FROM ({parent}) p WHERE value IS NOT NULL)")
+
+
+# Reference SQL (DuckDB, raw tables as views): dangling references per relation.
+CHECK_REFERENCES_SQL = "\nUNION ALL\n".join([
+    _relation_sql("delivery_order",
+                  f"SELECT {_scalar_text('record', '$.order_id')} AS value FROM {_objects('delivery_feed', 'record')}",
+                  f"SELECT {_oid_text('doc', '$._id')} AS value FROM {_objects('order_docs', 'doc')}"),
+    _relation_sql("delivery_courier",
+                  f"SELECT {_scalar_text('record', '$.courier_id')} AS value FROM {_objects('delivery_feed', 'record')}",
+                  f"SELECT {_scalar_text('record', '$._id')} AS value FROM {_objects('courier_feed', 'record')}"),
+    _relation_sql("order_user",
+                  f"SELECT {_oid_text('doc', '$.user.id')} AS value FROM {_objects('order_docs', 'doc')}",
+                  f"SELECT {_oid_text('doc', '$._id')} AS value FROM {_objects('user_docs', 'doc')}"),
+    _relation_sql("order_restaurant",
+                  f"SELECT {_oid_text('doc', '$.restaurant.id')} AS value FROM {_objects('order_docs', 'doc')}",
+                  f"SELECT {_scalar_text('record', '$._id')} AS value FROM {_objects('restaurant_feed', 'record')}"),
+    _relation_sql("order_item",
+                  "SELECT CASE WHEN json_type(i, '$.id') NOT IN ('OBJECT', 'ARRAY', 'NULL') THEN i->>'$.id' END AS value "
+                  f"FROM (SELECT unnest(CAST(json_extract(doc, '$.order_items[*]') AS JSON[])) AS i "
+                  f"FROM {_objects('order_docs', 'doc')} WHERE json_type(doc, '$.order_items') = 'ARRAY')",
+                  "SELECT CASE WHEN json_type(m, '$._id.\"$oid\"') = 'VARCHAR' THEN m->>'$._id.\"$oid\"' END AS value "
+                  f"FROM (SELECT unnest(CAST(json_extract(doc, '$.menu[*]') AS JSON[])) AS m "
+                  f"FROM {_objects('restaurant_docs', 'doc')} WHERE json_type(doc, '$.menu') = 'ARRAY')"),
+    _relation_sql("bonus_user", "SELECT order_user_id AS value FROM bonus_users",
+                  f"SELECT {_oid_text('doc', '$._id')} AS value FROM {_objects('user_docs', 'doc')}"),
+    _relation_sql("outbox_user",
+                  f"SELECT {_scalar_text('event_value', '$.user_id')} AS value "
+                  f"FROM {_objects('bonus_outbox', 'event_value')}",
+                  "SELECT CAST(id AS VARCHAR) AS value FROM bonus_users"),
+])
+
+
+def _unknown_sql(source: str, text: str, known: tuple, seen: str) -> str:
+    names = ", ".join(f"'{k}'" for k in known)
+    return (f"SELECT '{source}' AS source, k AS field, count(*) AS rows, min(seen) AS first_seen FROM ("
+            f"SELECT unnest(json_keys({text})) AS k, {seen} AS seen FROM {_objects(source, text)}) "
+            f"WHERE k NOT IN ({names}) GROUP BY k")
+
+
+def _doc_time(text: str) -> str:
+    wrapper = f"{text}->'$.update_ts'"
+    return (f"CASE json_type({wrapper}, '$.\"$date\"') "
+            f"WHEN 'VARCHAR' THEN TRY_CAST(replace({wrapper}->>'$.\"$date\"', 'Z', '') AS TIMESTAMP) "
+            f"WHEN 'UBIGINT' THEN make_timestamp(CAST({wrapper}->>'$.\"$date\"' AS BIGINT) * 1000) "
+            f"WHEN 'BIGINT' THEN make_timestamp(CAST({wrapper}->>'$.\"$date\"' AS BIGINT) * 1000) END")
+
+
+# Reference SQL (DuckDB, raw tables as views): top-level fields the load schema does not know.
+PAYLOAD_UNKNOWN_FIELDS_SQL = "\nUNION ALL\n".join(
+    _unknown_sql(source, TEXT_COLUMN[source], known,
+                 "fetched_at" if source.endswith("_feed") else _doc_time(TEXT_COLUMN[source]))
+    for source, known in KNOWN_FIELDS.items())

@@ -38,6 +38,8 @@ CASES = [
     (quality.page_consistency_check, quality.PAGE_CONSISTENCY_SQL),
     (quality.late_delivery_arrivals, quality.LATE_DELIVERY_ARRIVALS_SQL),
     (quality.check_required_fields, quality.REQUIRED_FIELDS_SQL),
+    (quality.check_references, quality.CHECK_REFERENCES_SQL),
+    (quality.payload_unknown_fields, quality.PAYLOAD_UNKNOWN_FIELDS_SQL),
     (histories.current_couriers, histories.CURRENT_COURIERS_SQL),
     (dimensions.dim_users_flat, dimensions.USERS_FLAT_SQL),
 ]
