@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from routehouse.functions import jsonpaths as J
 from routehouse.functions.timeparts import month_start, seconds_between
 from routehouse.operators.dedup import change_rows, high_water_mark, last_per_key
-from routehouse.plans.reports import latest_orders
+from routehouse.plans.reports import LATEST_ORDERS_SQL, latest_orders
 from routehouse.session import job_folder
-from routehouse.sinks import append, read_current, replace_table
+from routehouse.sinks import append, is_complete, read_current, replace_table
 from routehouse.sources.raw import read_raw
 from routehouse.sources.records import outbox_events
 
@@ -197,7 +197,6 @@ def replicate_increment(spark: SparkSession, source: DataFrame, target: str, aud
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    from routehouse.sinks import is_complete
     return is_complete(spark, path)
 
 
@@ -386,7 +385,6 @@ FROM items
 
 
 def _bonus_reconciliation_sql() -> str:
-    from routehouse.plans.reports import LATEST_ORDERS_SQL
     return f"""
 WITH latest AS ({LATEST_ORDERS_SQL}),
 o AS (

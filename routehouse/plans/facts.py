@@ -16,6 +16,8 @@ from routehouse.operators.dedup import first_per_key, last_per_key
 from routehouse.operators.history import asof_join
 from routehouse.plans.histories import courier_lookup, restaurant_lookup, user_lookup
 from routehouse.plans.staging import staged_orders
+from routehouse.session import job_folder
+from routehouse.sinks import append, exists, overwrite, overwrite_partitions
 from routehouse.sources.raw import read_raw
 from routehouse.sources.records import delivery_records, valid
 
@@ -139,8 +141,6 @@ def merge_corrections(spark: SparkSession, table: str, batch: DataFrame, buckets
     bucket of the delivery id; only the buckets the batch touches are rewritten,
     from a checkpointed merge of their stored rows and the batch.
     """
-    from routehouse.sinks import exists, overwrite_partitions
-
     cols = list(dict.fromkeys([*FACT_COLUMNS, *POSITION]))
     bucket = F.pmod(F.xxhash64("delivery_id"), F.lit(buckets)).cast("int")
     fresh = last_per_key(batch.select(*cols), ["delivery_id"], list(FETCH_ORDER)).withColumn("bucket", bucket)
@@ -162,9 +162,6 @@ def fact_deliveries_corrected(spark: SparkSession, source_dir: str, windows_per_
     order, ``windows_per_batch`` consecutive windows per merge; failing records
     go to a quarantine table.
     """
-    from routehouse.session import job_folder
-    from routehouse.sinks import append
-
     checked = Inputs.load(spark, source_dir).checked().checkpoint()
     folder = job_folder(spark, "deliveries_corrected")
     append(checked.where(F.col("check").isNotNull()).select("delivery_id", "delivery_ts", "fetched_at",
@@ -184,9 +181,6 @@ def delivery_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 
     The counts are written to a quarantine table and returned from it.
     """
-    from routehouse.session import job_folder
-    from routehouse.sinks import overwrite
-
     checked = Inputs.load(spark, source_dir).checked()
     rejects = (checked.where(F.col("check").isNotNull())
                .groupBy("delivery_id", F.col("check").alias("reason"))

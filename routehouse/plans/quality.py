@@ -13,9 +13,9 @@ from routehouse.operators.dedup import first_per_key, last_per_key
 from routehouse.session import job_folder
 from routehouse.sinks import overwrite
 from routehouse.sources.raw import read_raw
-from routehouse.sources.records import (COURIER_FIELDS, DELIVERY_FIELDS, ORDER_FIELDS, RESTAURANT_FIELDS, USER_FIELDS, delivery_records,
-                                        feed_records, order_documents, restaurant_documents,
-                                        user_documents, valid)
+from routehouse.sources.records import (COURIER_FIELDS, DELIVERY_FIELDS, ORDER_FIELDS, RESTAURANT_FIELDS,
+                                        USER_FIELDS, delivery_records, feed_records, order_documents,
+                                        restaurant_documents, user_documents, valid)
 
 PAGE_SIZE = 50
 HOT_KEY_SHARE = 0.01

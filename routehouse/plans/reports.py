@@ -9,9 +9,10 @@ from routehouse.functions.money import cents, exact_mean
 from routehouse.functions.timeparts import minutes_between, month_start, seconds_between
 from routehouse.operators.dedup import last_per_key
 from routehouse.operators.quantiles import exact_percentile_disc
-from routehouse.plans.facts import Inputs, first_passing
+from routehouse.plans.facts import FACT_DELIVERIES_SQL, Inputs, first_passing, last_passing
 from routehouse.plans.histories import feed_versions
-from routehouse.plans.ledger import monthly_ledger, price_deliveries, tariff
+from routehouse.plans.ledger import (COURIER_LEDGER_SQL, DELIVERY_PAYOUT_SQL, monthly_ledger, price_deliveries,
+                                     tariff)
 from routehouse.sources.raw import read_raw
 from routehouse.sources.records import order_documents, restaurant_documents, valid
 
@@ -252,8 +253,6 @@ def ledger_correction_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     was paid) and once from its last passing record (what the source says now);
     only courier months whose reward differs are listed.
     """
-    from routehouse.plans.facts import last_passing
-
     inputs = Inputs.load(spark, source_dir)
     checked = inputs.checked()
     versions = feed_versions(inputs.couriers, "courier_id", "courier_name")
@@ -289,8 +288,6 @@ def restaurant_rating_monthly(spark: SparkSession, source_dir: str) -> DataFrame
 # --- reference SQL (DuckDB, raw tables as views), built on the delivery fact's reference SQL ----------
 
 def _with_fact(sql: str) -> str:
-    from routehouse.plans.facts import FACT_DELIVERIES_SQL
-    from routehouse.plans.ledger import COURIER_LEDGER_SQL, DELIVERY_PAYOUT_SQL
     return (sql.replace("{fact}", FACT_DELIVERIES_SQL).replace("{payout}", DELIVERY_PAYOUT_SQL)
             .replace("{ledger}", COURIER_LEDGER_SQL))
 
