@@ -49,7 +49,10 @@ def rating_features(fact: DataFrame) -> DataFrame:
 
 
 def rating_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Predict a delivery's rating; report RMSE and MAE against a mean-rating baseline."""
+    """Predict a delivery's rating; report held-out RMSE and MAE next to a mean-rating baseline.
+
+    The baseline row shows whether the features carry any signal beyond the average rating.
+    """
     rows = rating_features(delivery_fact(spark, source_dir, extra=("order_ts_text",))).checkpoint()
     train, test = rows.where(~F.col("test")), rows.where(F.col("test"))
     courier_mean = train.groupBy("courier_id").agg(F.avg("label").alias("courier_mean"))
@@ -61,7 +64,9 @@ def rating_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
 
     cols = ["hour", "weekday", "lead_minutes", "order_value", "tip", "courier_mean"]
     assemble = VectorAssembler(inputCols=cols, outputCol="features")
-    model = GBTRegressor(maxIter=30, maxDepth=4, seed=SEED).fit(assemble.transform(with_courier(train)))
+    # Shallow, slowly learning trees with a minimum leaf size: ratings are noisy, and deeper models overfit.
+    model = GBTRegressor(maxIter=20, maxDepth=3, stepSize=0.05, minInstancesPerNode=20,
+                         seed=SEED).fit(assemble.transform(with_courier(train)))
     scored = model.transform(assemble.transform(with_courier(test)))
 
     def errors(df: DataFrame, prediction: Column, name: str) -> DataFrame:

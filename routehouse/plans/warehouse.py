@@ -32,7 +32,7 @@ from routehouse.plans.histories import courier_lookup, restaurant_lookup, user_l
 from routehouse.plans.staging import staged_orders
 from routehouse.plans.ledger import LEDGER_COLUMNS, tariff
 from routehouse.session import job_folder
-from routehouse.sinks import append, exists, is_complete, read_current, replace_table
+from routehouse.sinks import append, current_path, exists, is_complete, read_current, replace_table
 from routehouse.sources.raw import read_raw
 from routehouse.sources.records import delivery_records, feed_records, order_documents, user_documents, valid
 
@@ -99,6 +99,7 @@ class Warehouse:
     root: str
     on_write: Callable[[str], None] | None = None
     writes: list = field(default_factory=list)
+    registered: bool = False
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root.rstrip('/')}/{layer}/{name}"
@@ -128,7 +129,7 @@ class Warehouse:
     def publish(self, layer: str, name: str, rows: DataFrame) -> None:
         columns = [c.split(" ")[0] for c in self.schema(name).split(", ")]
         location = replace_table(self.spark, rows.select(*columns), self.path(layer, name))
-        if self.spark.catalog.tableExists(f"{layer}.{name}"):
+        if self.registered and self.spark.catalog.tableExists(f"{layer}.{name}"):
             self.spark.sql(f"ALTER TABLE {layer}.{name} SET LOCATION '{location}'")
         self._written(name)
 
@@ -139,6 +140,7 @@ class Warehouse:
         folders, so they can also be queried with SQL.
         """
         spark = self.spark
+        self.registered = True
         for layer in ("stg", "dds", "cdm"):
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
         for layer, name, cols in TABLES:
@@ -146,11 +148,11 @@ class Warehouse:
             if name == "couriers_ratings_revenue":
                 if read_current(spark, path) is None:
                     replace_table(spark, tariff(spark), path)
-                location = f"{path}/gen=000001"
+                location = current_path(spark, path)
             elif name in HISTORIES:
                 if read_current(spark, path) is None:
                     replace_table(spark, spark.createDataFrame([], cols), path)
-                location = f"{path}/gen=000001"
+                location = current_path(spark, path)
             else:
                 if not exists(spark, path):
                     spark.createDataFrame([], cols).write.mode("append").parquet(path)
@@ -158,6 +160,8 @@ class Warehouse:
             if name == "dm_courier_ledger":
                 cols = ", ".join(f"{c} COMMENT '{LEDGER_COMMENTS[c.split(' ')[0]]}'" for c in cols.split(", "))
             spark.sql(f"CREATE TABLE IF NOT EXISTS {layer}.{name} ({cols}) USING parquet LOCATION '{location}'")
+            # The catalog names this warehouse's folders, even if another warehouse registered them before.
+            spark.sql(f"ALTER TABLE {layer}.{name} SET LOCATION '{location}'")
         rows = []
         for layer, name, _ in TABLES:
             for col in spark.catalog.listColumns(f"{layer}.{name}"):
