@@ -53,11 +53,14 @@ def hourly_deliveries(records: DataFrame, lateness_days: int = ALLOWED_LATENESS_
     more than that, so no countable record is ever behind it, and an hour is
     emitted once, when no countable record for it can still arrive.
     """
-    timed = records.where(F.col("delivery_ts").isNotNull()).withColumn("event_time", as_instant(F.col("delivery_ts")))
+    timed = (records.where(F.col("delivery_ts").isNotNull())
+             .withColumn("event_time", as_instant(F.col("delivery_ts")))
+             .withColumn("_counted", F.col("reason").isNull()
+                         & (F.col("fetched_at") <= F.timestamp_add("DAY", F.lit(lateness_days), F.col("delivery_ts")))))
     watermarked = timed.withWatermark("event_time", f"{lateness_days + 1} days")
-    counted = watermarked.where(
-        F.col("reason").isNull()
-        & (F.col("fetched_at") <= F.timestamp_add("DAY", F.lit(lateness_days), F.col("delivery_ts"))))
+    # Every timed record moves event time forward, counted or not.  The filter is one expression naming the
+    # event-time column, so Catalyst keeps it above the watermark instead of pushing it below.
+    counted = watermarked.where(F.when(F.col("_counted"), F.col("event_time")).isNotNull())
     once = counted.dropDuplicatesWithinWatermark(["delivery_id"])
     hours = once.groupBy(F.window("event_time", "1 hour")).agg(
         F.count(F.lit(1)).alias("deliveries"), F.sum("sum").alias("_value"))
