@@ -165,7 +165,7 @@ def copy_table(spark: SparkSession, source: DataFrame, target: str, mode: str =
     """Replace the staging copy with the whole source table; a failed write keeps the old copy.
 
     ``mode="append"`` instead adds the source rows to the current copy again on
-    every run, as the original replication did.
+    every run, as a plain append-only copy does.
     """
     if mode == "append":
         current = read_current(spark, target)

@@ -105,7 +105,7 @@ def monthly_ledger(priced: DataFrame, courier_versions: DataFrame) -> DataFrame:
 
 
 def july_reference_ledger(priced: DataFrame, courier_versions: DataFrame, month: int = 7) -> DataFrame:
-    """The original mart: open courier versions only, the month's totals pooled over all years."""
+    """The legacy July ledger: open courier versions only, the month's totals pooled over all years."""
     open_versions = current_versions(courier_versions).select(
         "courier_id", "courier_name", F.col("startdate").alias("courier_version_start"))
     in_month = (settlement_period(priced).where(F.col("settlement_month") == month)
@@ -132,7 +132,7 @@ def courier_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def courier_ledger_reference_mode(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The July ledger as originally specified: current versions, Julys pooled."""
+    """The legacy July ledger definition: current courier versions only, Julys pooled."""
     inputs = Inputs.load(spark, source_dir)
     fact = first_passing(inputs.checked())
     priced = price_deliveries(fact, tariff(spark))

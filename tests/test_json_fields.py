@@ -24,6 +24,7 @@ def test_canonical_payload_ignores_key_order_and_spacing(spark):
 
 
 def test_invalid_or_non_object_text_gives_null(spark):
+    # Deliberately truncated and non-object texts, made up for the test.
     texts = ['{"_id": "a", "name": "tr', "[1, 2]", '"text"', ""]
     assert one_column(spark, texts, lambda o: o.isNull()) == [True, True, True, True]
 

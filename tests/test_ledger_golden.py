@@ -10,6 +10,7 @@ OPEN = datetime(2999, 1, 1)
 
 
 def versions(spark):
+    # Couriers, names and deliveries in this file are made up for the test.
     rows = [("c1", "Ann", datetime(2022, 6, 25)), ("c2", "Bo", datetime(2022, 6, 25)),
             ("c2", "Bob", datetime(2022, 8, 1)), ("c3", "O'Neil", datetime(2022, 6, 25))]
     df = spark.createDataFrame(rows, "courier_id string, courier_name string, startdate timestamp_ntz")
