@@ -193,7 +193,7 @@ def delivery_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 # Reference SQL (DuckDB, raw tables as views) for the delivery fact.  An order enters the order fact when
 # it has a first status and its user and restaurant each have a named version (the as-of lookup then always
 # resolves); couriers resolve as of the delivery time, else to their earliest version.
-FACT_DELIVERIES_SQL = """
+_DELIVERY_CTES = """
 WITH user_keys AS (
   SELECT DISTINCT doc->'$._id'->>'$."$oid"' AS k FROM user_docs
   WHERE json_valid(doc) AND json_type(doc) = 'OBJECT' AND json_type(doc->'$._id', '$."$oid"') = 'VARCHAR'
@@ -245,7 +245,9 @@ recs AS (
 typed AS (
   SELECT *, CASE WHEN abs(sum_exact) < 1000000000000 THEN CAST(sum_exact AS DECIMAL(14,2)) END AS sum,
             CASE WHEN abs(tip_exact) < 1000000000000 THEN CAST(tip_exact AS DECIMAL(14,2)) END AS tip_sum
-  FROM recs WHERE delivery_ts IS NOT NULL),
+  FROM recs WHERE delivery_ts IS NOT NULL)"""
+
+FACT_DELIVERIES_SQL = _DELIVERY_CTES + """,
 passing AS (
   SELECT t.* FROM typed t
   WHERE t.rate IS NOT NULL AND t.sum IS NOT NULL AND t.tip_sum IS NOT NULL AND t.address IS NOT NULL
@@ -262,3 +264,17 @@ ranked AS (
 SELECT delivery_id, delivery_ts, order_id AS order_key, courier_id, courier_version_start, address, rate, sum, tip_sum
 FROM ranked WHERE rn = 1
 """
+
+# Reference SQL (DuckDB): valid delivery records that cannot enter the fact, by first failing check.
+DELIVERY_REJECTS_SQL = _DELIVERY_CTES + """,
+reasons AS (
+  SELECT delivery_id,
+         CASE WHEN rate IS NULL THEN 'bad_rate'
+              WHEN sum IS NULL OR tip_sum IS NULL THEN 'bad_money'
+              WHEN address IS NULL THEN 'null_address'
+              WHEN order_id IS NULL OR order_id NOT IN (SELECT k FROM order_keys) THEN 'unknown_order'
+              WHEN courier_id IS NULL OR courier_id NOT IN (SELECT courier_id FROM first_versions)
+                   THEN 'unknown_courier' END AS reason
+  FROM typed)
+SELECT delivery_id, reason, count(*) AS records FROM reasons WHERE reason IS NOT NULL GROUP BY ALL
+"""

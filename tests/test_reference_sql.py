@@ -11,6 +11,7 @@ from routehouse.sources.raw import RAW_TABLES
 
 CASES = [
     (facts.fact_deliveries, facts.FACT_DELIVERIES_SQL),
+    (facts.delivery_rejects, facts.DELIVERY_REJECTS_SQL),
     (ledger.delivery_payout, ledger.DELIVERY_PAYOUT_SQL),
     (ledger.courier_ledger, ledger.COURIER_LEDGER_SQL),
     (ledger.courier_ledger_reference_mode, ledger.JULY_REFERENCE_LEDGER_SQL),
