@@ -398,3 +398,32 @@ PAYLOAD_UNKNOWN_FIELDS_SQL = "\nUNION ALL\n".join(
     _unknown_sql(source, TEXT_COLUMN[source], known,
                  "fetched_at" if source.endswith("_feed") else _doc_time(TEXT_COLUMN[source]))
     for source, known in KNOWN_FIELDS.items())
+
+
+# Reference SQL (DuckDB, raw tables as views): values holding at least 1% of their dimension's rows.
+HOT_KEY_REPORT_SQL = """
+WITH deliveries AS (
+  SELECT record FROM delivery_feed
+  WHERE json_valid(record) AND json_type(record) = 'OBJECT' AND json_type(record, '$.delivery_id') = 'VARCHAR'
+    AND json_type(record, '$.delivery_ts') = 'VARCHAR' AND TRY_CAST(record->>'$.delivery_ts' AS TIMESTAMP) IS NOT NULL),
+orders AS (
+  SELECT doc FROM order_docs
+  WHERE json_valid(doc) AND json_type(doc) = 'OBJECT' AND json_type(doc->'$._id', '$."$oid"') = 'VARCHAR'
+    AND (json_type(doc->'$.update_ts', '$."$date"') IN ('UBIGINT', 'BIGINT')
+         OR (json_type(doc->'$.update_ts', '$."$date"') = 'VARCHAR'
+             AND TRY_CAST(replace(doc->'$.update_ts'->>'$."$date"', 'Z', '') AS TIMESTAMP) IS NOT NULL))),
+vals AS (
+  SELECT 'courier' AS dimension,
+         CASE WHEN json_type(record, '$.courier_id') NOT IN ('OBJECT', 'ARRAY', 'NULL') THEN record->>'$.courier_id' END AS value
+  FROM deliveries
+  UNION ALL
+  SELECT 'address', lower(trim(regexp_replace(
+         CASE WHEN json_type(record, '$.address') NOT IN ('OBJECT', 'ARRAY', 'NULL') THEN record->>'$.address' END,
+         '\\s+', ' ', 'g'))) FROM deliveries
+  UNION ALL
+  SELECT 'restaurant', CASE WHEN json_type(doc->'$.restaurant.id', '$."$oid"') = 'VARCHAR'
+                            THEN doc->'$.restaurant.id'->>'$."$oid"' END FROM orders),
+counts AS (SELECT dimension, value, count(*) AS rows FROM vals WHERE value IS NOT NULL GROUP BY ALL)
+SELECT dimension, value, rows, rows / sum(rows) OVER (PARTITION BY dimension) AS share
+FROM counts QUALIFY share >= 0.01
+"""

@@ -41,6 +41,7 @@ CASES = [
     (quality.check_required_fields, quality.REQUIRED_FIELDS_SQL),
     (quality.check_references, quality.CHECK_REFERENCES_SQL),
     (quality.payload_unknown_fields, quality.PAYLOAD_UNKNOWN_FIELDS_SQL),
+    (quality.hot_key_report, quality.HOT_KEY_REPORT_SQL),
     (histories.current_couriers, histories.CURRENT_COURIERS_SQL),
     (dimensions.dim_users_flat, dimensions.USERS_FLAT_SQL),
 ]
