@@ -172,3 +172,55 @@ ranked AS (
   FROM ok)
 SELECT user_id, user_name, user_login FROM ranked WHERE rn = 1
 """
+
+
+# Reference SQL (DuckDB, raw tables as views): consecutive courier name versions, rename or cosmetic.
+COURIER_RENAME_LOG_SQL = """
+WITH recs AS (
+  SELECT record->>'$._id' AS courier_id, record->>'$.name' AS courier_name, fetched_at, page_offset
+  FROM courier_feed
+  WHERE json_valid(record) AND json_type(record) = 'OBJECT' AND json_type(record, '$._id') = 'VARCHAR'
+    AND json_type(record, '$.name') = 'VARCHAR'),
+starts AS (
+  SELECT * FROM (SELECT *, lag(courier_name) OVER (PARTITION BY courier_id
+                                                    ORDER BY fetched_at, page_offset, courier_name) AS prev
+                 FROM recs) WHERE prev IS NULL OR prev <> courier_name),
+pairs AS (
+  SELECT courier_id, fetched_at AS changed_at, courier_name AS new_name,
+         lag(courier_name) OVER (PARTITION BY courier_id ORDER BY fetched_at, page_offset, courier_name) AS old_name
+  FROM starts)
+SELECT courier_id, changed_at, old_name, new_name,
+       CASE WHEN lower(trim(regexp_replace(old_name, '\\s+', ' ', 'g')))
+               = lower(trim(regexp_replace(new_name, '\\s+', ' ', 'g'))) THEN 'cosmetic' ELSE 'rename' END AS kind
+FROM pairs WHERE old_name IS NOT NULL
+"""
+
+# Reference SQL (DuckDB, raw tables as views): changes between consecutive user versions.
+USER_CHANGE_LOG_SQL = """
+WITH docs AS (
+  SELECT doc->'$._id'->>'$."$oid"' AS user_id, doc->>'$.name' AS user_name, doc->>'$.login' AS login,
+         CASE json_type(doc->'$.update_ts', '$."$date"')
+              WHEN 'VARCHAR' THEN TRY_CAST(replace(doc->'$.update_ts'->>'$."$date"', 'Z', '') AS TIMESTAMP)
+              WHEN 'UBIGINT' THEN make_timestamp(CAST(doc->'$.update_ts'->>'$."$date"' AS BIGINT) * 1000)
+              WHEN 'BIGINT' THEN make_timestamp(CAST(doc->'$.update_ts'->>'$."$date"' AS BIGINT) * 1000) END AS ts
+  FROM user_docs
+  WHERE json_valid(doc) AND json_type(doc) = 'OBJECT' AND json_type(doc->'$._id', '$."$oid"') = 'VARCHAR'
+    AND json_type(doc, '$.name') = 'VARCHAR' AND json_type(doc, '$.login') = 'VARCHAR'),
+ok AS (SELECT * FROM docs WHERE ts IS NOT NULL),
+starts AS (
+  SELECT * FROM (SELECT *, lag(user_name) OVER w AS prev_name, lag(login) OVER w AS prev_login,
+                        row_number() OVER w AS rn
+                 FROM ok WINDOW w AS (PARTITION BY user_id ORDER BY ts, user_name, login))
+  WHERE rn = 1 OR prev_name <> user_name OR prev_login <> login),
+pairs AS (
+  SELECT user_id, ts AS changed_at, user_name AS new_name, login AS new_login,
+         lag(user_name) OVER w AS old_name, lag(login) OVER w AS old_login,
+         row_number() OVER w AS seq
+  FROM starts WINDOW w AS (PARTITION BY user_id ORDER BY ts, user_name, login)),
+first_seen AS (SELECT user_id, new_name, new_login, min(changed_at) AS first_start FROM pairs GROUP BY ALL)
+SELECT p.user_id, p.changed_at, p.old_name, p.new_name, p.old_login, p.new_login,
+       p.old_name <> p.new_name AS name_changed, p.old_login <> p.new_login AS login_changed,
+       f.first_start < p.changed_at AS reverted
+FROM pairs p JOIN first_seen f USING (user_id, new_name, new_login)
+WHERE p.seq > 1
+"""

@@ -44,6 +44,8 @@ CASES = [
     (quality.hot_key_report, quality.HOT_KEY_REPORT_SQL),
     (histories.current_couriers, histories.CURRENT_COURIERS_SQL),
     (dimensions.dim_users_flat, dimensions.USERS_FLAT_SQL),
+    (dimensions.courier_rename_log, dimensions.COURIER_RENAME_LOG_SQL),
+    (dimensions.user_change_log, dimensions.USER_CHANGE_LOG_SQL),
 ]
 
 
