@@ -224,3 +224,25 @@ SELECT p.user_id, p.changed_at, p.old_name, p.new_name, p.old_login, p.new_login
 FROM pairs p JOIN first_seen f USING (user_id, new_name, new_login)
 WHERE p.seq > 1
 """
+
+
+# Reference SQL (DuckDB, raw tables as views): instants breaking the time dimension's range rules.
+TIMESTAMP_RANGES_SQL = """
+WITH instants AS (
+  SELECT TRY_CAST(record->>'$.delivery_ts' AS TIMESTAMP) AS ts FROM delivery_feed
+  WHERE json_valid(record) AND json_type(record) = 'OBJECT' AND json_type(record, '$.delivery_id') = 'VARCHAR'
+    AND json_type(record, '$.delivery_ts') = 'VARCHAR'
+  UNION
+  SELECT CASE json_type(doc->'$.update_ts', '$."$date"')
+              WHEN 'VARCHAR' THEN TRY_CAST(replace(doc->'$.update_ts'->>'$."$date"', 'Z', '') AS TIMESTAMP)
+              WHEN 'UBIGINT' THEN make_timestamp(CAST(doc->'$.update_ts'->>'$."$date"' AS BIGINT) * 1000)
+              WHEN 'BIGINT' THEN make_timestamp(CAST(doc->'$.update_ts'->>'$."$date"' AS BIGINT) * 1000) END
+  FROM order_docs
+  WHERE json_valid(doc) AND json_type(doc) = 'OBJECT' AND json_type(doc->'$._id', '$."$oid"') = 'VARCHAR')
+SELECT ts, CASE WHEN year(ts) NOT BETWEEN 2022 AND 2499 THEN 'year'
+                WHEN month(ts) NOT BETWEEN 1 AND 12 THEN 'month'
+                WHEN day(ts) NOT BETWEEN 1 AND 31 THEN 'day' END AS rule
+FROM instants
+WHERE ts IS NOT NULL AND (year(ts) NOT BETWEEN 2022 AND 2499 OR month(ts) NOT BETWEEN 1 AND 12
+                          OR day(ts) NOT BETWEEN 1 AND 31)
+"""

@@ -46,6 +46,7 @@ CASES = [
     (dimensions.dim_users_flat, dimensions.USERS_FLAT_SQL),
     (dimensions.courier_rename_log, dimensions.COURIER_RENAME_LOG_SQL),
     (dimensions.user_change_log, dimensions.USER_CHANGE_LOG_SQL),
+    (dimensions.check_timestamp_ranges, dimensions.TIMESTAMP_RANGES_SQL),
 ]
 
 
