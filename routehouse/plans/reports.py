@@ -424,3 +424,48 @@ SELECT c.cohort, a.month, CAST(date_diff('month', c.cohort, a.month) AS INTEGER)
 FROM active a JOIN cohorts c USING (user_id) JOIN sizes s USING (cohort)
 GROUP BY ALL
 """
+
+TOP_MENU_ITEMS_SQL = f"""
+WITH latest AS ({LATEST_ORDERS_SQL}),
+items AS (
+  SELECT restaurant_id,
+         CASE WHEN json_type(i, '$.id') NOT IN ('OBJECT', 'ARRAY', 'NULL') THEN i->>'$.id' END AS item_id,
+         CASE WHEN json_type(i, '$.name') = 'VARCHAR' THEN i->>'$.name' END AS order_name,
+         CASE WHEN json_type(i, '$.quantity') IN ('UBIGINT', 'BIGINT', 'VARCHAR')
+               AND regexp_full_match(trim(i->>'$.quantity'), '[+-]?[0-9]+')
+              THEN TRY_CAST(trim(i->>'$.quantity') AS INTEGER) END AS quantity,
+         {_sql_number('i', '$.price')} AS price
+  FROM (SELECT restaurant_id, unnest(CAST(json_extract(doc, '$.order_items[*]') AS JSON[])) AS i
+        FROM latest WHERE final_status = 'CLOSED' AND restaurant_id IS NOT NULL
+          AND json_type(doc, '$.order_items') = 'ARRAY')),
+totals AS (
+  SELECT restaurant_id, item_id, CAST(sum(quantity) AS BIGINT) AS quantity,
+         CAST(sum(price * quantity) AS DECIMAL(20,2)) AS revenue, max(order_name) AS order_name
+  FROM items GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY restaurant_id ORDER BY quantity DESC NULLS LAST, item_id) AS rank
+  FROM totals),
+menus AS (
+  SELECT * FROM (
+    SELECT doc->'$._id'->>'$."$oid"' AS restaurant_id, doc,
+           row_number() OVER (PARTITION BY doc->'$._id'->>'$."$oid"'
+                              ORDER BY {_sql_date('doc', '$.update_ts')} DESC,
+                                       CASE WHEN json_type(doc, '$.name') = 'VARCHAR' THEN doc->>'$.name' END
+                                       DESC NULLS LAST) AS rn
+    FROM restaurant_docs
+    WHERE json_valid(doc) AND json_type(doc) = 'OBJECT' AND json_type(doc->'$._id', '$."$oid"') = 'VARCHAR'
+      AND {_sql_date('doc', '$.update_ts')} IS NOT NULL)
+  WHERE rn = 1),
+menu_names AS (
+  SELECT restaurant_id, item_id, max(menu_name) AS menu_name FROM (
+    SELECT restaurant_id,
+           CASE WHEN json_type(m, '$._id."$oid"') = 'VARCHAR' THEN m->>'$._id."$oid"' END AS item_id,
+           CASE WHEN json_type(m, '$.name') = 'VARCHAR' THEN m->>'$.name' END AS menu_name
+    FROM (SELECT restaurant_id, unnest(CAST(json_extract(doc, '$.menu[*]') AS JSON[])) AS m
+          FROM menus WHERE json_type(doc, '$.menu') = 'ARRAY'))
+  GROUP BY ALL)
+SELECT r.restaurant_id, CAST(r.rank AS INTEGER) AS rank, r.item_id, coalesce(m.menu_name, r.order_name) AS item_name,
+       r.quantity, r.revenue
+FROM ranked r LEFT JOIN menu_names m ON m.restaurant_id = r.restaurant_id AND m.item_id = r.item_id
+WHERE r.rank <= 5
+"""

@@ -23,6 +23,7 @@ CASES = [
     (reports.restaurant_monthly_revenue, reports.RESTAURANT_MONTHLY_REVENUE_SQL),
     (reports.order_status_funnel, reports.ORDER_STATUS_FUNNEL_SQL),
     (reports.user_cohort_retention, reports.USER_COHORT_RETENTION_SQL),
+    (reports.top_menu_items, reports.TOP_MENU_ITEMS_SQL),
     (bonus.bonus_order_reconciliation, bonus.BONUS_ORDER_RECONCILIATION_SQL),
     (bonus.bonus_event_volume, bonus.BONUS_EVENT_VOLUME_SQL),
     (bonus.bonus_account_duplicates, bonus.BONUS_ACCOUNT_DUPLICATES_SQL),
