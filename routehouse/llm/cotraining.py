@@ -175,7 +175,7 @@ def train(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED, unlabell
     return CoTrained.fit(tuple(v[has] for v in views), good[has], tuple(v[~has] for v in views))
 
 
-def score_documents(docs: DataFrame, model: CoTrained | None, least: float = 0.5) -> DataFrame:
+def score_documents(docs: DataFrame, model: CoTrained | None, least: float = 0.3) -> DataFrame:
     """``doc_id``, ``score`` (probability of a good document) and ``kept`` for every document.
 
     ``docs`` has ``doc_id``, ``text``, ``source`` and ``lang``, all nullable;
