@@ -5,7 +5,7 @@ link when 100 * |A and B| >= threshold * |A or B|.  Three bounds that follow
 from the set sizes keep the product sparse, and none of them loses a link:
 
 * a linked pair shares at least ``threshold`` % of the larger set, so among the
-  n-grams with the smallest hashes (a fifth of each set) it shares a known
+  n-grams with the smallest hashes (about half of each set) it shares a known
   minimum; rows that share fewer with all other rows together are dropped;
 * of those shared columns only the rarest need to be looked at to find partners,
   so a passage that thousands of documents carry ties nobody together;
@@ -27,7 +27,7 @@ from routehouse.llm.hashing import mix, sequence_hashes, word_hashes
 from routehouse.llm.tiles import blocks_for, tiled
 
 CELLS_PER_BLOCK = 1 << 20
-ROWS_PER_TILE = 768
+ROWS_PER_TILE = 1024
 BYTES_PER_TILE = 12 << 20
 DENSE_COLUMN = 24
 
@@ -54,50 +54,64 @@ def _least_overlap(size, threshold: int):
 
 def _sure_shared(size):
     """How many of the smallest shared n-grams are looked for: grows with the set."""
-    return 1 + size // 20
+    return 1 + size * 7 // 20
 
 
-def _signatures(width: int, threshold: int):
+def _digests(sets: list[np.ndarray]) -> np.ndarray:
+    """Two 64-bit digests of each set; the first also names the set's row."""
+    return np.array([[s.sum(dtype=np.uint64), mix(s ^ np.uint64(1)).sum(dtype=np.uint64)] for s in sets],
+                    np.uint64).reshape(-1, 2).view(np.int64)
+
+
+def _signatures(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for ids, data, offsets in text_slices(batch.column(0), batch.column(1)):
                 sets = ngram_sets(data, offsets, width)
-                sizes = np.array([len(s) for s in sets], np.int64)
-                first = sizes - _least_overlap(sizes, threshold) + _sure_shared(sizes)
-                digests = np.array([[s.sum(dtype=np.uint64), mix(s ^ np.uint64(width)).sum(dtype=np.uint64)]
-                                    for s in sets], np.uint64).reshape(-1, 2).view(np.int64)
+                digests = _digests(sets)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids), pa.array(sizes), pa.array(digests[:, 0]), pa.array(digests[:, 1]),
-                     binary([s[:k] for s, k in zip(sets, first)])],
-                    ["doc_id", "n_shingles", "d1", "d2", "least"])
+                    [pa.array(ids), pa.array([len(s) for s in sets], pa.int64()), pa.array(digests[:, 0]), pa.array(digests[:, 1])],
+                    ["doc_id", "n_shingles", "d1", "d2"])
     return run
 
 
-def _by_block(blocks: int):
-    """Cut the rows into column blocks by hash range: a packed row of the matrix per batch and block."""
+def _cells(width: int, threshold: int, blocks: int):
+    """The rows' cells with the smallest hashes, cut into column blocks by hash range and packed."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            cells = [np.frombuffer(x, np.uint64) for x in batch.column(2).to_pylist()]
-            rows = np.repeat(batch.column(0).to_numpy(), [len(c) for c in cells])
-            sizes = np.repeat(batch.column(1).to_numpy(), [len(c) for c in cells]).astype(np.int32)
-            cells = np.concatenate(cells)
-            block = ((cells >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int32)
-            order = np.argsort(block, kind="stable")
-            found, at = np.unique(block[order], return_index=True)
-            cut = lambda x: binary(np.split(x[order], at[1:]))
-            yield pa.RecordBatch.from_arrays([pa.array(found), cut(cells), cut(rows), cut(sizes)],
-                                             ["block", "cells", "rows", "sizes"])
+            for _, data, offsets in text_slices(batch.column(0), batch.column(1), 1 << 23):
+                sets = ngram_sets(data, offsets, width)
+                names, first = np.unique(_digests(sets)[:, 0], return_index=True)
+                sizes = np.array([len(sets[k]) for k in first])
+                # Smaller sets can only link with equal ones.
+                wide = 100 * sizes >= threshold * (sizes + 1)
+                names, first, sizes = names[wide], first[wide], sizes[wide]
+                if not len(first):
+                    continue
+                taken = sizes - _least_overlap(sizes, threshold) + _sure_shared(sizes)
+                cells = np.concatenate([sets[k][:n] for k, n in zip(first, taken)])
+                owner = np.repeat(np.arange(len(first)), np.minimum(taken, sizes))
+                block = ((cells >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int32)
+                order = np.argsort(block, kind="stable")
+                found, at = np.unique(block[order], return_index=True)
+                packed = [np.unique(o, return_counts=True) for o in np.split(owner[order], at[1:])]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found), binary(np.split(cells[order], at[1:])), binary([names[o] for o, _ in packed]),
+                     binary([sizes[o].astype(np.int32) for o, _ in packed]), binary([n.astype(np.int32) for _, n in packed])],
+                    ["block", "cells", "rows", "sizes", "counts"])
     return run
 
 
 def _shared_columns(table: pa.Table) -> pa.Table:
     """Of one column block, the cells whose column has two rows or more, with the column's count, by row."""
     join = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-    cells, rows, sizes = join("cells", np.uint64), join("rows", np.int64), join("sizes", np.int32)
-    order = np.argsort(cells)
+    cells, counts = join("cells", np.uint64), join("counts", np.int32)
+    rows, sizes = (np.repeat(x, counts) for x in (join("rows", np.int64), join("sizes", np.int32)))
+    order = np.lexsort((rows, cells))
     cells, rows, sizes = cells[order], rows[order], sizes[order]
+    # Copies of a document in other batches are the same row.
+    once = np.r_[True, (cells[1:] != cells[:-1]) | (rows[1:] != rows[:-1])]
+    cells, rows, sizes = cells[once], rows[once], sizes[once]
     at = np.flatnonzero(np.r_[True, cells[1:] != cells[:-1]])
     count = np.diff(np.r_[at, len(cells)])
     many = np.repeat(count > 1, count)
@@ -198,31 +212,24 @@ def jaccard_groups(docs: DataFrame, width: int = 5, threshold: int = 80) -> Data
     link and are compared as one.  Returns ``doc_id``, ``n_shingles`` and
     ``component_id``, the smallest doc_id of the group.
     """
-    signed = keep(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _signatures(width, threshold), "doc_id long, n_shingles long, d1 long, d2 long, least binary"), "ngram-sets")
-    rows = keep(signed.where("n_shingles > 0").groupBy("n_shingles", "d1", "d2")
-                .agg(F.min(F.struct("doc_id", "least")).alias("first"))
-                .select("n_shingles", "d1", "d2", F.col("first.doc_id").alias("row"), "first.least"), "ngram-rows")
-    # Smaller sets can only link with equal ones.
-    wide = rows.where(100 * F.col("n_shingles") >= threshold * (F.col("n_shingles") + 1))
-    cells = rows.agg(F.sum(F.length("least") / 8)).first()[0]
-    shared = (wide.select("row", "n_shingles", "least")
-              .mapInArrow(_by_block(parts(cells, CELLS_PER_BLOCK)), "block int, cells binary, rows binary, sizes binary")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    signed = keep(texts.mapInArrow(_signatures(width), "doc_id long, n_shingles long, d1 long, d2 long"), "ngram-sets")
+    rows = signed.where("n_shingles > 0").groupBy("n_shingles", "d1", "d2").agg(F.min("doc_id").alias("row"))
+    blocks = parts(signed.agg(F.sum("n_shingles")).first()[0], 2 * CELLS_PER_BLOCK)
+    shared = (texts.mapInArrow(_cells(width, threshold, blocks), "block int, cells binary, rows binary, sizes binary, counts binary")
               .groupBy("block").applyInArrow(_shared_columns, "row long, size int, cells binary, counts binary"))
     partners = keep(shared.groupBy("row").agg(F.first("size"), F.collect_list("cells"), F.collect_list("counts"))
                     .mapInArrow(_rarest(threshold), "row long, col long"), "ngram-partners")
     hubs = partners.groupBy("col").agg(F.min("row").alias("hub"))
     clusters = connected_components(partners.join(hubs, "col").select(F.col("row").alias("a"), F.col("hub").alias("b")))
-    links = connected_components(_products(docs, clusters, width, threshold))
-    return (signed.drop("least").join(rows.drop("least"), ["n_shingles", "d1", "d2"], "left")
-            .join(links.withColumnRenamed("node", "row"), "row", "left")
+    candidates = rows.join(clusters, F.col("d1") == F.col("node")).select(F.col("row").alias("doc_id"), "component")
+    links = connected_components(_products(texts.join(candidates, "doc_id"), width, threshold))
+    return (signed.join(rows, ["n_shingles", "d1", "d2"], "left").join(links.withColumnRenamed("node", "row"), "row", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "row", "doc_id").alias("component_id")))
 
 
-def _products(docs: DataFrame, clusters: DataFrame, width: int, threshold: int) -> DataFrame:
-    """Links within each cluster of possible partners, reduced in each tile to one per row."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(
-        clusters.withColumnRenamed("node", "doc_id"), "doc_id")
+def _products(texts: DataFrame, width: int, threshold: int) -> DataFrame:
+    """Links within each ``component`` of possible partners, reduced in each tile to one per row."""
     texts = keep(texts, "ngram-clusters")
     sizes = texts.groupBy("component").agg(F.count("*").alias("members"), F.sum(F.octet_length("text")).alias("bytes"))
     sizes = sizes.withColumn("blocks", blocks_for(("members", ROWS_PER_TILE), ("bytes", BYTES_PER_TILE)))

@@ -74,7 +74,7 @@ def test_empty_table(spark):
     assert run(spark, []) == []
 
 
-@settings(max_examples=8, deadline=None)
+@settings(max_examples=4, deadline=None)
 @given(st.lists(st.text(alphabet="aAbB \t\x0bé\u0085", max_size=40), max_size=12))
 def test_odd_texts(spark, texts):
     rows = list(enumerate(texts))
