@@ -19,7 +19,7 @@ from routehouse.llm.common import binary, parts
 
 BUCKET_BYTES = 4 << 20
 DOCUMENT_BYTES = 64
-PIECES_PER_BLOCK = 4 << 20
+PIECES_PER_BLOCK = 1 << 20
 SENT = "block int, bucket int, cells binary, ids binary, counts binary"
 ANSWERS = "bucket int, question int, block int, bits binary"
 

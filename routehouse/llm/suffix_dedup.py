@@ -154,7 +154,7 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 100) -> DataFrame:
     sample = max(1, width * 2 // 5)
     texts, total = bucketed(docs)
     copies = _copies_by_bucket(texts)
-    blocks = parts(total // 20, PIECES_PER_BLOCK)
+    blocks = parts(total // 8, PIECES_PER_BLOCK)
     by_bucket = lambda marks: texts.groupBy("bucket").cogroup(marks.groupBy("bucket"))
     samples = copies.union(answers(by_bucket(copies).applyInArrow(_send_samples(width, sample, blocks), SENT), SAMPLES, earlier=False))
     windows = answers(by_bucket(samples).applyInArrow(_send_windows(width, sample, blocks), SENT), WINDOWS, earlier=True)
