@@ -50,11 +50,13 @@ def change_rows(df: DataFrame, key: str, order: Sequence[Column | str], value: C
               .where("_changed").drop("_changed"))
 
 
-def insert_if_absent(batch: DataFrame, existing: DataFrame | None, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``batch`` whose key is not stored yet (``ON CONFLICT DO NOTHING``)."""
-    if existing is None:
-        return batch
-    return batch.join(existing.select(*keys).distinct(), list(keys), "left_anti")
+def insert_if_absent(batch: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row of ``batch`` for each key that is not stored yet; null keys equal each other."""
+    stored = existing.select(*[F.col(k).alias(f"_{k}") for k in keys])
+    same = F.lit(True)
+    for k in keys:
+        same &= F.col(k).eqNullSafe(F.col(f"_{k}"))
+    return batch.dropDuplicates(list(keys)).join(stored, same, "left_anti")
 
 
 def high_water_mark(df: DataFrame | None, key: str, initial=None):
@@ -63,10 +65,3 @@ def high_water_mark(df: DataFrame | None, key: str, initial=None):
         return initial
     top = df.agg(F.max(key)).first()[0]
     return initial if top is None else top
-
-
-def update_from(target: DataFrame, changes: DataFrame, key: str, column: str) -> DataFrame:
-    """``target`` with ``column`` replaced by the change for its key, where the change is not null."""
-    new = changes.select(F.col(key), F.col(column).alias("_new")).dropDuplicates([key])
-    return (target.join(new, key, "left")
-            .withColumn(column, F.coalesce(F.col("_new"), F.col(column))).drop("_new"))

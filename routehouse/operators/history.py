@@ -60,10 +60,10 @@ def with_validity(versions: DataFrame, key: str) -> DataFrame:
     condition that matches exactly one version: the latest that started at or
     before the event, else the earliest.
     """
-    w = Window.partitionBy(key)
-    first_start = F.min("startdate").over(w)
+    # Of versions that start together, only one may reach back, or an earlier event would match them all.
+    w = Window.partitionBy(key).orderBy("startdate", "enddate")
     return (versions
-            .withColumn("valid_from", F.when(F.col("startdate") == first_start,
+            .withColumn("valid_from", F.when(F.row_number().over(w) == 1,
                                              ntz(BEGINNING))
                         .otherwise(F.col("startdate")))
             .withColumn("valid_to", F.col("enddate")))

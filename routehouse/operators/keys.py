@@ -3,7 +3,8 @@
 New rows are range-partitioned on a total order and numbered inside each
 partition; a tiny table of per-partition counts (one row per partition, so its
 size is bounded by the partition count) gives each partition its offset.  The
-result must be written before it is read again, which every caller does.
+partitioned rows are written first, because Spark samples the partitions' bounds
+anew whenever it computes them, and counts and rows must see the same ones.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from routehouse.session import job_folder
+
 
 def assign_ids(rows: DataFrame, order: Sequence[Column | str], start: int | Column = 0,
                id_col: str = "id", partitions: int | None = None) -> DataFrame:
@@ -24,6 +27,9 @@ def assign_ids(rows: DataFrame, order: Sequence[Column | str], start: int | Colu
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()
                           - F.shiftleft(F.col("_pid").cast("bigint"), 33)))
+    folder = job_folder(spark, "numbered")
+    ranged.write.parquet(folder)
+    ranged = spark.read.schema(ranged.schema).parquet(folder)
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select("_pid", F.coalesce(
         F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
@@ -33,10 +39,3 @@ def assign_ids(rows: DataFrame, order: Sequence[Column | str], start: int | Colu
             .withColumn(id_col, (base + F.col("_offset") + F.col("_pos") + 1).cast("bigint"))
             .drop("_pid", "_pos", "_offset"))
 
-
-def next_id(existing: DataFrame | None, id_col: str = "id") -> int:
-    """The largest stored id, or 0 for an empty or missing table."""
-    if existing is None:
-        return 0
-    top = existing.agg(F.max(id_col)).first()[0]
-    return int(top or 0)

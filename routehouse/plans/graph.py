@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routehouse.functions.text import squash
+from routehouse.operators.components import connected_components
 from routehouse.sources.raw import read_raw
 from routehouse.sources.records import delivery_records, order_documents, valid
 
-MAX_ROUNDS = 100
-
 
 def user_address_edges(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct (user, normalised address) pairs of delivered orders, any order version."""
@@ -23,30 +22,14 @@ def user_address_edges(spark: SparkSession, source_dir: str) -> DataFrame:
     return deliveries.join(orders, "order_id").select("user_id", "address").distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Label every user with the smallest user id reachable through shared addresses.
+def shared_address_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users in groups of two or more linked by shared (normalised) delivery addresses.
 
-    Labels spread user -> address -> user with min-aggregations (combined
-    map-side, so a hub address does not gather its rows in one task) until no
-    label changes.  Each round is checkpointed to keep the plan short.
+    Each user of an address is tied to its smallest user, so an address that
+    thousands share gives as many links as it has users.
     """
-    edges = edges.checkpoint()
-    labels = edges.select("user_id").distinct().withColumn("label", F.col("user_id")).checkpoint()
-    for _ in range(max_rounds):
-        by_address = (edges.join(labels, "user_id").groupBy("address").agg(F.min("label").alias("label")))
-        new = (edges.join(by_address, "address").groupBy("user_id").agg(F.min("label").alias("label")))
-        new = new.checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "user_id").where(
-            F.col("label") < F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels did not settle in {max_rounds} rounds")
-
-
-def shared_address_groups(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Users in groups of two or more linked by shared (normalised) delivery addresses."""
-    labels = connected_components(user_address_edges(spark, source_dir))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return (labels.join(sizes, "label").where(F.col("group_size") >= 2)
-            .select("user_id", F.col("label").alias("group_id"), "group_size"))
+    edges = user_address_edges(spark, source_dir)
+    hubs = edges.groupBy("address").agg(F.min("user_id").alias("hub"))
+    labels = connected_components(edges.join(hubs, "address").select(F.col("user_id").alias("a"), F.col("hub").alias("b")))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "component").select(F.col("node").alias("user_id"), F.col("component").alias("group_id"), "group_size")

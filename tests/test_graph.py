@@ -1,5 +1,6 @@
 """Shared-address customer groups against a plain union-find over the same pairs."""
 
+from routehouse.operators.components import connected_components
 from routehouse.plans import graph
 
 
@@ -38,9 +39,10 @@ def test_groups_match_union_find(spark, data_dir):
     assert got == union_find_groups(pairs)
 
 
-def test_chain_of_addresses_joins_transitively(spark):
-    # Made-up users and addresses: u1-u2 share a1, u2-u3 share a2, u4 is alone.
-    edges = spark.createDataFrame([("u1", "a1"), ("u2", "a1"), ("u2", "a2"), ("u3", "a2"), ("u4", "a3")],
-                                  "user_id string, address string")
-    labels = {r.user_id: r.label for r in graph.connected_components(edges).collect()}
-    assert labels == {"u1": "u1", "u2": "u1", "u3": "u1", "u4": "u4"}
+def test_long_chains_and_hubs_join_transitively(spark):
+    # Made-up links: a chain of 300, a hub with 50 neighbours, a self-link and a null end.
+    chain = [(f"u{k:03d}", f"u{k + 1:03d}") for k in range(300)]
+    hub = [("v0", f"v{k:02d}x") for k in range(50)]
+    edges = spark.createDataFrame(chain + hub + [("w", "w"), ("w", None)], "a string, b string")
+    groups = {r.node: r.component for r in connected_components(edges).collect()}
+    assert groups == {f"u{k:03d}": "u000" for k in range(301)} | {"v0": "v0"} | {f"v{k:02d}x": "v0" for k in range(50)}

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from routehouse.operators.dedup import change_rows, first_per_key
+from routehouse.operators.dedup import change_rows, first_per_key, insert_if_absent
 from routehouse.operators.history import asof_join, versions_from_runs, with_validity
 from routehouse.operators.keys import assign_ids
 from routehouse.operators.quantiles import exact_percentile_disc
@@ -21,6 +21,27 @@ def test_assign_ids_are_contiguous_and_follow_the_order(spark):
     assert [i for _, i in out] == list(range(42, 342))
 
 
+def test_ids_stay_unique_on_tables_large_enough_to_be_sampled(spark):
+    rows = spark.range(400_000).select(F.sha2(F.col("id").cast("string"), 256).alias("k"), F.repeat(F.lit("x"), 20).alias("other"))
+    got = assign_ids(rows, ["k"], partitions=8).agg(F.count_distinct("id"), F.min("id"), F.max("id")).first()
+    assert tuple(got) == (400_000, 1, 400_000)
+
+
+def test_insert_if_absent_keeps_one_row_per_new_key(spark):
+    stored = spark.createDataFrame([("a", 1), (None, 2)], "k string, n int")
+    batch = spark.createDataFrame([("a", 1), ("a", 2), ("a", 2), (None, 2), (None, 3)], "k string, n int")
+    assert sorted(map(str, insert_if_absent(batch, stored, ["k", "n"]).collect())) == ["Row(k='a', n=2)", "Row(k=None, n=3)"]
+
+
+def test_versions_that_start_together_match_an_event_once(spark):
+    start = datetime(2023, 1, 5)
+    versions = spark.createDataFrame([("k", "a", start, start), ("k", "b", start, datetime(2999, 1, 1))],
+                                     "k string, v string, startdate timestamp_ntz, enddate timestamp_ntz")
+    events = spark.createDataFrame([("k", datetime(2023, 1, 1)), ("k", start)], "e string, ts timestamp_ntz")
+    got = asof_join(events, "e", "ts", with_validity(versions, "k"), "k", [("v", "v")]).orderBy("ts").collect()
+    assert [r.v for r in got] == ["a", "b"]
+
+
 def test_first_per_key_takes_the_smallest_order_and_keeps_the_row(spark):
     rows = [("a", 2, "x"), ("a", 1, "y"), ("a", 1, "z"), ("b", None, "n"), ("b", 3, "m")]
     df = spark.createDataFrame(rows, "k string, o int, v string")
