@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from routehouse.functions import jsonpaths as J
 from routehouse.functions.timeparts import ntz, time_of_day
 from routehouse.operators.checks import duplicate_keys, null_rows, require_empty
-from routehouse.operators.dedup import change_rows, first_per_key, last_per_key
+from routehouse.operators.dedup import change_rows, first_per_key, insert_if_absent, last_per_key
 from routehouse.operators.history import asof_join, close_versions, versions_from_runs, with_validity
 from routehouse.operators.keys import assign_ids
 from routehouse.plans.dimensions import time_rules
@@ -32,7 +32,7 @@ from routehouse.plans.histories import courier_lookup, restaurant_lookup, user_l
 from routehouse.plans.staging import staged_orders
 from routehouse.plans.ledger import LEDGER_COLUMNS, tariff
 from routehouse.session import job_folder
-from routehouse.sinks import append, current_path, exists, is_complete, read_current, replace_table
+from routehouse.sinks import append, current_path, exists, read_current, replace_table
 from routehouse.sources.raw import read_raw
 from routehouse.sources.records import delivery_records, feed_records, order_documents, user_documents, valid
 
@@ -64,7 +64,8 @@ TABLES = (
                               "fetched_at timestamp_ntz, window_start timestamp_ntz, page_offset int"),
     ("stg", "mongo_orders", "object_id string, object_ts timestamp_ntz, object_value string, payload_hash string"),
     ("stg", "mongo_users", "object_id string, object_ts timestamp_ntz, object_value string, payload_hash string"),
-    ("stg", "quarantine", "source string, object_id string, object_ts timestamp_ntz, reason string"),
+    ("stg", "quarantine", "source string, object_id string, object_ts timestamp_ntz, reason string, record string, "
+                          "digest string"),
     ("dds", "couriers_ratings_revenue", "id int, min_revenue decimal(14,2), min_rating decimal(14,2), "
                                         "max_rating decimal(14,2), percent_revenue decimal(14,2)"),
     ("dds", "dm_addresses", "id bigint, address string"),
@@ -194,8 +195,10 @@ def _stage_changes(wh: Warehouse, name: str, new: DataFrame, order: list[str]) -
 
 def stage_snapshots(wh: Warehouse, source_dir: str, feed: str, table: str, lo: datetime, hi: datetime,
                     first: bool) -> None:
-    recs = valid(feed_records(read_raw(wh.spark, source_dir, feed)))
-    recs = recs.where(_in_window(F.col("fetched_at"), lo, hi, first)).select(
+    recs = feed_records(read_raw(wh.spark, source_dir, feed)).where(_in_window(F.col("fetched_at"), lo, hi, first))
+    _quarantine(wh, feed, recs.where(F.col("reason").isNotNull())
+                .select("object_id", F.col("fetched_at").alias("object_ts"), "reason", "record"), "record")
+    recs = valid(recs).select(
         "object_id", F.col("fetched_at").alias("object_ts"), "page_offset", "record",
         F.col("payload").alias("object_value"))
     wh.append("stg", table, _stage_changes(wh, table, recs, ["object_ts", "page_offset", "record"]))
@@ -205,7 +208,8 @@ def stage_deliveries(wh: Warehouse, source_dir: str, lo: datetime, hi: datetime,
     recs = delivery_records(read_raw(wh.spark, source_dir, "delivery_feed"))
     recs = recs.where(_in_window(F.col("window_start"), lo, hi, first)).drop("obj").persist()
     _quarantine(wh, "delivery_feed", recs.where(F.col("reason").isNotNull())
-                .select(F.col("delivery_id").alias("object_id"), F.col("delivery_ts").alias("object_ts"), "reason"))
+                .select(F.col("delivery_id").alias("object_id"), F.col("delivery_ts").alias("object_ts"), "reason", "record"),
+                "record")
     keyed = valid(recs).select(F.col("delivery_id").alias("object_id"), F.col("payload").alias("object_value"),
                                F.col("delivery_ts").alias("object_ts"), "fetched_at", "window_start", "page_offset")
     first_copy = first_per_key(keyed, ["object_id", "object_value"],
@@ -216,9 +220,17 @@ def stage_deliveries(wh: Warehouse, source_dir: str, lo: datetime, hi: datetime,
     recs.unpersist()
 
 
+def _quarantine_documents(wh: Warehouse, source: str, docs: DataFrame, lo: datetime, hi: datetime, first: bool) -> None:
+    """Quarantine invalid documents of a window; those without a readable time belong to every window."""
+    inside = F.col("update_ts").isNull() | _in_window(F.col("update_ts"), lo, hi, first)
+    _quarantine(wh, source, docs.where(F.col("reason").isNotNull() & inside)
+                .select("object_id", F.col("update_ts").alias("object_ts"), "reason", "doc"), "doc")
+
+
 def stage_orders(wh: Warehouse, source_dir: str, lo: datetime, hi: datetime, first: bool) -> None:
-    docs = valid(order_documents(read_raw(wh.spark, source_dir, "order_docs")))
-    docs = docs.where(_in_window(F.col("update_ts"), lo, hi, first))
+    docs = order_documents(read_raw(wh.spark, source_dir, "order_docs"))
+    _quarantine_documents(wh, "order_docs", docs, lo, hi, first)
+    docs = valid(docs).where(_in_window(F.col("update_ts"), lo, hi, first))
     new = (docs.groupBy("object_id", F.col("payload").alias("object_value"))
            .agg(F.min("update_ts").alias("object_ts"))
            .withColumn("payload_hash", F.sha2("object_value", 256)))
@@ -227,8 +239,9 @@ def stage_orders(wh: Warehouse, source_dir: str, lo: datetime, hi: datetime, fir
 
 
 def stage_users(wh: Warehouse, source_dir: str, lo: datetime, hi: datetime, first: bool) -> None:
-    docs = valid(user_documents(read_raw(wh.spark, source_dir, "user_docs")))
-    docs = docs.where(_in_window(F.col("update_ts"), lo, hi, first)).select(
+    docs = user_documents(read_raw(wh.spark, source_dir, "user_docs"))
+    _quarantine_documents(wh, "user_docs", docs, lo, hi, first)
+    docs = valid(docs).where(_in_window(F.col("update_ts"), lo, hi, first)).select(
         "object_id", F.col("update_ts").alias("object_ts"), F.lit(0).alias("page_offset"),
         F.col("doc").alias("record"), F.col("payload").alias("object_value"))
     stored = wh.read("stg", "mongo_users").withColumn("page_offset", F.lit(0))
@@ -243,10 +256,13 @@ def stage_users(wh: Warehouse, source_dir: str, lo: datetime, hi: datetime, firs
                                                ["object_id", "object_ts", "payload_hash"], "left_anti"))
 
 
-def _quarantine(wh: Warehouse, source: str, rejects: DataFrame) -> None:
-    rows = rejects.select(F.lit(source).alias("source"), "object_id", "object_ts", "reason").distinct()
-    stored = wh.read("stg", "quarantine")
-    wh.append("stg", "quarantine", rows.join(stored, ["source", "object_id", "object_ts", "reason"], "left_anti"))
+def _quarantine(wh: Warehouse, source: str, rejects: DataFrame, text: str | None = None) -> None:
+    """Keep each rejected row once, with its text; a row without a text is told apart by its id and time."""
+    content = F.col(text) if text else F.lit(None).cast("string")
+    told_by = F.coalesce(content, F.to_json(F.struct("object_id", "object_ts")))
+    rows = rejects.select(F.lit(source).alias("source"), "object_id", "object_ts", "reason", content.alias("record"),
+                          F.sha2(told_by, 256).alias("digest"))
+    wh.append("stg", "quarantine", insert_if_absent(rows, wh.read("stg", "quarantine"), ["source", "reason", "digest"]))
 
 
 # --- dimensions ------------------------------------------------------------------------------
@@ -427,13 +443,11 @@ def load_range(wh: Warehouse, source_dir: str, start: date, end: date, first: bo
     """Stage, then load dimensions, then facts, for every staged time in [start, end].
 
     ``first`` also takes everything before ``start`` (the first run of a warehouse).
-    A range that already completed is skipped; every step is also safe to repeat,
-    so a run stopped midway is simply started again.
+    Every step adds only what is not stored yet, so a run stopped midway is simply
+    started again, and running a range again loads records that reached the
+    source since.
     """
     lo, hi = _bounds(start, end)
-    marker = f"{wh.root.rstrip('/')}/_completed/{start.isoformat()}_{end.isoformat()}_{int(first)}"
-    if is_complete(wh.spark, marker):
-        return
     stage_snapshots(wh, source_dir, "courier_feed", "api_couriers", lo, hi, first)
     stage_snapshots(wh, source_dir, "restaurant_feed", "api_restaurants", lo, hi, first)
     stage_deliveries(wh, source_dir, lo, hi, first)
@@ -444,13 +458,10 @@ def load_range(wh: Warehouse, source_dir: str, start: date, end: date, first: bo
     load_histories(wh)
     load_orders(wh, lo, hi, first)
     load_deliveries(wh, lo, hi, first)
-    # Written after the last table write: an interrupted run leaves no marker and is redone step by step.
-    wh.spark.createDataFrame([(start, end, first)], "start date, end date, first boolean").write.mode(
-        "overwrite").parquet(marker)
 
 
 def load_day(wh: Warehouse, source_dir: str, day: date, first_day: date = FIRST_DAY) -> None:
-    """The daily load of one day; running a day again changes no table."""
+    """The daily load of one day; running it again adds only records that arrived late."""
     load_range(wh, source_dir, day, day, first=day <= first_day)
 
 
@@ -562,8 +573,3 @@ def daily_load_fact(spark: SparkSession, source_dir: str, start: date = FIRST_DA
                          "address", "rate", "sum", "tip_sum")
 
 
-def create_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Create the warehouse twice (the second run changes nothing); list its columns and comments."""
-    wh = Warehouse(spark, job_folder(spark, "warehouse"))
-    wh.create()
-    return wh.create()

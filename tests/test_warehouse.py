@@ -1,7 +1,10 @@
 """Warehouse loads: backfill, reruns, recovery after a stop, and day-by-day loads."""
 
+import os
 from datetime import date, timedelta
 
+from pyspark.sql import functions as F
+
 from routehouse.plans import facts, warehouse
 from routehouse.session import job_folder
 
@@ -43,6 +46,24 @@ def test_daily_loads_match_the_set_based_result(spark, small):
     assert table_counts(wh) == before
 
 
+def test_rerun_loads_records_that_reached_the_source_late(spark, small, tmp_path):
+    late = facts.fact_deliveries(spark, small).orderBy("delivery_id").first().delivery_id
+    feed = spark.read.parquet(f"{small}/delivery_feed.parquet")
+    for name in ("courier_feed", "restaurant_feed", "order_docs", "user_docs"):
+        os.symlink(f"{small}/{name}.parquet", tmp_path / f"{name}.parquet")
+    feed.where(~F.col("record").contains(late)).write.parquet(f"{tmp_path}/delivery_feed.parquet")
+    wh = warehouse.Warehouse(spark, job_folder(spark, "test_late"))
+    warehouse.backfill(wh, str(tmp_path))
+    assert late not in {r.delivery_id for r in warehouse.delivery_fact_view(wh).collect()}
+    feed.where(F.col("record").contains(late)).write.mode("append").parquet(f"{tmp_path}/delivery_feed.parquet")
+    warehouse.backfill(wh, str(tmp_path))
+    assert rows(warehouse.delivery_fact_view(wh)) == rows(facts.fact_deliveries(spark, small))
+    before = table_counts(wh)
+    warehouse.backfill(wh, str(tmp_path))
+    assert table_counts(wh) == before
+    assert wh.read("stg", "quarantine").where("record IS NOT NULL").count() > 0
+
+
 def test_create_is_repeatable_and_comments_the_mart(spark):
     wh = warehouse.Warehouse(spark, job_folder(spark, "test_create"))
     first = rows(wh.create())
