@@ -19,7 +19,6 @@ Options:
 from __future__ import annotations
 
 import json
-import urllib.error
 import urllib.request
 from collections.abc import Iterator
 
@@ -31,7 +30,7 @@ SCHEMA = "page_offset int, position int, record string"
 def split_records(body: str, fmt: str) -> list[str]:
     """The records of one page body, each as the exact text served."""
     if fmt == "lines":
-        return [line for line in body.splitlines() if line.strip()]
+        return [line for line in body.split("\n") if line.strip()]
     decoder = json.JSONDecoder()
     text = body.strip()
     if not text.startswith("["):
@@ -48,20 +47,9 @@ def split_records(body: str, fmt: str) -> list[str]:
 
 
 def fetch_page(url: str, headers: dict, fmt: str) -> list[str]:
-    """One page; a missing page (HTTP 404 or a missing file) counts as empty."""
-    request = urllib.request.Request(url, headers=headers)
-    try:
-        with urllib.request.urlopen(request, timeout=60) as response:
-            body = response.read().decode("utf-8")
-    except urllib.error.HTTPError as exc:
-        if exc.code == 404:
-            return []
-        raise
-    except urllib.error.URLError as exc:
-        if isinstance(exc.reason, FileNotFoundError):
-            return []
-        raise
-    return split_records(body, fmt)
+    """One page.  Only an empty page ends a read; a missing one is an error."""
+    with urllib.request.urlopen(urllib.request.Request(url, headers=headers), timeout=60) as response:
+        return split_records(response.read().decode("utf-8"), fmt)
 
 
 class PagedRestReader(DataSourceReader):

@@ -12,16 +12,14 @@ RAW_TABLES = (
 
 
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read raw table ``name`` stored as ``{folder}/{name}.parquet``, spread over the cluster's cores.
+    """Read raw table ``name`` stored as ``{folder}/{name}.parquet``.
 
-    Raw rows carry JSON text whose parsing dominates the cost.  A dataset stored
-    as fewer splits than the session has cores (for example one small file with
-    one row group) would parse in a single task, so such a scan is spread round
-    robin first; a large dataset already yields enough splits and is read as is.
-    Filters and column selections still reach the Parquet scan below the spread.
+    Raw rows carry JSON text whose parsing dominates the cost.  A table stored as
+    one file with one row group is one scan task.  For such tables, set
+    ``spark.routehouse.spreadScans`` to a number of tasks: rows are then dealt out
+    before they are parsed.  Leave it unset for tables of many files, which
+    would only be shuffled for nothing.
     """
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    tasks = int(spark.conf.get("spark.routehouse.spreadScans", "0"))
+    return df.repartition(tasks) if tasks else df
