@@ -72,7 +72,7 @@ def bonus_rank_history(spark: SparkSession, source_dir: str) -> DataFrame:
 def bonus_order_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per month, closed orders of bonus-account holders against bonus transactions."""
     holders = read_raw(spark, source_dir, "bonus_users").select(F.col("order_user_id").alias("user_id")).distinct()
-    orders = (latest_orders(read_raw(spark, source_dir, "order_docs"))
+    orders = (latest_orders(read_raw(spark, source_dir, "order_docs"), "final_status", "user_id", "order_date")
               .where(F.col("final_status") == "CLOSED")
               .join(holders, "user_id", "left_semi")
               .select(F.col("object_id").alias("order_id"), month_start("order_date").alias("_order_month")))

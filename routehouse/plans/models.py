@@ -24,7 +24,7 @@ from routehouse.sources.records import order_documents, valid
 
 SEED = 17
 TEST_SHARE_PERCENT = 20
-PROFILE_WEEKS = 4
+HALF_LIFE_WEEKS = 4
 
 
 def is_test(key: str) -> Column:
@@ -114,7 +114,7 @@ def order_cancellation_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     docs = read_raw(spark, source_dir, "order_docs")
     versions = valid(order_documents(docs)).where(F.col("final_status").isin(*OPEN_STATES))
-    outcome = latest_orders(docs).select(F.col("object_id"), F.col("final_status").alias("outcome"))
+    outcome = latest_orders(docs, "final_status").select(F.col("object_id"), F.col("final_status").alias("outcome"))
     rows = (order_features(versions.join(outcome, "object_id", "left"))
             .join(outcome.withColumnRenamed("object_id", "order_id"), "order_id", "left")
             .withColumn("label", F.when(F.col("outcome") == "CANCELLED", 1.0)
@@ -158,27 +158,31 @@ def hourly_counts(fact: DataFrame) -> DataFrame:
         F.col("hour_start").cast("timestamp_ntz").alias("hour_start"), F.coalesce("deliveries", F.lit(0)).alias("deliveries"))
 
 
-def seasonal_profile(hours: DataFrame, end_exclusive, weeks: int) -> DataFrame:
-    """Mean deliveries per (weekday, hour) over the ``weeks`` weeks before ``end_exclusive``."""
-    start = end_exclusive - timedelta(weeks=weeks)
-    window = hours.where((F.col("hour_start") >= ntz(start)) & (F.col("hour_start") < ntz(end_exclusive)))
-    return window.groupBy(_iso_weekday(F.col("hour_start")).alias("weekday"), F.hour("hour_start").alias("hour")).agg(
-        F.avg("deliveries").alias("forecast_deliveries"))
+def seasonal_profile(hours: DataFrame, end_exclusive, half_life: int) -> DataFrame:
+    """Mean deliveries per (weekday, hour) over all weeks before ``end_exclusive``.
+
+    A week counts half as much as one ``half_life`` weeks later.
+    """
+    age = F.floor(F.datediff(F.lit(end_exclusive.date()), F.to_date("hour_start")) / 7)
+    weight = F.pow(F.lit(0.5), age / half_life)
+    return (hours.where(F.col("hour_start") < ntz(end_exclusive))
+            .groupBy(_iso_weekday(F.col("hour_start")).alias("weekday"), F.hour("hour_start").alias("hour"))
+            .agg((F.sum(weight * F.col("deliveries")) / F.sum(weight)).alias("forecast_deliveries")))
 
 
-def courier_demand_forecast(spark: SparkSession, source_dir: str, weeks: int = PROFILE_WEEKS) -> DataFrame:
+def courier_demand_forecast(spark: SparkSession, source_dir: str, half_life: int = HALF_LIFE_WEEKS) -> DataFrame:
     """Expected deliveries for every hour of the week after the data ends.
 
-    The forecast is the mean of the same weekday and hour over the last four
-    weeks.  ``backtest_mae`` is the mean absolute error of the same method
-    predicting the last observed week from the four weeks before it.
+    The forecast is the mean of the same weekday and hour over all weeks, recent
+    ones counting more.  ``backtest_mae`` is the mean absolute error of the same
+    method predicting the last observed week from the weeks before it.
     """
     hours = hourly_counts(delivery_fact(spark, source_dir)).checkpoint()
     last = hours.agg(F.max("hour_start")).first()[0]
     end = datetime(last.year, last.month, last.day) + timedelta(days=1)
-    profile = seasonal_profile(hours, end, weeks)
+    profile = seasonal_profile(hours, end, half_life)
     held_out_start = end - timedelta(weeks=1)
-    back = seasonal_profile(hours, held_out_start, weeks)
+    back = seasonal_profile(hours, held_out_start, half_life)
     actual = hours.where(F.col("hour_start") >= ntz(held_out_start)).select(
         _iso_weekday(F.col("hour_start")).alias("weekday"), F.hour("hour_start").alias("hour"), "deliveries")
     mae = (actual.join(back, ["weekday", "hour"], "left")

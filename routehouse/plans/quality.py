@@ -202,7 +202,8 @@ def late_delivery_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def page_consistency_check(spark: SparkSession, source_dir: str, page_size: int = PAGE_SIZE) -> DataFrame:
     """Pages of a paged fetch that are short before the last page or repeat earlier records."""
-    feed = read_raw(spark, source_dir, "delivery_feed")
+    # A digest stands for the record, so its text is not shuffled.
+    feed = read_raw(spark, source_dir, "delivery_feed").withColumn("record", F.sha2("record", 256))
     fetch = ["window_start", "fetched_at"]
     texts = feed.groupBy(*fetch, "page_offset", "record").agg(F.count(F.lit(1)).alias("_c"))
     first_page = texts.groupBy(*fetch, "record").agg(F.min("page_offset").alias("_first_page"))

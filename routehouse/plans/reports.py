@@ -153,19 +153,24 @@ def ledger_fact_reconciliation(spark: SparkSession, source_dir: str) -> DataFram
 
 # --- orders ---------------------------------------------------------------------------------
 
-def latest_orders(docs: DataFrame) -> DataFrame:
-    """Each order's valid document with the greatest update time (ties: greatest bonus grant)."""
-    recs = valid(order_documents(docs)).drop("obj", "doc")
-    return last_per_key(recs, ["object_id"], ["update_ts", "bonus_grant"])
+def latest_orders(docs: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of each order's valid document with the greatest update time (ties: greatest bonus grant).
+
+    Only these columns travel with the comparison.
+    """
+    needed = dict.fromkeys(["object_id", "update_ts", "bonus_grant", *columns])
+    return last_per_key(valid(order_documents(docs)).select(*needed), ["object_id"], ["update_ts", "bonus_grant"])
 
 
-def closed_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return latest_orders(read_raw(spark, source_dir, "order_docs")).where(F.col("final_status") == "CLOSED")
+def closed_orders(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
+    orders = latest_orders(read_raw(spark, source_dir, "order_docs"), "final_status", *columns)
+    return orders.where(F.col("final_status") == "CLOSED")
 
 
 def restaurant_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per restaurant and month: closed orders, revenue, payments, bonus spending and customers."""
-    orders = closed_orders(spark, source_dir).where(F.col("restaurant_id").isNotNull())
+    orders = closed_orders(spark, source_dir, "restaurant_id", "order_date", "cost", "payment", "bonus_payment",
+                           "user_id").where(F.col("restaurant_id").isNotNull())
     return (orders.groupBy("restaurant_id", month_start("order_date").alias("month"))
             .agg(F.count(F.lit(1)).alias("orders"),
                  F.sum("cost").cast("decimal(20,2)").alias("revenue"),
@@ -176,7 +181,7 @@ def restaurant_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFram
 
 def order_status_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per order date and status, how many orders reached that status (zeros included)."""
-    orders = latest_orders(read_raw(spark, source_dir, "order_docs"))
+    orders = latest_orders(read_raw(spark, source_dir, "order_docs"), "order_date", "statuses")
     statuses = F.array(*[F.lit(s) for s in ORDER_STATUSES])
     reached = F.transform(F.col("statuses"), lambda s: s["status"])
     per_order = orders.select(F.to_date("order_date").alias("order_date"),
@@ -194,7 +199,7 @@ def _status_time(status: str):
 
 def order_stage_durations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per restaurant and month of opening: seconds from OPEN to CLOSED of closed orders."""
-    orders = closed_orders(spark, source_dir).where(F.col("restaurant_id").isNotNull())
+    orders = closed_orders(spark, source_dir, "restaurant_id", "statuses").where(F.col("restaurant_id").isNotNull())
     rows = (orders.select("restaurant_id", _status_time("OPEN").alias("open_ts"),
                           _status_time("CLOSED").alias("close_ts"))
             .where(F.col("open_ts").isNotNull() & F.col("close_ts").isNotNull())
@@ -211,7 +216,7 @@ def order_stage_durations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def user_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly retention of customers by the month of their first closed order."""
-    orders = (closed_orders(spark, source_dir).where(F.col("user_id").isNotNull() & F.col("order_date").isNotNull())
+    orders = (closed_orders(spark, source_dir, "user_id", "order_date").where(F.col("user_id").isNotNull() & F.col("order_date").isNotNull())
               .select("user_id", month_start("order_date").alias("month")))
     active = orders.distinct()
     cohorts = active.groupBy("user_id").agg(F.min("month").alias("cohort"))
@@ -225,7 +230,7 @@ def user_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_menu_items(spark: SparkSession, source_dir: str, top: int = 5) -> DataFrame:
     """Each restaurant's five most ordered menu items (by quantity) over closed orders."""
-    orders = closed_orders(spark, source_dir).where(F.col("restaurant_id").isNotNull())
+    orders = closed_orders(spark, source_dir, "restaurant_id", "items").where(F.col("restaurant_id").isNotNull())
     items = (orders.select("restaurant_id", F.explode("items").alias("i"))
              .select("restaurant_id", F.col("i.id").alias("item_id"), F.col("i.name").alias("order_name"),
                      F.col("i.quantity").alias("quantity"), F.col("i.price").alias("price")))
@@ -259,12 +264,16 @@ def ledger_correction_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     keys = ["courier_id", "settlement_year", "settlement_month"]
     paid = monthly_ledger(price_deliveries(first_passing(checked), tariff(spark)), versions)
     now = monthly_ledger(price_deliveries(last_passing(checked), tariff(spark)), versions)
-    both = paid.select(*keys, "courier_name", F.col("orders_count"), F.col("rate_avg").alias("paid_rate_avg"),
+    both = paid.select(*keys, "courier_name", "orders_count", F.col("rate_avg").alias("paid_rate_avg"),
                        F.col("courier_tips_sum").alias("paid_tips"), F.col("courier_reward_sum").alias("paid_reward")).join(
-        now.select(*keys, F.col("rate_avg").alias("corrected_rate_avg"), F.col("courier_tips_sum").alias("corrected_tips"),
-                   F.col("courier_reward_sum").alias("corrected_reward")), keys)
-    return (both.where(F.col("paid_reward") != F.col("corrected_reward"))
-            .withColumn("reward_change", (F.col("corrected_reward") - F.col("paid_reward")).cast("decimal(14,2)")))
+        now.select(*keys, F.col("courier_name").alias("_name"), F.col("orders_count").alias("_orders"),
+                   F.col("rate_avg").alias("corrected_rate_avg"), F.col("courier_tips_sum").alias("corrected_tips"),
+                   F.col("courier_reward_sum").alias("corrected_reward")), keys, "full")
+    # A correction can move a delivery's whole month away from or to a courier.
+    change = F.coalesce("corrected_reward", F.lit(0)) - F.coalesce("paid_reward", F.lit(0))
+    return (both.withColumn("courier_name", F.coalesce("courier_name", "_name"))
+            .withColumn("orders_count", F.coalesce("orders_count", "_orders")).drop("_name", "_orders")
+            .withColumn("reward_change", change.cast("decimal(14,2)")).where("reward_change != 0"))
 
 
 def restaurant_rating_monthly(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -53,7 +53,9 @@ def hourly_deliveries(records: DataFrame, lateness_days: int = ALLOWED_LATENESS_
     more than that, so no countable record is ever behind it, and an hour is
     emitted once, when no countable record for it can still arrive.
     """
-    timed = (records.where(F.col("delivery_ts").isNotNull())
+    # A delivery can't be reported before it happened; one such date would close every open hour.
+    happened = F.col("delivery_ts") <= F.timestamp_add("DAY", F.lit(1), F.col("fetched_at"))
+    timed = (records.where(F.col("delivery_ts").isNotNull() & happened)
              .withColumn("event_time", as_instant(F.col("delivery_ts")))
              .withColumn("_counted", F.col("reason").isNull()
                          & (F.col("fetched_at") <= F.timestamp_add("DAY", F.lit(lateness_days), F.col("delivery_ts")))))
