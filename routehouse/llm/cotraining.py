@@ -21,8 +21,8 @@ from routehouse.llm.common import read_corpus, text_slices
 from routehouse.llm.hashing import word_hashes
 from routehouse.llm.running import shuffled
 
-LABELLED = 6_000
-UNLABELLED = 6_000
+LABELLED = 3_000
+UNLABELLED = 3_000
 TRIGRAMS = 2048
 ROUNDS = 3
 _FACTS = 8
