@@ -102,42 +102,44 @@ def _cells(width: int, threshold: int, blocks: int):
     return run
 
 
-def _shared_columns(table: pa.Table) -> pa.Table:
-    """Of one column block, the cells whose column has two rows or more, with the column's count, by row."""
-    join = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-    cells, counts = join("cells", np.uint64), join("counts", np.int32)
-    rows, sizes = (np.repeat(x, counts) for x in (join("rows", np.int64), join("sizes", np.int32)))
-    order = np.lexsort((rows, cells))
-    cells, rows, sizes = cells[order], rows[order], sizes[order]
-    # Copies of a document in other batches are the same row.
-    once = np.r_[True, (cells[1:] != cells[:-1]) | (rows[1:] != rows[:-1])]
-    cells, rows, sizes = cells[once], rows[once], sizes[once]
-    at = np.flatnonzero(np.r_[True, cells[1:] != cells[:-1]])
-    count = np.diff(np.r_[at, len(cells)])
-    many = np.repeat(count > 1, count)
-    cells, rows, sizes, count = cells[many], rows[many], sizes[many], np.repeat(count, count)[many]
-    order = np.argsort(rows, kind="stable")
-    cells, rows, sizes, count = cells[order], rows[order], sizes[order], count[order]
-    at = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]][:len(rows)])
-    cut = lambda x: binary(np.split(x, at[1:]) if len(at) else [])
-    return pa.table({"row": rows[at], "size": sizes[at], "cells": cut(cells.view(np.int64)), "counts": cut(count)})
+def _join(table: pa.Table, name: str, kind) -> np.ndarray:
+    return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+
+
+def _shared_columns(shelves: int):
+    def run(table: pa.Table) -> pa.Table:
+        """Of one column block, the cells whose column has two rows or more, packed by shelf of rows."""
+        cells, counts = _join(table, "cells", np.uint64), _join(table, "counts", np.int32)
+        rows, sizes = (np.repeat(x, counts) for x in (_join(table, "rows", np.int64), _join(table, "sizes", np.int32)))
+        order = np.lexsort((rows, cells))
+        cells, rows, sizes = cells[order], rows[order], sizes[order]
+        # Copies of a document in other batches are the same row.
+        once = np.r_[True, (cells[1:] != cells[:-1]) | (rows[1:] != rows[:-1])]
+        cells, rows, sizes = cells[once], rows[once], sizes[once]
+        at = np.flatnonzero(np.r_[True, cells[1:] != cells[:-1]])
+        count = np.diff(np.r_[at, len(cells)])
+        many = np.repeat(count > 1, count)
+        cells, rows, sizes, count = cells[many], rows[many], sizes[many], np.repeat(count, count)[many]
+        shelf = (rows.view(np.uint64) % np.uint64(shelves)).astype(np.int32)
+        order = np.argsort(shelf, kind="stable")
+        found, at = np.unique(shelf[order], return_index=True)
+        cut = lambda x: binary(np.split(x[order], at[1:]) if len(at) else [])
+        return pa.table({"shelf": found, "cells": cut(cells), "rows": cut(rows), "sizes": cut(sizes), "counts": cut(count)})
+    return run
 
 
 def _rarest(threshold: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(table: pa.Table) -> pa.Table:
         """Rows that share enough columns, with the rarest of them: one of these is shared with any partner."""
-        for batch in batches:
-            rows, columns = [], []
-            for row, size, cells, counts in zip(*(batch.column(k).to_pylist() for k in range(4))):
-                cells, counts = (np.frombuffer(b"".join(x), np.int64) for x in (cells, counts))
-                needed = _sure_shared(_least_overlap(size, threshold))
-                if len(cells) >= needed:
-                    first = np.lexsort((cells, counts))[:len(cells) - needed + 1]
-                    columns.append(cells[first])
-                    rows.append(np.full(len(first), row, np.int64))
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(rows)), pa.array(np.concatenate(columns))],
-                                                 ["row", "col"])
+        cells, rows, sizes, count = (_join(table, name, kind) for name, kind in (
+            ("cells", np.int64), ("rows", np.int64), ("sizes", np.int32), ("counts", np.int64)))
+        order = np.lexsort((cells, count, rows))
+        cells, rows, sizes = cells[order], rows[order], sizes[order]
+        at = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]][:len(rows)])
+        shared = np.diff(np.r_[at, len(rows)])
+        spare = shared - _sure_shared(_least_overlap(sizes[at].astype(np.int64), threshold)) + 1
+        first = np.arange(len(rows)) - np.repeat(at, shared) < np.repeat(spare, shared)
+        return pa.table({"row": rows[first], "col": cells[first]})
     return run
 
 
@@ -216,10 +218,10 @@ def jaccard_groups(docs: DataFrame, width: int = 5, threshold: int = 80) -> Data
     signed = keep(texts.mapInArrow(_signatures(width), "doc_id long, n_shingles long, d1 long, d2 long"), "ngram-sets")
     rows = signed.where("n_shingles > 0").groupBy("n_shingles", "d1", "d2").agg(F.min("doc_id").alias("row"))
     blocks = parts(signed.agg(F.sum("n_shingles")).first()[0], 2 * CELLS_PER_BLOCK)
-    shared = (texts.mapInArrow(_cells(width, threshold, blocks), "block int, cells binary, rows binary, sizes binary, counts binary")
-              .groupBy("block").applyInArrow(_shared_columns, "row long, size int, cells binary, counts binary"))
-    partners = keep(shared.groupBy("row").agg(F.first("size"), F.collect_list("cells"), F.collect_list("counts"))
-                    .mapInArrow(_rarest(threshold), "row long, col long"), "ngram-partners")
+    cells = "cells binary, rows binary, sizes binary, counts binary"
+    shared = (texts.mapInArrow(_cells(width, threshold, blocks), f"block int, {cells}")
+              .groupBy("block").applyInArrow(_shared_columns(blocks), f"shelf int, {cells}"))
+    partners = keep(shared.groupBy("shelf").applyInArrow(_rarest(threshold), "row long, col long"), "ngram-partners")
     hubs = partners.groupBy("col").agg(F.min("row").alias("hub"))
     clusters = connected_components(partners.join(hubs, "col").select(F.col("row").alias("a"), F.col("hub").alias("b")))
     candidates = rows.join(clusters, F.col("d1") == F.col("node")).select(F.col("row").alias("doc_id"), "component")
