@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from routehouse.llm.common import SPACE, keep, read_corpus
 
 CUTS = 64
+HEAD = 64
 
 
 def content_groups(docs: DataFrame) -> DataFrame:
@@ -32,8 +33,10 @@ def content_groups(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     content = texts.select("doc_id", F.length("text").alias("chars"), F.regexp_replace("text", f"{SPACE}+", "").alias("content"),
                            F.pmod(F.xxhash64("doc_id"), F.lit(CUTS)).alias("cut"))
-    run = Window.partitionBy("content", "cut").orderBy(F.desc("chars"), "doc_id")
-    runs = keep(content.repartitionByRange("content", "cut")
+    # Splitters go through the driver, so they are drawn from the texts' beginnings.
+    content = content.withColumn("head", F.substring("content", 1, HEAD))
+    run = Window.partitionBy("head", "content", "cut").orderBy(F.desc("chars"), "doc_id")
+    runs = keep(content.repartitionByRange("head", "cut")
                 .select("doc_id", "chars", F.sha2("content", 256).alias("text_sha256"), F.row_number().over(run).alias("place")),
                 "content-runs")
     groups = runs.groupBy("text_sha256").agg(
