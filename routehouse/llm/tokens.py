@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import base64
 import os
+import re
+from collections.abc import Iterator
 
 import numpy as np
 import tiktoken
 
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Possessive forms of the vocabulary's word pattern: the same words, without a stack that grows with them.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 END_OF_TEXT = "<|endoftext|>"
+LONG_TEXT = 100_000
+_LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{1000,}")
 
 
 def tokenizer_folder(folder: str | None = None) -> str:
@@ -24,9 +29,24 @@ def byte_bpe(folder: str, name: str = "byte_bpe_50k") -> tiktoken.Encoding:
     return tiktoken.Encoding(name, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
+def _stretches(text: str) -> Iterator[str]:
+    """Cut a long text around long white space, where the pattern ends a word anyway."""
+    start = 0
+    for space in _LONG_SPACE.finditer(text) if len(text) > LONG_TEXT else ():
+        # The last white space before a word belongs to that word.
+        end = space.end() - (space.end() < len(text))
+        yield text[start:space.start()]
+        yield text[space.start():end]
+        start = end
+    yield text[start:]
+
+
 def token_ids(encoding: tiktoken.Encoding, text: str | None) -> np.ndarray:
     """Ids of a text as 32-bit integers; null has none.  An end-of-text string inside it is one token."""
-    if not text:
-        return np.zeros(0, "<u4")
-    ids = encoding.encode(text, allowed_special="all") if END_OF_TEXT in text else encoding.encode_ordinary(text)
+    ids = []
+    for k, part in enumerate((text or "").split(END_OF_TEXT)):
+        if k:
+            ids.append(encoding.eot_token)
+        for stretch in _stretches(part):
+            ids += encoding.encode_ordinary(stretch)
     return np.array(ids, "<u4")

@@ -9,12 +9,13 @@ from routehouse.llm.packing import pack_documents, plan_sequences
 from routehouse.llm.tokens import byte_bpe, token_ids, tokenizer_folder
 
 ODD = ["", " ", "  a", "a  b", "it's 'll", "x<|endoftext|> y", "é 12 3,4 \t z ", "\0 a", "日本 語", "a\x1c b", "x \x85 y", "\n\n q"]
+LONG = ["\n" * 1_500_000 + "q", "q" + " " * 1_200_000, ("a" + " " * 5_000 + "b<|endoftext|>") * 30]
 
 
 def test_ids_equal_the_reference_library():
     tokenizer = Tokenizer.from_file(os.path.join(tokenizer_folder(), "byte_bpe_50k.json"))
     encoding = byte_bpe(tokenizer_folder())
-    for text in ODD:
+    for text in ODD + LONG:
         assert token_ids(encoding, text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
