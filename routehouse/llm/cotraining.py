@@ -81,11 +81,15 @@ class Logistic:
 
     @classmethod
     def fit(cls, x: np.ndarray, y: np.ndarray, steps: int = 150, decay: float = 1e-3) -> Logistic:
-        centre, scale = x.mean(axis=0), x.std(axis=0) + 1e-3
-        x = (x - centre) / scale
+        # In place: the samples are the largest thing in the driver's memory.
+        x = x.astype(np.float32)
+        centre = x.mean(axis=0)
+        x -= centre
+        scale = np.sqrt(np.einsum("ij,ij->j", x, x) / len(x)) + np.float32(1e-3)
+        x /= scale
         both = np.where(y > 0, .5 / max(y.mean(), 1e-6), .5 / max(1 - y.mean(), 1e-6)).astype(np.float32)
         w, b = np.zeros(x.shape[1], np.float32), 0.0
-        speed_w, speed_b, rate = np.zeros_like(w), 0.0, 4 / (1 + float((x * x).sum(axis=1).mean()))
+        speed_w, speed_b, rate = np.zeros_like(w), 0.0, 4 / (1 + float(np.einsum("ij,ij->", x, x)) / len(x))
         for _ in range(steps):
             error = both * (_sigmoid(x @ w + b) - y)
             speed_w = .9 * speed_w - rate * (x.T @ error / len(y) + decay * w)
@@ -94,7 +98,8 @@ class Logistic:
         return cls(centre, scale, w, b)
 
     def logit(self, x: np.ndarray) -> np.ndarray:
-        return ((x - self.centre) / self.scale) @ self.weights + self.bias
+        weights = self.weights / self.scale
+        return x @ weights + (self.bias - self.centre @ weights)
 
 
 @dataclass
@@ -142,6 +147,27 @@ def _columns(docs: DataFrame) -> list:
             F.col("lang").cast("string").alias("lang")]
 
 
+def _sampled_views(picked: DataFrame) -> tuple[list[np.ndarray], np.ndarray]:
+    """Both views of the picked documents, as compact as they were sent, and their labels (NaN: none), in random order."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            content, facts = features(batch)
+            pack = lambda x: pa.array([r.tobytes() for r in x], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(4), pack(content.astype(np.float16)), pack(facts)],
+                                             ["doc_id", "good", "content", "facts"])
+    rows = (picked.select("doc_id", "text", "source", "lang", "good")
+            .mapInArrow(run, "doc_id long, good int, content binary, facts binary").toArrow())
+    # The same order whichever way the rows arrived.
+    order = np.argsort(rows.column("doc_id").to_numpy())[np.random.Generator(np.random.PCG64(3)).permutation(rows.num_rows)]
+    views = []
+    for name, kind, width in (("content", np.float16, TRIGRAMS), ("facts", np.float32, _FACTS + _NAMES)):
+        view = np.zeros((rows.num_rows, width), kind)
+        for at, row in zip(order.argsort(), rows.column(name)):
+            view[at] = np.frombuffer(row.as_buffer(), kind)
+        views.append(view)
+    return views, rows.column("good").to_numpy().astype(np.float32)[order]
+
+
 def train(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED, unlabelled: int = UNLABELLED) -> CoTrained | None:
     """Train on at most ``labelled`` labelled and ``unlabelled`` other documents, chosen by a hash of their id.
 
@@ -155,23 +181,11 @@ def train(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED, unlabell
     others = (docs.select(F.col("doc_id").cast("long").alias("doc_id")).orderBy(shuffled("doc_id", seed=1), "doc_id").limit(unlabelled)
               .select("doc_id", F.lit(None).cast("int").alias("good")))
     picked = chosen.union(others).groupBy("doc_id").agg(F.max("good").alias("good"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            content, facts = features(batch)
-            pack = lambda x: pa.array([r.tobytes() for r in x], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(4), pack(content.astype(np.float16)), pack(facts)],
-                                             ["doc_id", "good", "content", "facts"])
     # Both samples are bounded, so they can be sent to every executor and their features to the driver.
-    rows = (docs.select(*_columns(docs)).join(F.broadcast(picked), "doc_id").select("doc_id", "text", "source", "lang", "good")
-            .mapInArrow(run, "doc_id long, good int, content binary, facts binary").toArrow().sort_by("doc_id"))
-    order = np.random.Generator(np.random.PCG64(3)).permutation(rows.num_rows)
-    unpack = lambda name, kind: np.array([np.frombuffer(x, kind) for x in rows.column(name).to_pylist()], np.float32)[order]
-    good = rows.column("good").to_numpy().astype(np.float32)[order]
+    views, good = _sampled_views(docs.select(*_columns(docs)).join(F.broadcast(picked), "doc_id"))
     has = ~np.isnan(good)
     if min((good[has] == 1).sum(), (good[has] == 0).sum()) < 4:
         return None
-    views = unpack("content", np.float16), unpack("facts", np.float32)
     return CoTrained.fit(tuple(v[has] for v in views), good[has], tuple(v[~has] for v in views))
 
 
