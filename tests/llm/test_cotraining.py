@@ -15,3 +15,15 @@ def test_without_labels_all_documents_stay(spark):
     docs = spark.createDataFrame([(1, None, None, None), (2, "", "a", "en")], "doc_id long, text string, source string, lang string")
     labels = spark.createDataFrame([(1, None), (2, 1)], "doc_id long, quality int")
     assert sorted(map(tuple, score_documents(docs, train(docs, labels)).collect())) == [(1, None, True), (2, None, True)]
+
+
+def test_empty_corpus_and_repeated_rows(spark):
+    schema = "doc_id long, text string, source string, lang string, good int, score double"
+    labels = spark.createDataFrame([(k, k % 2) for k in range(1, 21)], "doc_id long, quality int")
+    empty = spark.createDataFrame([], schema)
+    assert score_documents(empty, train(empty, labels)).count() == 0
+    # Made-up rows with columns named like the results; every document stands twice.
+    rows = [(k, "plain words about rivers" if k % 2 else "$$$ 111 $$$", None, "en", 5, 5.0) for k in range(1, 21)] * 2
+    docs = spark.createDataFrame(rows, schema)
+    scored = score_documents(docs, train(docs, labels)).collect()
+    assert len(scored) == 40 and all(r.kept == (r.doc_id % 2 == 1) for r in scored)
