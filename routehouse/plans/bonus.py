@@ -19,14 +19,15 @@ LATE_COMMIT_SECONDS = 60
 ORDER_BUCKETS = 4096
 
 
-def _events(spark: SparkSession, source_dir: str, event_type: str) -> DataFrame:
+def typed_events(spark: SparkSession, source_dir: str, event_type: str) -> DataFrame:
+    """Outbox events of one type whose value is a JSON object."""
     events = outbox_events(read_raw(spark, source_dir, "bonus_outbox"))
     return events.where((F.col("event_type") == event_type) & F.col("value").isNotNull())
 
 
 def bonus_points_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bonus points granted and spent per bonus user and month, from the transactions."""
-    tx = _events(spark, source_dir, "bonus_transaction").where(F.col("user_id").isNotNull())
+    tx = typed_events(spark, source_dir, "bonus_transaction").where(F.col("user_id").isNotNull())
     v = F.col("value")
 
     def amount(name: str):
@@ -41,13 +42,18 @@ def bonus_points_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
                     F.round("_spent", 2).cast("decimal(20,2)").alias("bonus_spent")))
 
 
-def bonus_latest_balance(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each bonus user's latest balance and when it was set (null when never set)."""
-    changes = (_events(spark, source_dir, "user_balance_change")
+def latest_balances(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each bonus user's latest balance event: ``user_id, id, event_ts, balance``."""
+    changes = (typed_events(spark, source_dir, "user_balance_change")
                .select("user_id", "id", "event_ts", J.money(J.field(F.col("value"), "balance")).alias("balance"),
                        J.number(J.field(F.col("value"), "balance")).alias("_numeric"))
                .where(F.col("user_id").isNotNull() & F.col("_numeric").isNotNull()).drop("_numeric"))
-    latest = last_per_key(changes, ["user_id"], ["event_ts", "id"])
+    return last_per_key(changes, ["user_id"], ["event_ts", "id"])
+
+
+def bonus_latest_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each bonus user's latest balance and when it was set (null when never set)."""
+    latest = latest_balances(spark, source_dir)
     users = read_raw(spark, source_dir, "bonus_users")
     return (users.join(latest, users["id"] == latest["user_id"], "left")
             .select(users["id"].alias("user_id"), "order_user_id", "balance",
@@ -56,7 +62,7 @@ def bonus_latest_balance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def bonus_rank_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Versions of each bonus user's rank, valid from the event that set it."""
-    events = (_events(spark, source_dir, "user_rank")
+    events = (typed_events(spark, source_dir, "user_rank")
               .select("user_id", "id", "event_ts", J.integer(J.field(F.col("value"), "rank_id")).alias("rank_id"))
               .where(F.col("user_id").isNotNull() & F.col("rank_id").isNotNull()))
     starts = change_rows(events, "user_id", ["event_ts", "id"], "rank_id")
@@ -112,7 +118,7 @@ def bonus_event_volume(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def outbox_event_decode(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bonus transactions decoded into one typed row per purchased product."""
-    tx = _events(spark, source_dir, "bonus_transaction")
+    tx = typed_events(spark, source_dir, "bonus_transaction")
     v = F.col("value")
     products = F.try_variant_get(J.field(v, "product_payments"), "$", "array<variant>")
     rows = tx.select(F.col("id").alias("event_id"), "user_id",
@@ -303,7 +309,7 @@ FROM w WHERE epoch_us(prior_max_ts) - epoch_us(event_ts) > 60000000
 """
 
 # Outbox values that parse as JSON objects, with an integer user id (number or integer text).
-_OUTBOX_OBJECTS = """
+OUTBOX_OBJECTS_SQL = """
   SELECT id, event_ts, event_type, event_value AS v,
          CASE WHEN json_type(event_value, '$.user_id') IN ('UBIGINT', 'BIGINT', 'VARCHAR')
                AND regexp_full_match(trim(event_value->>'$.user_id'), '[+-]?[0-9]+')
@@ -313,25 +319,25 @@ _OUTBOX_OBJECTS = """
 """
 
 
-def _amount(path: str) -> str:
+def outbox_amount_sql(path: str) -> str:
     return (f"CASE WHEN json_type(v, '{path}') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'VARCHAR') "
             f"THEN TRY_CAST(trim(v->>'{path}') AS DECIMAL(38,12)) END")
 
 
 BONUS_POINTS_MONTHLY_SQL = f"""
-WITH tx AS ({_OUTBOX_OBJECTS})
+WITH tx AS ({OUTBOX_OBJECTS_SQL})
 SELECT user_id, CAST(date_trunc('month', event_ts) AS DATE) AS month, count(*) AS transactions,
-       CAST(round(sum(coalesce({_amount('$.payment_sum')}, 0)), 2) AS DECIMAL(20,2)) AS payment_sum,
-       CAST(round(sum(coalesce({_amount('$.bonus_grant')}, 0)), 2) AS DECIMAL(20,2)) AS bonus_granted,
-       CAST(round(sum(coalesce({_amount('$.bonus_payment')}, 0)), 2) AS DECIMAL(20,2)) AS bonus_spent
+       CAST(round(sum(coalesce({outbox_amount_sql('$.payment_sum')}, 0)), 2) AS DECIMAL(20,2)) AS payment_sum,
+       CAST(round(sum(coalesce({outbox_amount_sql('$.bonus_grant')}, 0)), 2) AS DECIMAL(20,2)) AS bonus_granted,
+       CAST(round(sum(coalesce({outbox_amount_sql('$.bonus_payment')}, 0)), 2) AS DECIMAL(20,2)) AS bonus_spent
 FROM tx WHERE event_type = 'bonus_transaction' AND user_id IS NOT NULL
 GROUP BY 1, 2
 """
 
 BONUS_LATEST_BALANCE_SQL = f"""
 WITH ch AS (
-  SELECT id, event_ts, user_id, {_amount('$.balance')} AS balance
-  FROM ({_OUTBOX_OBJECTS}) WHERE event_type = 'user_balance_change'),
+  SELECT id, event_ts, user_id, {outbox_amount_sql('$.balance')} AS balance
+  FROM ({OUTBOX_OBJECTS_SQL}) WHERE event_type = 'user_balance_change'),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY event_ts DESC, id DESC) AS rn
   FROM ch WHERE user_id IS NOT NULL AND balance IS NOT NULL)
@@ -346,7 +352,7 @@ WITH ev AS (
          CASE WHEN regexp_full_match(trim(v->>'$.rank_id'), '[+-]?[0-9]+')
                AND json_type(v, '$.rank_id') IN ('UBIGINT', 'BIGINT', 'VARCHAR')
               THEN TRY_CAST(trim(v->>'$.rank_id') AS INTEGER) END AS rank_id
-  FROM ({_OUTBOX_OBJECTS}) WHERE event_type = 'user_rank'),
+  FROM ({OUTBOX_OBJECTS_SQL}) WHERE event_type = 'user_rank'),
 seq AS (
   SELECT *, lag(rank_id) OVER (PARTITION BY user_id ORDER BY event_ts, id) AS prev_rank,
          row_number() OVER (PARTITION BY user_id ORDER BY event_ts, id) AS rn
@@ -359,7 +365,7 @@ FROM starts s LEFT JOIN bonus_ranks r ON r.id = s.rank_id
 """
 
 OUTBOX_EVENT_DECODE_SQL = f"""
-WITH tx AS (SELECT * FROM ({_OUTBOX_OBJECTS}) WHERE event_type = 'bonus_transaction'
+WITH tx AS (SELECT * FROM ({OUTBOX_OBJECTS_SQL}) WHERE event_type = 'bonus_transaction'
             AND json_type(v, '$.product_payments') = 'ARRAY'),
 items AS (
   SELECT id, user_id, v, pos, json_extract(v, '$.product_payments[' || pos || ']') AS e
@@ -394,7 +400,7 @@ t AS (
   SELECT order_id, CAST(date_trunc('month', min(event_ts)) AS DATE) AS tx_month FROM (
     SELECT CASE WHEN json_type(v, '$.order_id') NOT IN ('OBJECT', 'ARRAY', 'NULL') THEN v->>'$.order_id' END AS order_id,
            event_ts
-    FROM ({_OUTBOX_OBJECTS}) WHERE event_type = 'bonus_transaction')
+    FROM ({OUTBOX_OBJECTS_SQL}) WHERE event_type = 'bonus_transaction')
   WHERE order_id IS NOT NULL GROUP BY order_id)
 SELECT coalesce(o.order_month, t.tx_month) AS month,
        count(o.order_id) AS closed_orders, count(t.order_id) AS transactions,

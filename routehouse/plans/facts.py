@@ -193,7 +193,7 @@ def delivery_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 # Reference SQL (DuckDB, raw tables as views) for the delivery fact.  An order enters the order fact when
 # it has a first status and its user and restaurant each have a named version (the as-of lookup then always
 # resolves); couriers resolve as of the delivery time, else to their earliest version.
-_DELIVERY_CTES = """
+DELIVERY_CTES = """
 WITH user_keys AS (
   SELECT DISTINCT doc->'$._id'->>'$."$oid"' AS k FROM user_docs
   WHERE json_valid(doc) AND json_type(doc) = 'OBJECT' AND json_type(doc->'$._id', '$."$oid"') = 'VARCHAR'
@@ -247,11 +247,13 @@ typed AS (
             CASE WHEN abs(tip_exact) < 1000000000000 THEN CAST(tip_exact AS DECIMAL(14,2)) END AS tip_sum
   FROM recs WHERE delivery_ts IS NOT NULL)"""
 
-FACT_DELIVERIES_SQL = _DELIVERY_CTES + """,
+PASSING_DELIVERIES_CTES = DELIVERY_CTES + """,
 passing AS (
   SELECT t.* FROM typed t
   WHERE t.rate IS NOT NULL AND t.sum IS NOT NULL AND t.tip_sum IS NOT NULL AND t.address IS NOT NULL
-    AND t.order_id IN (SELECT k FROM order_keys) AND t.courier_id IN (SELECT courier_id FROM first_versions)),
+    AND t.order_id IN (SELECT k FROM order_keys) AND t.courier_id IN (SELECT courier_id FROM first_versions))"""
+
+FACT_DELIVERIES_SQL = PASSING_DELIVERIES_CTES + """,
 resolved AS (
   SELECT p.*, coalesce(v.startdate, f.first_start) AS courier_version_start
   FROM passing p
@@ -266,7 +268,7 @@ FROM ranked WHERE rn = 1
 """
 
 # Reference SQL (DuckDB): valid delivery records that cannot enter the fact, by first failing check.
-DELIVERY_REJECTS_SQL = _DELIVERY_CTES + """,
+DELIVERY_REJECTS_SQL = DELIVERY_CTES + """,
 reasons AS (
   SELECT delivery_id,
          CASE WHEN rate IS NULL THEN 'bad_rate'

@@ -364,7 +364,7 @@ FROM f FULL JOIN l USING (settlement_year, settlement_month)
 """)
 
 
-def _sql_date(doc: str, path: str) -> str:
+def sql_date(doc: str, path: str) -> str:
     """DuckDB expression for an Extended-JSON date at ``path`` (ISO text or epoch milliseconds)."""
     wrapper = f"{doc}->'{path}'"
     return (f"CASE json_type({wrapper}, '$.\"$date\"') "
@@ -383,8 +383,8 @@ LATEST_ORDERS_SQL = f"""
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY update_ts DESC, bonus_grant DESC NULLS LAST) AS rn
     FROM (
-      SELECT doc->'$._id'->>'$."$oid"' AS order_id, {_sql_date('doc', '$.update_ts')} AS update_ts,
-             {_sql_date('doc', '$.date')} AS order_date,
+      SELECT doc->'$._id'->>'$."$oid"' AS order_id, {sql_date('doc', '$.update_ts')} AS update_ts,
+             {sql_date('doc', '$.date')} AS order_date,
              CASE WHEN json_type(doc, '$.final_status') = 'VARCHAR' THEN doc->>'$.final_status' END AS final_status,
              CASE WHEN json_type(doc->'$.restaurant.id', '$."$oid"') = 'VARCHAR'
                   THEN doc->'$.restaurant.id'->>'$."$oid"' END AS restaurant_id,
@@ -458,12 +458,12 @@ menus AS (
   SELECT * FROM (
     SELECT doc->'$._id'->>'$."$oid"' AS restaurant_id, doc,
            row_number() OVER (PARTITION BY doc->'$._id'->>'$."$oid"'
-                              ORDER BY {_sql_date('doc', '$.update_ts')} DESC,
+                              ORDER BY {sql_date('doc', '$.update_ts')} DESC,
                                        CASE WHEN json_type(doc, '$.name') = 'VARCHAR' THEN doc->>'$.name' END
                                        DESC NULLS LAST) AS rn
     FROM restaurant_docs
     WHERE json_valid(doc) AND json_type(doc) = 'OBJECT' AND json_type(doc->'$._id', '$."$oid"') = 'VARCHAR'
-      AND {_sql_date('doc', '$.update_ts')} IS NOT NULL)
+      AND {sql_date('doc', '$.update_ts')} IS NOT NULL)
   WHERE rn = 1),
 menu_names AS (
   SELECT restaurant_id, item_id, max(menu_name) AS menu_name FROM (

@@ -1,8 +1,8 @@
 """The warehouse: raw (stg), detail (dds) and mart (cdm) layers, loaded by day or by range.
 
 One routine, ``load_range``, stages the five feeds for a time range, maintains
-the address, time and three history dimensions, then loads the order and
-delivery facts whose staged time falls in the range.  A daily load is
+the address, time and three history dimensions, loads the order and delivery
+facts whose staged time falls in the range, then the ledger of its months.  A daily load is
 ``load_range(day, day)``; a backfill is one pass over a whole range.
 
 Every write is safe to repeat: appends first anti-join the stored keys, and the
@@ -21,16 +21,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routehouse.functions import jsonpaths as J
-from routehouse.functions.timeparts import ntz, time_of_day
+from routehouse.functions.timeparts import month_start, ntz, time_of_day
 from routehouse.operators.checks import duplicate_keys, null_rows, require_empty
 from routehouse.operators.dedup import change_rows, first_per_key, insert_if_absent, last_per_key
-from routehouse.operators.history import asof_join, close_versions, versions_from_runs, with_validity
+from routehouse.operators.history import asof_join, close_versions, current_versions, versions_from_runs, with_validity
 from routehouse.operators.keys import assign_ids
 from routehouse.plans.dimensions import time_rules
 from routehouse.plans.facts import FETCH_ORDER
 from routehouse.plans.histories import courier_lookup, restaurant_lookup, user_lookup
 from routehouse.plans.staging import staged_orders
-from routehouse.plans.ledger import LEDGER_COLUMNS, tariff
+from routehouse.plans.ledger import LEDGER_COLUMNS, monthly_ledger, price_deliveries, tariff
 from routehouse.session import job_folder
 from routehouse.sinks import append, current_path, exists, read_current, replace_table
 from routehouse.sources.raw import read_raw
@@ -90,6 +90,8 @@ TABLES = (
                                                      "decimal(14,2)", "decimal(14,2)"]))),
 )
 HISTORIES = ("dm_couriers", "dm_restaurants", "dm_users")
+# Tables published as whole generations; the others only grow.
+REPLACED = (*HISTORIES, "dm_courier_ledger", "couriers_ratings_revenue")
 
 
 @dataclass
@@ -111,7 +113,7 @@ class Warehouse:
     def read(self, layer: str, name: str) -> DataFrame:
         """Current contents (an empty frame of the right schema before the first write)."""
         path = self.path(layer, name)
-        if name in HISTORIES or name == "couriers_ratings_revenue":
+        if name in REPLACED:
             df = read_current(self.spark, path)
         else:
             df = self.spark.read.parquet(path) if exists(self.spark, path) else None
@@ -150,7 +152,7 @@ class Warehouse:
                 if read_current(spark, path) is None:
                     replace_table(spark, tariff(spark), path)
                 location = current_path(spark, path)
-            elif name in HISTORIES:
+            elif name in REPLACED:
                 if read_current(spark, path) is None:
                     replace_table(spark, spark.createDataFrame([], cols), path)
                 location = current_path(spark, path)
@@ -428,6 +430,24 @@ def load_deliveries(wh: Warehouse, lo: datetime, hi: datetime, first: bool) -> N
     rows.unpersist()
 
 
+def load_ledger(wh: Warehouse, lo: datetime, hi: datetime, first: bool) -> None:
+    """Fill the ledger mart from the stored deliveries, replacing the months that the range touches.
+
+    Other months keep their measures; every month shows the couriers' current names.
+    """
+    def touched(month: Column) -> Column:
+        until = month <= F.lit((hi - timedelta(days=1)).date())
+        return until if first else until & (month >= F.lit(lo.date().replace(day=1)))
+
+    couriers = wh.read("dds", "dm_couriers")
+    fresh = monthly_ledger(price_deliveries(delivery_fact_view(wh).where(touched(month_start("delivery_ts"))),
+                                            tariff(wh.spark)), couriers)
+    names = current_versions(couriers).select("courier_id", "courier_name")
+    stored_month = F.make_date("settlement_year", "settlement_month", F.lit(1))
+    kept = wh.read("cdm", "dm_courier_ledger").where(~touched(stored_month)).drop("courier_name")
+    wh.publish("cdm", "dm_courier_ledger", kept.join(names, "courier_id", "left").select(*LEDGER_COLUMNS).unionByName(fresh))
+
+
 def _order_spans(rows: DataFrame) -> DataFrame:
     """Order fact rows as spans: each row valid until the order's next row."""
     return close_versions(rows.drop("enddate"), "order_key", ["startdate", "id"])
@@ -440,7 +460,7 @@ def _bounds(start: date, end: date) -> tuple[datetime, datetime]:
 
 
 def load_range(wh: Warehouse, source_dir: str, start: date, end: date, first: bool) -> None:
-    """Stage, then load dimensions, then facts, for every staged time in [start, end].
+    """Stage, then load dimensions, facts and the ledger's months, for every staged time in [start, end].
 
     ``first`` also takes everything before ``start`` (the first run of a warehouse).
     Every step adds only what is not stored yet, so a run stopped midway is simply
@@ -458,6 +478,7 @@ def load_range(wh: Warehouse, source_dir: str, start: date, end: date, first: bo
     load_histories(wh)
     load_orders(wh, lo, hi, first)
     load_deliveries(wh, lo, hi, first)
+    load_ledger(wh, lo, hi, first)
 
 
 def load_day(wh: Warehouse, source_dir: str, day: date, first_day: date = FIRST_DAY) -> None:
@@ -517,6 +538,21 @@ def resume_interrupted_backfill(spark: SparkSession, source_dir: str, stops: tup
     return delivery_fact_view(wh)
 
 
+def first_known(versions: DataFrame, key: str, alias: str) -> DataFrame:
+    """When each key's first version began, as ``alias, {alias}_known``."""
+    return versions.groupBy(F.col(key).alias(alias)).agg(F.min("startdate").alias(f"{alias}_known"))
+
+
+def orders_with_known_sides(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged orders with the times their user (``u_known``) and restaurant (``r_known``) were first known."""
+    users = user_lookup(read_raw(spark, source_dir, "user_docs"))
+    restaurants = restaurant_lookup(read_raw(spark, source_dir, "restaurant_feed"))
+    orders = staged_orders(read_raw(spark, source_dir, "order_docs")).select(
+        "object_id", "object_ts", "user_id", "restaurant_id", "first_status")
+    return (orders.join(first_known(users, "user_id", "u"), F.col("user_id") == F.col("u"), "left")
+            .join(first_known(restaurants, "restaurant_id", "r"), F.col("restaurant_id") == F.col("r"), "left"))
+
+
 def daily_load_fact(spark: SparkSession, source_dir: str, start: date = FIRST_DAY,
                     end: date = LAST_DAY) -> DataFrame:
     """The delivery fact that daily loads of every day from ``start`` to ``end``, in order, leave.
@@ -535,17 +571,8 @@ def daily_load_fact(spark: SparkSession, source_dir: str, start: date = FIRST_DA
     def run_day(ts: Column) -> Column:
         return F.greatest(F.to_date(ts), first_day)
 
-    users = user_lookup(read_raw(spark, source_dir, "user_docs"))
-    restaurants = restaurant_lookup(read_raw(spark, source_dir, "restaurant_feed"))
     couriers = courier_lookup(read_raw(spark, source_dir, "courier_feed"))
-
-    def first_known(versions: DataFrame, key: str, alias: str) -> DataFrame:
-        return versions.groupBy(F.col(key).alias(alias)).agg(F.min("startdate").alias(f"{alias}_known"))
-
-    orders = staged_orders(read_raw(spark, source_dir, "order_docs")).select(
-        "object_id", "object_ts", "user_id", "restaurant_id", "first_status")
-    orders = (orders.join(first_known(users, "user_id", "u"), F.col("user_id") == F.col("u"), "left")
-              .join(first_known(restaurants, "restaurant_id", "r"), F.col("restaurant_id") == F.col("r"), "left"))
+    orders = orders_with_known_sides(spark, source_dir)
     # An order row enters the fact at its run if its status, user and restaurant resolve then.
     order_run = run_day("object_ts")
     next_day = F.date_add(order_run, 1).cast("timestamp_ntz")
@@ -571,5 +598,3 @@ def daily_load_fact(spark: SparkSession, source_dir: str, start: date = FIRST_DA
                            ["delivery_id"], list(FETCH_ORDER))
     return chosen.select("delivery_id", "delivery_ts", "order_key", "courier_id", "courier_version_start",
                          "address", "rate", "sum", "tip_sum")
-
-

@@ -6,7 +6,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from routehouse.plans import bonus, dimensions, facts, histories, ledger, quality, reports
+from routehouse.plans import audits, bonus, customers, dimensions, facts, histories, ledger, legacy_orders, quality, reports
 from routehouse.sources.raw import RAW_TABLES
 
 CASES = [
@@ -48,6 +48,11 @@ CASES = [
     (dimensions.courier_rename_log, dimensions.COURIER_RENAME_LOG_SQL),
     (dimensions.user_change_log, dimensions.USER_CHANGE_LOG_SQL),
     (dimensions.check_timestamp_ranges, dimensions.TIMESTAMP_RANGES_SQL),
+    (audits.courier_payout_adjustments, audits.COURIER_PAYOUT_ADJUSTMENTS_SQL),
+    (audits.bonus_balance_drift, audits.BONUS_BALANCE_DRIFT_SQL),
+    (audits.order_delivery_reconciliation, audits.ORDER_DELIVERY_RECONCILIATION_SQL),
+    (customers.customer_profile, customers.CUSTOMER_PROFILE_SQL),
+    (legacy_orders.fact_orders_all_versions, legacy_orders.ORDERS_ALL_VERSIONS_SQL),
 ]
 
 
