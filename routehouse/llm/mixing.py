@@ -1,10 +1,11 @@
-"""Mix sources to target weights by apportioning equal blocks of words.
-
-The mix is cut into blocks of equal size.  Seats in the mix go to sources one by
-one by the highest quotient target / (2 * seats + 1) (Sainte-Laguë), so every
-prefix of the mix - each training shard - holds a whole number of blocks of each
-source close to its share.  A source fills its seats from its own words in a
-seeded random order, starting over when they run out.
+"""Mix sources to target weights by apportioning the mix's words.
+
+Seats in the mix go to sources one by one by the highest quotient
+target / (2 * seats + 1) (Sainte-Laguë), so every prefix of the mix - each
+training shard - holds each source close to its share.  A seat is one word, so
+even the smallest source gets its part of the largest mix.  Seats are counted
+from the common divisor, not listed.  A source fills its seats from its own words
+in a seeded random order, starting over when they run out.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from routehouse.llm.running import running_totals, shuffled
 
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
-BLOCKS = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -41,26 +41,33 @@ def capped_targets(sources: DataFrame, most: int = MOST_REPEATS) -> DataFrame:
                               .otherwise(open_level * F.col("weight"))).drop("_level", "_full"))
 
 
-def seats(sources: DataFrame, blocks: int = BLOCKS) -> DataFrame:
-    """The order in which sources win the mix's blocks: ``seat`` (from 0), ``source``.
+def seats(sources: DataFrame, *prefixes: int) -> DataFrame:
+    """How many of the mix's first seats each source wins: ``prefix`` (position in ``prefixes``), ``source``, ``won``.
 
-    A source's k-th quotient is target / (2k - 1).  With n sources, the blocks are
-    gone before a source wins more than share * (blocks + n / 2), rounded.
+    A source's k-th quotient is target / (2k - 1).  With n sources, each surely wins
+    share * (seats - n / 2), rounded, and at most share * (seats + n / 2), so only
+    the few quotients between are compared, however many seats there are.
     """
-    all_rows = Window.partitionBy()
-    share = F.col("target") / F.sum("target").over(all_rows)
-    most = F.floor(share * (blocks + F.count("*").over(all_rows) / 2) + 0.5).cast("int")
-    claims = (sources.where("target > 0").select("source", "target", share.alias("_share"), most.alias("_most")).where("_most > 0")
-              .withColumn("_k", F.explode(F.sequence(F.lit(1), F.col("_most"))))
-              .withColumn("_quotient", F.col("_share") / (2 * F.col("_k") - 1)))
-    by_quotient = Window.orderBy(F.desc("_quotient"), F.desc("target"), "source")
-    return claims.select("source", (F.row_number().over(by_quotient) - 1).alias("seat")).where(F.col("seat") < blocks)
-
-
-def shard_quotas(sources: DataFrame, shards: int, blocks: int = BLOCKS) -> DataFrame:
-    """Blocks of each source in each of ``shards`` equal shards of the mix."""
-    return (seats(sources, blocks).withColumn("shard", F.floor(F.col("seat") * shards / blocks).cast("int"))
-            .groupBy("shard", "source").agg(F.count("*").alias("blocks")))
+    mix = Window.partitionBy("prefix")
+    share, spare = F.col("target") / F.sum("target").over(mix), F.count("*").over(mix) / 2
+    # One seat of margin on both sides keeps ties and rounding errors among the compared quotients.
+    bounds = (sources.where("target > 0").select("source", "target", F.posexplode(F.array(*(F.lit(n).cast("long") for n in prefixes))).alias("prefix", "_seats"))
+              .withColumn("_sure", F.greatest(F.lit(0), F.floor(share * (F.col("_seats") - spare) + 0.5) - 1).cast("long"))
+              .withColumn("_most", F.floor(share * (F.col("_seats") + spare) + 0.5).cast("long") + 1)
+              .withColumn("_open", F.col("_seats") - F.sum("_sure").over(mix)))
+    claims = (bounds.withColumn("_k", F.explode(F.sequence(F.col("_sure") + 1, F.col("_most"))))
+              .withColumn("_quotient", F.col("target") / (2 * F.col("_k") - 1)))
+    by_quotient = mix.orderBy(F.desc("_quotient"), F.desc("target"), "source")
+    return (claims.withColumn("_wins", F.row_number().over(by_quotient) <= F.col("_open"))
+            .groupBy("prefix", "source").agg((F.first("_sure") + F.count_if("_wins")).alias("won")))
+
+
+def shard_quotas(sources: DataFrame, shards: int, blocks: int) -> DataFrame:
+    """Seats of each source in each of ``shards`` equal shards of a mix of ``blocks`` seats."""
+    ends = [-(-k * blocks // shards) for k in range(1, shards + 1)]
+    before = F.lag("won", 1, 0).over(Window.partitionBy("source").orderBy("prefix"))
+    return (seats(sources, *ends).select(F.col("prefix").alias("shard"), "source", (F.col("won") - before).alias("blocks"))
+            .where("blocks > 0"))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 11) -> DataFrame:
@@ -80,12 +87,13 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int =
     turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
     weight = F.element_at(F.array(*map(F.lit, weights)), (turn % len(weights) + 1).cast("int"))
     targets = keep(capped_targets(sources.withColumn("weight", weight)), "mix-targets")
-    won = seats(targets).groupBy("source").agg(F.count("*").alias("won"))
-    words = F.coalesce(F.round(F.col("won") * F.sum("source_size").over(Window.partitionBy()) / BLOCKS), F.lit(0)).cast("long")
+    count, total = rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    won = seats(targets, total)
+    words = F.coalesce("won", F.lit(0))
     plan = (targets.alias("t").join(won.alias("w"), F.col("t.source").eqNullSafe(F.col("w.source")), "left")
             .select("t.source", "source_size", "target", F.least(words, MOST_REPEATS * F.col("source_size")).alias("words")))
     order = rows.withColumn("_order", shuffled("doc_id", seed=seed))
-    placed = running_totals(order, ["source"], "_order", ["doc_id", "size"], "size", rows.count())
+    placed = running_totals(order, ["source"], "_order", ["doc_id", "size"], "size", count)
     rest = F.expr("words % greatest(source_size, 1)") - F.col("before")
     return (placed.alias("d").join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")))
             .select("doc_id", "size", "source_size", "target",

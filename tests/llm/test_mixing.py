@@ -45,11 +45,18 @@ def test_seats_equal_a_highest_quotient_loop(spark):
     for _ in range(40):
         won[max(votes, key=lambda s: (votes[s] / (2 * won[s] + 1), votes[s]))] += 1
     frame = spark.createDataFrame(list(votes.items()), "source string, target double")
-    got = {r.source: r["count"] for r in seats(frame, 40).groupBy("source").count().collect()}
-    assert got == {s: n for s, n in won.items() if n}
+    assert {r.source: r.won for r in seats(frame, 40).collect()} == won
     quotas = shard_quotas(frame, 4, 40).groupBy("shard").sum("blocks").collect()
     assert sorted(map(tuple, quotas)) == [(k, 10) for k in range(4)]
 
 
+def test_small_sources_beside_a_huge_one_get_their_target(spark):
+    rows = [(k, "w " * 20_000, "huge") for k in range(300)] + [(1000 + k, "w " * (k % 9 + 1), f"s{k}") for k in range(200)]
+    got = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
+    small = got[got.source != "huge"]
+    assert (small.taken == 3 * small["size"]).all()
+    assert got.taken.sum() == got["size"].sum()
+
+
 def test_empty_table(spark):
     assert mix_sources(spark.createDataFrame([], "doc_id long, text string, source string")).collect() == []
