@@ -2,14 +2,14 @@
 
 One classifier sees the text's content as byte trigrams; the other sees the
 page's facts: source, language, length and layout.  Both start from the labelled
-documents.  In each round, each one labels the unlabelled documents it is surest
-of for the other.  Their views are then calibrated on labelled documents held
-out from training, and combined to score the whole corpus.
+documents.  In each round, both go through the whole corpus, and each one labels
+documents that it is sure of for the other.  Their views are then calibrated on
+labelled documents held out from training, and combined to score the whole corpus.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,12 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routehouse.llm.common import read_corpus, text_slices
+from routehouse.llm.common import keep, read_corpus, text_slices
 from routehouse.llm.hashing import word_hashes
 from routehouse.llm.running import shuffled
 
-LABELLED = 3_000
-UNLABELLED = 3_000
+LABELLED = 6_000
+TAUGHT = 6_000
 TRIGRAMS = 2048
 ROUNDS = 3
 _FACTS = 8
@@ -118,24 +118,22 @@ class CoTrained:
         return np.clip(np.column_stack([self.content.logit(content), self.facts.logit(facts)]), -12, 12)
 
     @classmethod
-    def fit(cls, views: tuple[np.ndarray, np.ndarray], good: np.ndarray, pool: tuple[np.ndarray, np.ndarray], rounds: int = ROUNDS) -> CoTrained:
-        """``good`` holds 1 or 0 for each row of ``views``; a quarter of them calibrates."""
-        held = np.arange(len(good)) % 4 == 3
+    def fit(cls, views: tuple[np.ndarray, np.ndarray], good: np.ndarray,
+            teach: Callable[[list[Logistic]], list[tuple[np.ndarray, np.ndarray]]], rounds: int = ROUNDS) -> CoTrained:
+        """``good`` holds 1 or 0 for each row of ``views``; a quarter of each kind calibrates.
+
+        ``teach`` gives each classifier the view and labels of documents that the other one is sure of.
+        """
+        held = np.zeros(len(good), bool)
+        for kind in (0, 1):
+            held[np.flatnonzero(good == kind)[3::4]] = True
         known = [[v[~held]] for v in views]
         labels = [[good[~held]], [good[~held]]]
-        free = np.ones(len(pool[0]), bool)
         models = [Logistic.fit(v[0], good[~held]) for v in known]
         for _ in range(rounds):
-            for teacher, pupil in ((0, 1), (1, 0)):
-                at = np.flatnonzero(free)
-                if not len(at):
-                    continue
-                chance = _sigmoid(models[teacher].logit(pool[teacher][at]))
-                sure = np.flatnonzero((chance > .97) | (chance < .03))
-                sure = sure[np.argsort(-np.abs(chance[sure] - .5), kind="stable")][:max(1, len(at) // (2 * rounds))]
-                known[pupil].append(pool[pupil][at[sure]])
-                labels[pupil].append((chance[sure] > .5).astype(np.float32))
-                free[at[sure]] = False
+            for pupil, (view, label) in enumerate(teach(models)):
+                known[pupil].append(view)
+                labels[pupil].append(label)
             models = [Logistic.fit(np.concatenate(known[k]), np.concatenate(labels[k])) for k in (0, 1)]
         model = cls(*models, models[0])
         model.combined = Logistic.fit(model._views(views[0][held], views[1][held]), good[held], steps=600, decay=1e-2)
@@ -148,7 +146,7 @@ def _columns(docs: DataFrame) -> list:
 
 
 def _sampled_views(picked: DataFrame) -> tuple[list[np.ndarray], np.ndarray]:
-    """Both views of the picked documents, as compact as they were sent, and their labels (NaN: none), in random order."""
+    """Both views of the picked documents, as compact as they were sent, and their labels, in random order."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             content, facts = features(batch)
@@ -168,25 +166,58 @@ def _sampled_views(picked: DataFrame) -> tuple[list[np.ndarray], np.ndarray]:
     return views, rows.column("good").to_numpy().astype(np.float32)[order]
 
 
-def train(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED, unlabelled: int = UNLABELLED) -> CoTrained | None:
-    """Train on at most ``labelled`` labelled and ``unlabelled`` other documents, chosen by a hash of their id.
+def _sure_documents(docs: DataFrame, models: list[Logistic], used: np.ndarray, each: int) -> dict[int, int]:
+    """Documents of the whole corpus that one classifier is sure of, at random: id -> 2 * pupil + label.
+
+    At most ``each`` good and ``each`` bad ones for either pupil, none of them in ``used``.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 512):
+                part = batch.slice(at, 512)
+                ids = part.column(0).to_numpy()
+                free = ~np.isin(ids, used)
+                for teacher, view in enumerate(features(part)):
+                    chance = _sigmoid(models[teacher].logit(view))
+                    sure = free & ((chance > .97) | (chance < .03))
+                    lesson = 2 * (1 - teacher) + (chance[sure] > .5)
+                    yield pa.RecordBatch.from_arrays([pa.array(ids[sure]), pa.array(lesson.astype(np.int32))], ["doc_id", "lesson"])
+    sure = keep(docs.select(*_columns(docs)).where("doc_id IS NOT NULL").mapInArrow(run, "doc_id long, lesson int"), "quality-sure")
+    picked: dict[int, int] = {}
+    for lesson in range(4):
+        for row in sure.where(F.col("lesson") == lesson).orderBy(shuffled("doc_id", seed=lesson), "doc_id").limit(each).collect():
+            picked.setdefault(row.doc_id, lesson)
+    return picked
+
+
+def train(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED, taught: int = TAUGHT) -> CoTrained | None:
+    """Train on at most ``labelled`` labelled documents and ``taught`` others that the classifiers label for each other.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); null and
-    contradictory labels are ignored.  Returns None if fewer than four documents
-    of either kind are labelled.
+    contradictory labels are ignored.  Good and bad documents make up half of the
+    labelled ones each, or as many as there are.  Returns None if fewer than four
+    documents of either kind are labelled.
     """
     known = (labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy(F.col("doc_id").cast("long").alias("doc_id"))
-             .agg(F.min("quality").alias("good"), F.max("quality").alias("_max")).where("good = _max").drop("_max"))
-    chosen = known.orderBy(shuffled("doc_id"), "doc_id").limit(labelled)
-    others = (docs.select(F.col("doc_id").cast("long").alias("doc_id")).orderBy(shuffled("doc_id", seed=1), "doc_id").limit(unlabelled)
-              .select("doc_id", F.lit(None).cast("int").alias("good")))
-    picked = chosen.union(others).groupBy("doc_id").agg(F.max("good").alias("good"))
-    # Both samples are bounded, so they can be sent to every executor and their features to the driver.
-    views, good = _sampled_views(docs.select(*_columns(docs)).join(F.broadcast(picked), "doc_id"))
-    has = ~np.isnan(good)
-    if min((good[has] == 1).sum(), (good[has] == 0).sum()) < 4:
+             .agg(F.min("quality").cast("int").alias("good"), F.max("quality").alias("_max")).where("good = _max").drop("_max"))
+    there = {r["good"]: r["count"] for r in known.groupBy("good").count().collect()}
+    bad, good = (known.where(F.col("good") == kind).orderBy(shuffled("doc_id"), "doc_id")
+                 .limit(max(labelled // 2, labelled - there.get(1 - kind, 0))) for kind in (0, 1))
+    # All samples are bounded, so they can be sent to every executor and their features to the driver.
+    sample = lambda picked: _sampled_views(docs.select(*_columns(docs)).join(F.broadcast(picked), "doc_id"))
+    chosen = bad.union(good).toPandas()
+    views, good = sample(docs.sparkSession.createDataFrame(list(zip(chosen.doc_id.tolist(), chosen.good.tolist())), "doc_id long, good int"))
+    if min((good == 1).sum(), (good == 0).sum()) < 4:
         return None
-    return CoTrained.fit(tuple(v[has] for v in views), good[has], tuple(v[~has] for v in views))
+    used = chosen.doc_id.to_numpy(np.int64)
+
+    def teach(models: list[Logistic]) -> list[tuple[np.ndarray, np.ndarray]]:
+        nonlocal used
+        picked = _sure_documents(docs, models, used, taught // (4 * ROUNDS))
+        used = np.concatenate([used, np.array(list(picked), np.int64)])
+        seen, lesson = sample(docs.sparkSession.createDataFrame(list(picked.items()), "doc_id long, good int"))
+        return [(seen[pupil][lesson // 2 == pupil], lesson[lesson // 2 == pupil] % 2) for pupil in (0, 1)]
+    return CoTrained.fit(tuple(views), good, teach)
 
 
 def score_documents(docs: DataFrame, model: CoTrained | None, least: float = 0.3) -> DataFrame:

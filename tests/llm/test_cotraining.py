@@ -27,3 +27,12 @@ def test_empty_corpus_and_repeated_rows(spark):
     docs = spark.createDataFrame(rows, schema)
     scored = score_documents(docs, train(docs, labels)).collect()
     assert len(scored) == 40 and all(r.kept == (r.doc_id % 2 == 1) for r in scored)
+
+
+def test_rare_bad_labels_are_all_used(spark):
+    # Made-up texts; one in a hundred is bad.
+    rows = [(k, f"$$$ {k} 111 $$$" if k % 100 == 0 else f"plain words about river {k}", None, "en") for k in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    labels = spark.createDataFrame([(k, int(k % 100 != 0)) for k in range(800)], "doc_id long, quality int")
+    scored = score_documents(docs, train(docs, labels, 40)).collect()
+    assert {r.doc_id for r in scored if not r.kept} == set(range(0, 800, 100))
