@@ -2,10 +2,10 @@
 
 Records are ordered by a hash of their text, so equal texts stay together.  A
 size-weighted sample of these keys gives splitters for ranges of about equal
-bytes; ranges that a much-repeated text makes overfull are subdivided.  Running
-sizes over the ranges then cut the order into shards at exact byte positions.
-The few records that are large against a shard are dealt first, largest to the
-emptiest shard, so none of them can sit on a cut.
+bytes.  Running sizes over the ranges then cut the order into shards at exact byte
+positions.  The few texts that are large against a shard, with all their copies,
+are dealt first, largest to the emptiest shard, so none of them can sit on a cut.
+Only a text whose copies don't fit one shard is split, into shards' full.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from routehouse.llm.common import keep, parts, read_corpus
-from routehouse.llm.running import shuffled
+from routehouse.llm.running import running_totals, shuffled
 
 RECORD_BYTES = 16
 LARGE = 50
@@ -68,7 +68,7 @@ def shard_by_size(docs: DataFrame, shards: int) -> DataFrame:
 
     ``docs`` has ``doc_id`` (unique, not null) and ``text``; other columns are
     ignored.  A record weighs its UTF-8 bytes (null: none) plus 16.  Equal texts
-    share a shard unless together they exceed a fiftieth of one.  Returns
+    share a shard unless together they exceed an even share of the bytes.  Returns
     ``doc_id``, ``size``, ``text_crc32``, ``shard`` and ``slot``, which counts from
     0 without gaps in each shard.
     """
@@ -77,43 +77,50 @@ def shard_by_size(docs: DataFrame, shards: int) -> DataFrame:
                             F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("key")), "shard-records")
     count, total = rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     limit = max(1, total // (shards * LARGE))
-    # Fewer than shards * LARGE records can be this large, whatever the corpus.
-    large = rows.where(F.col("size") > limit).orderBy(F.desc("size"), "doc_id").select("doc_id", "size", "text_crc32").collect()
-    chosen, held = _deal_large([r["size"] for r in large], shards)
+    # Fewer than shards * LARGE texts can be this large with their copies, whatever the corpus.
+    large = (rows.groupBy("key", "size").agg(F.count("*").alias("copies")).where(F.col("size") * F.col("copies") > limit)
+             .orderBy("key", "size").collect())
+    pieces = []
+    for key, size, copies in large:
+        each = max(1, total // shards // size)
+        pieces += [(key, size, each, at // each, min(each, copies - at)) for at in range(0, copies, each)]
+    pieces.sort(key=lambda p: -p[1] * p[4])
+    chosen, held = _deal_large([p[1] * p[4] for p in pieces], shards)
     seen = [0] * shards
     dealt = []
-    for row, shard in zip(large, chosen):
-        dealt.append((*row, shard, seen[shard]))
-        seen[shard] += 1
-    small = rows.where(F.col("size") <= limit)
+    for (key, size, each, piece, copies), shard in zip(pieces, chosen):
+        dealt.append((key, size, each, piece, shard, seen[shard]))
+        seen[shard] += copies
+    deal = F.broadcast(docs.sparkSession.createDataFrame(dealt, "key long, size long, _each long, _piece long, shard int, _slot long"))
+    heavy = deal.where("_piece = 0").select("key", "size", "_each")
+    copies = running_totals(rows.join(F.broadcast(heavy), ["key", "size"]).withColumn("_order", shuffled("doc_id")), ["key", "size"], "_order", ["doc_id"],
+                            "size", sum(r["copies"] for r in large))
+    dealt_rows = (copies.withColumn("_piece", F.expr("place div _each")).join(deal.drop("_each"), ["key", "size", "_piece"])
+                  .select("doc_id", "size", "text_crc32", "shard", (F.col("_slot") + F.col("place") % F.col("_each")).alias("slot")))
+    small = rows.join(F.broadcast(heavy), ["key", "size"], "left_anti")
     left = total - sum(held)
     cuts = np.cumsum(_room(held, left))[:-1].tolist()
 
     ranges = max(4 * shards, parts(count, ROWS_PER_RANGE))
     ranged = keep(_ranged(small, _splitters(small, ranges, left)), "shard-ranges")
-    full = ranged.groupBy("range").agg(F.sum("size").alias("_bytes"))
-    subdivided = (ranged.join(full, "range").withColumn("part", F.pmod(shuffled("doc_id"), F.greatest(
-        F.lit(1), F.floor(F.col("_bytes") * ranges / (2 * max(left, 1)))))).drop("_bytes"))
-    whole = Window.partitionBy("range", "part", "key")
-    inside = Window.partitionBy("range", "part").orderBy("key", "doc_id")
-    running = (subdivided.withColumn("_row", F.row_number().over(inside) - 1)
+    whole, inside = Window.partitionBy("range", "key"), Window.partitionBy("range").orderBy("key", "doc_id")
+    running = (ranged.withColumn("_row", F.row_number().over(inside) - 1)
                .withColumn("_in", F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
-               .withColumn("_group", F.sum("size").over(whole)).withColumn("_group_in", F.min("_in").over(whole)))
-    order = Window.orderBy("range", "part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (subdivided.groupBy("range", "part").agg(F.sum("size").alias("_sum"), F.count("*").alias("_count"))
-              .select("range", "part", F.coalesce(F.sum("_sum").over(order), F.lit(0)).alias("_from"),
+               .withColumn("_middle", F.min("_in").over(whole) + F.sum("size").over(whole) / 2))
+    order = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (ranged.groupBy("range").agg(F.sum("size").alias("_sum"), F.count("*").alias("_count"))
+              .select("range", F.coalesce(F.sum("_sum").over(order), F.lit(0)).alias("_from"),
                       F.coalesce(F.sum("_count").over(order), F.lit(0)).alias("_first")))
-    together = F.col("_group") <= limit
-    middle = F.col("_from") + F.when(together, F.col("_group_in") + F.col("_group") / 2).otherwise(F.col("_in") + F.col("size") / 2)
+    middle = F.col("_from") + F.col("_middle")
     shard = sum((F.when(middle > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
-    placed = keep(running.join(starts, ["range", "part"])
+    placed = keep(running.join(starts, "range")
                   .select("doc_id", "size", "text_crc32", shard.cast("int").alias("shard"), (F.col("_row") + F.col("_first")).alias("_place")),
                   "shard-places")
     first = placed.groupBy("shard").agg(F.min("_place").alias("_start"))
     taken = F.element_at(F.array(*map(F.lit, seen)), F.col("shard") + 1)
     slots = placed.join(first, "shard").select("doc_id", "size", "text_crc32", "shard",
                                                (F.col("_place") - F.col("_start") + taken).cast("long").alias("slot"))
-    return slots.union(docs.sparkSession.createDataFrame(dealt, "doc_id long, size long, text_crc32 long, shard int, slot long"))
+    return slots.union(dealt_rows)
 
 
 def sharded_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -34,6 +34,18 @@ def test_equal_texts_share_a_shard(spark):
     assert (got.groupby("text_crc32")["shard"].nunique() == 1).all()
 
 
+def test_only_a_text_too_large_for_a_shard_is_split(spark):
+    rows = [(k, f"text {k % 900} " * 12) for k in range(2700)] + [(5000 + k, "the same text" * 10) for k in range(1400)]
+    rows += [(9000 + k, "long" * 3_000) for k in range(2)]
+    got = check(spark, rows, 10)
+    spread = got.groupby("text_crc32")["shard"].nunique()
+    hot = zlib.crc32(b"the same text" * 10)
+    assert (spread.drop(hot) == 1).all()
+    assert spread[hot] == -(-got[got.text_crc32 == hot]["size"].sum() * 10 // got["size"].sum())
+    sizes = got.groupby("shard")["size"].sum()
+    assert len(sizes) == 10 and sizes.max() - sizes.min() <= sizes.mean() * .05
+
+
 def test_few_or_no_records(spark):
     check(spark, [(1, "a"), (2, "b")], 5)
     assert shard_by_size(spark.createDataFrame([], "doc_id long, text string"), 5).collect() == []
