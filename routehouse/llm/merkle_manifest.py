@@ -36,6 +36,7 @@ class Manifest:
     subroots: DataFrame
     top_records: list[DataFrame]
     root: str | None
+    levels: int
 
 
 def leaf_digest(values: list[Column]) -> Column:
@@ -66,37 +67,39 @@ def _placed(nodes: DataFrame, order: list[str], name: str) -> DataFrame:
             .drop("_range", "_at", "_shift"))
 
 
-def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        digests = []
-        for size, children in zip(batch.column("size").to_pylist(), batch.column("children").to_pylist()):
-            level, nodes = 0, children
-            # The last record of a tree ends at its root; all others are equally high.
-            while len(nodes) > 1 or size > 1 << LEVELS and level < LEVELS:
-                level, nodes = level + 1, _above(nodes)
-            digests.append(nodes[0])
-        size = pa.array([-(-s // (1 << LEVELS)) for s in batch.column("size").to_pylist()], pa.int64())
-        yield pa.RecordBatch.from_arrays([batch.column("tree"), batch.column("place"), pa.array(digests, pa.string()), size,
-                                          batch.column("children")], ["tree", "place", "digest", "size", "children"])
+def _fold(levels: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            digests = []
+            for size, nodes in zip(batch.column("size").to_pylist(), batch.column("children").to_pylist()):
+                level = 0
+                # The last record of a tree ends at its root; all others are equally high.
+                while len(nodes) > 1 or size > 1 << levels and level < levels:
+                    level, nodes = level + 1, _above(nodes)
+                digests.append(nodes[0])
+            size = pa.array([-(-s // (1 << levels)) for s in batch.column("size").to_pylist()], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column("tree"), batch.column("place"), pa.array(digests, pa.string()), size,
+                                              batch.column("children")], ["tree", "place", "digest", "size", "children"])
+    return run
 
 
-def _grown(nodes: DataFrame, name: str) -> tuple[list[DataFrame], DataFrame]:
+def _grown(nodes: DataFrame, levels: int, name: str) -> tuple[list[DataFrame], DataFrame]:
     """Build the trees over ``nodes`` (tree, place, digest, size): (records by height, roots)."""
     records = []
     largest = nodes.agg(F.max("size")).first()[0] or 0
     while largest > 1:
         children = F.transform(F.sort_array(F.collect_list(F.struct("place", "digest"))), lambda n: n["digest"])
-        groups = (nodes.groupBy("tree", "size", F.shiftright("place", LEVELS).alias("_place")).agg(children.alias("children"))
+        groups = (nodes.groupBy("tree", "size", F.shiftright("place", levels).alias("_place")).agg(children.alias("children"))
                   .withColumnRenamed("_place", "place"))
-        grown = keep(groups.mapInArrow(_fold, f"{NODE}, size bigint, children array<string>"), f"{name}-{len(records)}")
+        grown = keep(groups.mapInArrow(_fold(levels), f"{NODE}, size bigint, children array<string>"), f"{name}-{len(records)}")
         # A tree that is finished already has one node, which stays as it is.
         records.append(grown.where("size(children) > 1 OR digest != children[0]").select("digest", "children").dropDuplicates(["digest"]))
         nodes = grown.drop("children")
-        largest = -(-largest // (1 << LEVELS))
+        largest = -(-largest // (1 << levels))
     return records, nodes
 
 
-def build_manifest(docs: DataFrame, received: Mapping[str, str] | None = None) -> Manifest:
+def build_manifest(docs: DataFrame, received: Mapping[str, str] | None = None, levels: int = LEVELS) -> Manifest:
     """Build the tree over all rows of ``docs``.
 
     ``docs`` has ``doc_id``, ``source``, ``lang``, ``n_chars`` and ``text``, all of
@@ -104,6 +107,7 @@ def build_manifest(docs: DataFrame, received: Mapping[str, str] | None = None) -
     one doc_id are in order of their digests; null comes first among doc_ids and
     languages.  ``received`` names, for any of the fields, another column with the
     value that somebody received and wants to check; other columns are ignored.
+    A record spans ``levels`` levels of the tree.
     """
     received = received or {}
     language = F.concat(F.lit("="), "lang")  # sorts and groups after the empty text, which stands for null
@@ -112,19 +116,19 @@ def build_manifest(docs: DataFrame, received: Mapping[str, str] | None = None) -
                               leaf_digest([F.col(received.get(f, f)) for f in FIELDS]).alias("received"),
                               F.monotonically_increasing_id().alias("_row")), "manifest-leaves")
     leaves = keep(_placed(leaves, ["doc_id", "digest", "_row"], "manifest-order").drop("_row"), "manifest-places")
-    records, subroots = _grown(leaves.select("tree", "place", "digest", "size"), "manifest-records")
+    records, subroots = _grown(leaves.select("tree", "place", "digest", "size"), levels, "manifest-records")
     trees = subroots.select(F.lit("").alias("tree"), F.col("tree").alias("below"), "digest")
     subroots = keep(_placed(trees, ["below"], "manifest-trees"), "manifest-subroots")
-    top_records, top = _grown(subroots.select("tree", "place", "digest", "size"), "manifest-top")
+    top_records, top = _grown(subroots.select("tree", "place", "digest", "size"), levels, "manifest-top")
     found = top.first()
-    return Manifest(leaves, records, subroots, top_records, found and found["digest"])
+    return Manifest(leaves, records, subroots, top_records, found and found["digest"], levels)
 
 
-def _levels(digest: str, children: list[str]) -> list[list[str]]:
+def _levels(digest: str, children: list[str], most: int) -> list[list[str]]:
     """A record's nodes, level by level from its children to just below ``digest``."""
     levels, nodes = [], children
     while nodes != [digest]:
-        if len(levels) == LEVELS:
+        if len(levels) == most:
             raise ValueError(f"the record of {digest} was altered")
         levels.append(nodes)
         nodes = _above(nodes)
@@ -141,24 +145,27 @@ def _beside(levels: list[list[str]], at: int) -> list[str]:
     return way
 
 
-def _step_down(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _step_down(most: int):
     schema = pa.schema([("tree", pa.string()), ("place", pa.int64()), ("digest", pa.string()), ("subroot", pa.string()),
                         ("path", pa.list_(pa.string()))])
-    for batch in batches:
-        for row in batch.to_pylist():
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
             children = row.pop("children")
-            if children is None:
+            if children is None:  # a tree that starts further down
                 yield pa.RecordBatch.from_pylist([row], schema)
                 continue
-            levels = _levels(row["digest"], children)
+            levels = _levels(row["digest"], children, most)
             yield pa.RecordBatch.from_pylist(
-                [row | {"place": (row["place"] << LEVELS) + k, "digest": child, "path": _beside(levels, k) + row["path"]}
+                [row | {"place": (row["place"] << most) + k, "digest": child, "path": _beside(levels, k) + row["path"]}
                  for k, child in enumerate(children)], schema)
+    return run
 
 
-def _descended(ways: DataFrame, records: list[DataFrame]) -> DataFrame:
+def _descended(ways: DataFrame, records: list[DataFrame], levels: int) -> DataFrame:
     for level in reversed(records):
-        ways = ways.join(level, "digest", "left").select("tree", "place", "digest", "subroot", "path", "children").mapInArrow(_step_down, WAY)
+        ways = (ways.join(level, "digest", "left").select("tree", "place", "digest", "subroot", "path", "children")
+                .mapInArrow(_step_down(levels), WAY))
     return ways
 
 
@@ -169,18 +176,20 @@ def fold(node: str, path: list[str]) -> str:
     return node
 
 
-def _prove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _prove(most: int):
     schema = pa.schema([("doc_id", pa.int64()), ("leaf", pa.string()), ("subroot", pa.string()), ("proof", pa.list_(pa.string())),
                         ("folded_root", pa.string())])
-    for batch in batches:
-        for row in batch.to_pylist():
-            levels = _levels(row["digest"], row["children"]) if row["children"] else []
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            levels = _levels(row["digest"], row["children"], most) if row["children"] else []
             out = []
             for leaf in row["asked"]:
-                proof = _beside(levels, leaf["place"] % (1 << LEVELS)) + row["path"]
+                proof = _beside(levels, leaf["place"] % (1 << most)) + row["path"]
                 out.append({"doc_id": leaf["doc_id"], "leaf": leaf["digest"], "subroot": row["subroot"], "proof": proof,
                             "folded_root": fold(leaf["received"], proof)})
             yield pa.RecordBatch.from_pylist(out, schema)
+    return run
 
 
 def prove_rows(manifest: Manifest, leaves: DataFrame | None = None) -> DataFrame:
@@ -194,15 +203,15 @@ def prove_rows(manifest: Manifest, leaves: DataFrame | None = None) -> DataFrame
     leaves = manifest.leaves if leaves is None else leaves
     spark = leaves.sparkSession
     start = spark.createDataFrame([("", 0, manifest.root, None, [])] if manifest.root else [], WAY)
-    trees = _descended(start, manifest.top_records).select("place", "digest", "path").join(
+    trees = _descended(start, manifest.top_records, manifest.levels).select("place", "digest", "path").join(
         manifest.subroots.select("place", "below"), "place")
     ways = trees.select(F.col("below").alias("tree"), F.lit(0).cast("bigint").alias("place"), "digest", F.col("digest").alias("subroot"), "path")
     # The last step down meets the rows themselves, a record's at a time.
-    ways = _descended(ways, manifest.records[1:])
+    ways = _descended(ways, manifest.records[1:], manifest.levels)
     lowest = manifest.records[0] if manifest.records else spark.createDataFrame([], "digest string, children array<string>")
-    asked = leaves.groupBy("tree", F.shiftright("place", LEVELS).alias("place")).agg(
+    asked = leaves.groupBy("tree", F.shiftright("place", manifest.levels).alias("place")).agg(
         F.collect_list(F.struct("place", "doc_id", "digest", "received")).alias("asked"))
     rows = (ways.join(asked, ["tree", "place"]).join(lowest, "digest", "left").select("digest", "subroot", "path", "asked", "children")
-            .mapInArrow(_prove, "doc_id bigint, leaf string, subroot string, proof array<string>, folded_root string"))
+            .mapInArrow(_prove(manifest.levels), "doc_id bigint, leaf string, subroot string, proof array<string>, folded_root string"))
     return rows.select("doc_id", "leaf", "subroot", F.lit(manifest.root).cast("string").alias("root"), "proof", "folded_root",
                        (F.col("folded_root") == F.lit(manifest.root)).alias("verified"))
