@@ -50,13 +50,23 @@ def change_rows(df: DataFrame, key: str, order: Sequence[Column | str], value: C
               .where("_changed").drop("_changed"))
 
 
-def insert_if_absent(batch: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row of ``batch`` for each key that is not stored yet; null keys equal each other."""
-    stored = existing.select(*[F.col(k).alias(f"_{k}") for k in keys])
+def absent_rows(batch: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``batch`` whose keys are not stored yet; null keys equal each other.
+
+    The batch's keys are looked up among the stored rows first.  A small written
+    batch is sent to them, so the stored table is read in place, not shuffled.
+    """
     same = F.lit(True)
     for k in keys:
         same &= F.col(k).eqNullSafe(F.col(f"_{k}"))
-    return batch.dropDuplicates(list(keys)).join(stored, same, "left_anti")
+    renamed = [F.col(k).alias(f"_{k}") for k in keys]
+    known = existing.select(*keys).join(batch.select(*renamed), same, "left_semi")
+    return batch.join(known.select(*renamed), same, "left_anti")
+
+
+def insert_if_absent(batch: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row of ``batch`` for each key that is not stored yet; null keys equal each other."""
+    return absent_rows(batch.dropDuplicates(list(keys)), existing, keys)
 
 
 def high_water_mark(df: DataFrame | None, key: str, initial=None):

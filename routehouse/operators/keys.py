@@ -14,7 +14,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from routehouse.session import job_folder
+from routehouse.sinks import written
+
+
+def id_month(key: Column | str) -> Column:
+    """The month (yyyymm) in which an object id was made, or 0 for any other key.
+
+    Object ids start with their creation time in seconds.  As a partition column
+    this puts all rows of one key in one partition whenever they arrive, and keys
+    made around the same time side by side.
+    """
+    key = F.col(key) if isinstance(key, str) else key
+    made = F.timestamp_seconds(F.conv(F.substring(key, 1, 8), 16, 10).cast("bigint"))
+    return F.when(key.rlike("^[0-9a-f]{24}$"), F.year(made) * 100 + F.month(made)).otherwise(0)
 
 
 def assign_ids(rows: DataFrame, order: Sequence[Column | str], start: int | Column = 0,
@@ -27,9 +39,7 @@ def assign_ids(rows: DataFrame, order: Sequence[Column | str], start: int | Colu
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()
                           - F.shiftleft(F.col("_pid").cast("bigint"), 33)))
-    folder = job_folder(spark, "numbered")
-    ranged.write.parquet(folder)
-    ranged = spark.read.schema(ranged.schema).parquet(folder)
+    ranged = written(ranged, "numbered")
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select("_pid", F.coalesce(
         F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),

@@ -1,26 +1,29 @@
 """Models trained with Spark ML on warehouse data, each judged on held-out rows.
 
 Splits are a hash of the row's id, so they are the same on any cluster layout
-and every run.  Per-key statistics used as features (a courier's mean rating,
-a restaurant's cancellation rate) come from the training rows only.
+and every run.  Per-key statistics used as features come from the training rows
+(a courier's mean rating) or from earlier months (how a restaurant's orders ended).
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from routehouse.functions.timeparts import hour_start, minutes_between, ntz
+from routehouse.functions.timeparts import hour_start, minutes_between, month_start, ntz
+from routehouse.operators.dedup import last_per_key
+from routehouse.operators.history import asof_join, close_versions
 from routehouse.plans.reports import delivery_fact, latest_orders
+from routehouse.sinks import written
 from routehouse.sources.raw import read_raw
-from routehouse.sources.records import order_documents, valid
+from routehouse.sources.records import order_documents, restaurant_documents, user_documents, valid
 
 SEED = 17
 TEST_SHARE_PERCENT = 20
@@ -82,68 +85,114 @@ def rating_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- cancellation --------------------------------------------------------------------------------
 
 OPEN_STATES = ("OPEN", "COOKING", "DELIVERING")
+FOLDS = 3
+ORDER_FEATURES = ["cost", "payment", "bonus_payment", "items", "quantity", "stage", "hour", "weekday", "age_minutes", "is_open",
+                  "is_cooking", "account_days", "menu_size", "user_id_orders", "user_id_rate", "restaurant_id_orders", "restaurant_id_rate"]
 
 
 def order_features(versions: DataFrame) -> DataFrame:
-    """Features of order versions seen while the order was still open."""
+    """What each order version says about itself."""
     items = F.coalesce(F.size("items"), F.lit(0))
     quantity = F.aggregate(F.coalesce(F.col("items"), F.array()), F.lit(0),
                            lambda acc, i: acc + F.coalesce(i["quantity"], F.lit(0)))
-    stage = F.coalesce(F.size("statuses"), F.lit(0))
+    number = lambda c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
     return versions.select(
-        F.col("object_id").alias("order_id"), "update_ts", F.col("final_status").alias("status"), "restaurant_id",
-        F.coalesce(F.col("cost").cast("double"), F.lit(0.0)).alias("cost"),
-        F.coalesce(F.col("payment").cast("double"), F.lit(0.0)).alias("payment"),
-        F.coalesce(F.col("bonus_payment").cast("double"), F.lit(0.0)).alias("bonus_payment"),
-        items.cast("double").alias("items"), quantity.cast("double").alias("quantity"),
-        stage.cast("double").alias("stage"),
+        F.col("object_id").alias("order_id"), "update_ts", F.col("final_status").alias("order_status"), "user_id", "restaurant_id",
+        number("cost"), number("payment"), number("bonus_payment"), items.cast("double").alias("items"), quantity.cast("double").alias("quantity"),
+        F.coalesce(F.size("statuses"), F.lit(0)).cast("double").alias("stage"),
         F.coalesce(F.hour("order_date"), F.lit(0)).cast("double").alias("hour"),
         F.coalesce(_iso_weekday(F.col("order_date")), F.lit(0)).cast("double").alias("weekday"),
         F.coalesce(minutes_between(F.col("update_ts"), F.col("order_date")), F.lit(0.0)).alias("age_minutes"),
-        is_test("object_id").alias("test"))
+        (F.col("final_status") == "OPEN").cast("double").alias("is_open"), (F.col("final_status") == "COOKING").cast("double").alias("is_cooking"))
 
 
-def order_cancellation_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Score orders seen in an open state for the risk of ending CANCELLED.
+def with_past_outcomes(rows: DataFrame, outcomes: DataFrame, key: str) -> DataFrame:
+    """Add how many orders of ``key`` had ended, and what share was cancelled, before the month of each row.
 
-    Training rows are order versions seen while OPEN, COOKING or DELIVERING,
-    labelled by the order's final status in its latest version (orders not
-    finished yet are only scored).  Every open-state version is returned with
-    its risk, the order's outcome so far, whether it was held out, and the
-    model's area under the ROC curve on the held-out rows.
+    ``outcomes`` has the key, the time an order ended and ``label``.  Whole months
+    are added up, so a key with a large share of all orders has a few rows only.
+    """
+    monthly = (outcomes.groupBy(F.col(key).alias("_key"), month_start("ended").alias("_from"))
+               .agg(F.count("label").alias("_n"), F.sum("label").alias("_cancelled")))
+    so_far = Window.partitionBy("_key").orderBy("_from")
+    known = (monthly.select("_key", "_from", F.lead("_from").over(so_far).alias("_to"), F.sum("_n").over(so_far).alias("_orders"),
+                            F.sum("_cancelled").over(so_far).alias("_lost")))
+    month = month_start("update_ts")
+    during = (F.col(key) == F.col("_key")) & (F.col("_from") < month) & (F.col("_to").isNull() | (F.col("_to") >= month))
+    orders, lost = (F.coalesce(c, F.lit(0)) for c in ("_orders", "_lost"))
+    return (rows.join(known, during, "left").withColumn(f"{key}_orders", F.log1p(orders.cast("double")))
+            .withColumn(f"{key}_rate", (lost + 1) / (orders + 2)).drop("_key", "_from", "_to", "_orders", "_lost"))
+
+
+def orders_in_progress(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per order, update and open state, with its features and ``label``: 1 cancelled, 0 closed, null unknown.
+
+    Features rest on what was known at the update: the order itself, its
+    customer's account, the restaurant's menu, and how earlier orders of both ended.
     """
     docs = read_raw(spark, source_dir, "order_docs")
-    versions = valid(order_documents(docs)).where(F.col("final_status").isin(*OPEN_STATES))
-    outcome = latest_orders(docs, "final_status").select(F.col("object_id"), F.col("final_status").alias("outcome"))
-    rows = (order_features(versions.join(outcome, "object_id", "left"))
-            .join(outcome.withColumnRenamed("object_id", "order_id"), "order_id", "left")
-            .withColumn("label", F.when(F.col("outcome") == "CANCELLED", 1.0)
-                        .when(F.col("outcome") == "CLOSED", 0.0)).checkpoint())
-    labelled = rows.where(F.col("label").isNotNull())
-    train, test = labelled.where(~F.col("test")), labelled.where(F.col("test"))
-    rate = train.groupBy("restaurant_id").agg(F.avg("label").alias("restaurant_cancel_rate"))
-    base = train.agg(F.avg("label")).first()[0] or 0.0
-
-    def enrich(df: DataFrame) -> DataFrame:
-        return df.join(rate, "restaurant_id", "left").withColumn(
-            "restaurant_cancel_rate", F.coalesce("restaurant_cancel_rate", F.lit(base)))
-
-    cols = ["cost", "payment", "bonus_payment", "items", "quantity", "stage", "hour", "weekday", "age_minutes",
-            "restaurant_cancel_rate"]
-    assemble = VectorAssembler(inputCols=cols, outputCol="features")
-    classes = {r[0]: r[1] for r in train.groupBy("label").count().collect()}
-    if len(classes) < 2:
-        # One outcome only in the training rows: the best score is its observed rate; no ranking to judge.
-        return rows.select("order_id", "update_ts", "status", F.lit(float(base)).alias("cancel_risk"), "outcome",
-                           F.col("test").alias("held_out"), F.lit(None).cast("double").alias("model_auc"))
-    model = LogisticRegression(maxIter=50, regParam=0.01).fit(assemble.transform(enrich(train)))
-    held_out = model.transform(assemble.transform(enrich(test)))
-    test_classes = test.select("label").distinct().count()
-    auc = (BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(held_out)
-           if test_classes == 2 else None)
-    scored = model.transform(assemble.transform(enrich(rows)))
-    return scored.select("order_id", "update_ts", "status", vector_to_array("probability")[1].alias("cancel_risk"),
-                         "outcome", F.col("test").alias("held_out"), F.lit(auc).cast("double").alias("model_auc"))
+    versions = valid(order_documents(docs)).where(F.col("final_status").isin(*OPEN_STATES)).drop("obj", "reason")
+    # Of documents with one key, the one with the greatest bonus and text speaks for all.
+    versions = last_per_key(versions.select("object_id", "update_ts", "final_status", "bonus_grant", "payload", "user_id", "restaurant_id",
+                                            "cost", "payment", "bonus_payment", "items", "statuses", "order_date"),
+                            ["object_id", "update_ts", "final_status"], ["bonus_grant", "payload"])
+    label = F.when(F.col("final_status") == "CANCELLED", 1).when(F.col("final_status") == "CLOSED", 0)
+    latest = written(latest_orders(docs, "final_status", "user_id", "restaurant_id").select(
+        F.col("object_id").alias("order_id"), "user_id", "restaurant_id", F.col("update_ts").alias("ended"), label.alias("label")), "outcomes")
+    rows = order_features(versions).join(latest.select("order_id", "label"), "order_id", "left")
+    for key in ("user_id", "restaurant_id"):
+        rows = with_past_outcomes(rows, latest.where("label IS NOT NULL"), key)
+    accounts = (valid(user_documents(read_raw(spark, source_dir, "user_docs"))).groupBy(F.col("object_id").alias("user_id"))
+                .agg(F.min("registration_ts").alias("_since")))
+    menus = (valid(restaurant_documents(read_raw(spark, source_dir, "restaurant_docs")))
+             .groupBy(F.col("object_id").alias("_restaurant"), F.col("update_ts").alias("startdate"))
+             .agg(F.max(F.size("menu")).alias("menu_size")))
+    menus = close_versions(menus, "_restaurant").withColumnsRenamed({"startdate": "valid_from", "enddate": "valid_to"})
+    rows = asof_join(rows, "restaurant_id", "update_ts", menus, "_restaurant", [("menu_size", "menu_size")]).join(accounts, "user_id", "left")
+    days = F.greatest(F.lit(0.0), minutes_between(F.col("update_ts"), F.col("_since")) / 1440)
+    return written(rows.withColumn("account_days", F.coalesce(days, F.lit(0.0)))
+                   .withColumn("menu_size", F.coalesce(F.col("menu_size").cast("double"), F.lit(0.0)))
+                   .select("order_id", "update_ts", "order_status", "label", *ORDER_FEATURES), "orders-in-progress")
+
+
+def order_cancellation_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The risk that each order in progress ends cancelled.
+
+    Orders are dealt to ``FOLDS`` folds, and each is scored by a model trained on the
+    other folds' finished orders, so no version of an order bears on its own risk.
+    """
+    rows = orders_in_progress(spark, source_dir).withColumn("_fold", F.pmod(F.xxhash64("order_id"), F.lit(FOLDS)))
+    assemble = VectorAssembler(inputCols=ORDER_FEATURES, outputCol="features")
+    scored = []
+    for fold in range(FOLDS):
+        train, rest = rows.where((F.col("_fold") != fold) & F.col("label").isNotNull()), rows.where(F.col("_fold") == fold)
+        seen = {r["label"]: r["count"] for r in train.groupBy("label").count().collect()}
+        if len(seen) == 2:
+            model = LogisticRegression(maxIter=50, regParam=0.01).fit(assemble.transform(train))
+            # The model is a weighted sum, which Spark computes from the columns themselves.
+            weighted = [F.lit(float(w)) * F.col(c) for w, c in zip(model.coefficients, ORDER_FEATURES)]
+            risk = 1 / (1 + F.exp(-reduce(Column.__add__, weighted, F.lit(float(model.intercept)))))
+        else:
+            # With one outcome only there is nothing to tell apart; every order has the same risk.
+            risk = F.lit(float(seen.get(1, 0) > 0) if seen else 0.5)
+        scored.append(written(rest.select("order_id", "update_ts", "order_status", "label", risk.alias("risk")), "cancellation-risks"))
+    return reduce(DataFrame.unionByName, scored)
+
+
+def order_cancellation_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well the risks rank finished orders: area under the ROC curve, for each state and overall (null).
+
+    The area is null where all orders ended alike, since there is nothing to rank.
+    """
+    scored = order_cancellation_model(spark, source_dir).where("label IS NOT NULL")
+    counts = {r.order_status: r for r in scored.rollup("order_status").agg(F.count("*").alias("rows"), F.sum("label").alias("cancelled")).collect()}
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", metricName="areaUnderROC")
+    out = []
+    for status, found in counts.items():
+        part = scored if status is None else scored.where(F.col("order_status") == status)
+        auc = evaluator.evaluate(part) if 0 < (found.cancelled or 0) < found.rows else None
+        out.append((status, found.rows, found.cancelled or 0, auc))
+    return spark.createDataFrame(out, "order_status string, rows bigint, cancelled bigint, auc double")
 
 
 # --- demand ---------------------------------------------------------------------------------------

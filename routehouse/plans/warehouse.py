@@ -5,34 +5,42 @@ the address, time and three history dimensions, loads the order and delivery
 facts whose staged time falls in the range, then the ledger of its months.  A daily load is
 ``load_range(day, day)``; a backfill is one pass over a whole range.
 
-Every write is safe to repeat: appends first anti-join the stored keys, and the
-histories are rebuilt and published as a new generation that keeps the ids of
-versions that already existed.  A load stopped after any write and started
-again therefore reaches the same tables.
+Tables are partitioned by the month in which a row's business key was made
+(``id_month``) and by the month of its event (``event_month``).  A load reads
+stored rows only in the partitions that its batch belongs to: those of its keys
+when it looks for what is stored already, those of its days when it picks what
+to load.  So a day costs about the same however long the history is.
+
+Every write is safe to repeat: appends first look up the stored keys, and the
+partitions of a history that a load touches are rebuilt, with ids from a
+registry that only grows.  A load stopped after any write and started again
+therefore reaches the same tables.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routehouse.functions import jsonpaths as J
 from routehouse.functions.timeparts import month_start, ntz, time_of_day
-from routehouse.operators.checks import duplicate_keys, null_rows, require_empty
-from routehouse.operators.dedup import change_rows, first_per_key, insert_if_absent, last_per_key
+from routehouse.operators.checks import duplicate_keys, require_empty, written_if_filled
+from routehouse.operators.dedup import absent_rows, change_rows, first_per_key, insert_if_absent, last_per_key
 from routehouse.operators.history import asof_join, close_versions, current_versions, versions_from_runs, with_validity
-from routehouse.operators.keys import assign_ids
+from routehouse.operators.keys import assign_ids, id_month
+from routehouse.operators.updates import update_from
 from routehouse.plans.dimensions import time_rules
 from routehouse.plans.facts import FETCH_ORDER
 from routehouse.plans.histories import courier_lookup, restaurant_lookup, user_lookup
 from routehouse.plans.staging import staged_orders
 from routehouse.plans.ledger import LEDGER_COLUMNS, monthly_ledger, price_deliveries, tariff
 from routehouse.session import job_folder
-from routehouse.sinks import append, current_path, exists, read_current, replace_table
+from routehouse.sinks import append, current_path, exists, overwrite_partitions, read_current, replace_table, written
 from routehouse.sources.raw import read_raw
 from routehouse.sources.records import delivery_records, feed_records, order_documents, user_documents, valid
 
@@ -41,17 +49,17 @@ LAST_DAY = date(2023, 9, 30)
 
 # Column comments of the courier ledger mart, as the warehouse documents them.
 LEDGER_COMMENTS = {
-    "courier_id": "courier the payout is for",
-    "courier_name": "full name of the courier",
-    "settlement_year": "settlement year",
-    "settlement_month": "settlement month, 1 = January to 12 = December",
-    "orders_count": "deliveries in the month",
-    "orders_total_sum": "total value of the delivered orders",
-    "rate_avg": "mean customer rating of the courier",
-    "order_processing_fee": "fee kept by the company: orders_total_sum * 0.25",
-    "courier_order_sum": "sum owed for the deliveries, by rating band",
-    "courier_tips_sum": "tips received",
-    "courier_reward_sum": "payout: courier_order_sum + courier_tips_sum * 0.95",
+    "courier_id": "courier, by the id that the delivery service gives",
+    "courier_name": "name in the courier's open version",
+    "settlement_year": "year of the delivery time",
+    "settlement_month": "month of the delivery time, from 1",
+    "orders_count": "number of deliveries",
+    "orders_total_sum": "sum of the order values",
+    "rate_avg": "mean of the delivery ratings",
+    "order_processing_fee": "a quarter of orders_total_sum",
+    "courier_order_sum": "payouts of all deliveries, each by the band of its rating",
+    "courier_tips_sum": "sum of the tips",
+    "courier_reward_sum": "courier_order_sum and 95 percent of courier_tips_sum",
 }
 
 # Table layout: layer, name, Spark DDL columns.
@@ -84,23 +92,49 @@ TABLES = (
                              "address_id bigint, rate int, sum decimal(14,2), tip_sum decimal(14,2), "
                              "delivery_ts timestamp_ntz, order_key string, courier_key string, "
                              "courier_version_start timestamp_ntz, address string"),
+    ("dds", "version_ids", "dimension string, key string, startdate timestamp_ntz, id bigint"),
+    ("dds", "id_ranges", "table_name string, first_id bigint, last_id bigint"),
     ("cdm", "dm_courier_ledger", ", ".join(
         f"{c} {t}" for c, t in zip(LEDGER_COLUMNS, ["string", "string", "int", "int", "int", "decimal(14,2)",
                                                      "decimal(4,2)", "decimal(14,2)", "decimal(14,2)",
                                                      "decimal(14,2)", "decimal(14,2)"]))),
 )
-HISTORIES = ("dm_couriers", "dm_restaurants", "dm_users")
-# Tables published as whole generations; the others only grow.
-REPLACED = (*HISTORIES, "dm_courier_ledger", "couriers_ratings_revenue")
+# Partitions: the column whose key gives a row's id_month and the time that gives its event_month.
+PARTITIONS = {
+    **{name: ("object_id", "object_ts") for name in ("api_couriers", "api_restaurants", "api_deliveries", "mongo_orders", "mongo_users")},
+    "dm_timestamps": (None, "ts"), "dm_couriers": ("courier_id", None), "dm_restaurants": ("restaurant_id", None),
+    "dm_users": ("user_id", None), "version_ids": ("key", None), "dm_orders": ("order_key", None),
+    "dm_deliveries": ("delivery_id", "delivery_ts"),
+}
+SETTLEMENT = ["settlement_year", "settlement_month"]
+# Rebuilt in part by a load; all other tables only grow, and each of their rows tells which load brought it and when.
+REBUILT = ("dm_couriers", "dm_restaurants", "dm_users", "dm_courier_ledger", "couriers_ratings_revenue")
+LOADED = "load_id string, loaded_at timestamp_ntz"
+
+
+def event_month(ts: Column) -> Column:
+    """Year and month of a time as one number, yyyymm; 0 if unknown."""
+    return F.coalesce(F.year(ts) * 100 + F.month(ts), F.lit(0))
+
+
+def months_between(lo: datetime, hi: datetime) -> tuple[int, int]:
+    """The first and last event month of all times from ``lo`` to before ``hi``."""
+    last = hi - timedelta(microseconds=1)
+    return lo.year * 100 + lo.month, last.year * 100 + last.month
 
 
 @dataclass
 class Warehouse:
-    """A warehouse rooted at a folder; tables are folders under ``root/layer/name``."""
+    """A warehouse rooted at a folder; tables are folders under ``root/layer/name``.
+
+    One load runs at a time.  ``load_id`` and ``loaded_at`` stand on every row it adds.
+    """
 
     spark: SparkSession
     root: str
     on_write: Callable[[str], None] | None = None
+    load_id: str = field(default_factory=lambda: uuid.uuid4().hex)
+    loaded_at: datetime = field(default_factory=lambda: datetime.now(timezone.utc).replace(tzinfo=None))
     writes: list = field(default_factory=list)
     registered: bool = False
 
@@ -110,14 +144,46 @@ class Warehouse:
     def schema(self, name: str) -> str:
         return next(cols for _, n, cols in TABLES if n == name)
 
-    def read(self, layer: str, name: str) -> DataFrame:
-        """Current contents (an empty frame of the right schema before the first write)."""
+    def partitions(self, name: str) -> list[str]:
+        if name == "dm_courier_ledger":
+            return SETTLEMENT
+        key, ts = PARTITIONS.get(name, (None, None))
+        return ["id_month"] * (key is not None) + ["event_month"] * (ts is not None)
+
+    def stored_schema(self, name: str) -> str:
+        """All columns as stored: the table's own, where its rows came from, and its partitions."""
+        own = [self.schema(name)] + [LOADED] * (name not in REBUILT)
+        return ", ".join(own + [f"{c} int" for c in self.partitions(name) if c not in SETTLEMENT])
+
+    def read(self, layer: str, name: str, id_months: Sequence[int] | None = None,
+             event_months: tuple[int, int] | None = None) -> DataFrame:
+        """Current contents, of the given partitions only if any are named; empty before the first write."""
         path = self.path(layer, name)
-        if name in REPLACED:
+        if name == "couriers_ratings_revenue":
             df = read_current(self.spark, path)
         else:
-            df = self.spark.read.parquet(path) if exists(self.spark, path) else None
-        return df if df is not None else self.spark.createDataFrame([], self.schema(name))
+            df = self.spark.read.schema(self.stored_schema(name)).parquet(path) if exists(self.spark, path) else None
+        if df is None:
+            df = self.spark.createDataFrame([], self.stored_schema(name))
+        if id_months is not None:
+            df = df.where(F.col("id_month").isin(list(id_months)))
+        if event_months is not None:
+            df = df.where(F.col("event_month").between(*event_months))
+        return df
+
+    def around(self, layer: str, name: str, batch: DataFrame, key: str) -> DataFrame:
+        """The stored rows that can have a key of ``batch``: those in the partitions of its keys."""
+        months = [r[0] for r in batch.select(id_month(key)).distinct().collect()]
+        return self.read(layer, name, id_months=months)
+
+    def _placed(self, name: str, rows: DataFrame) -> DataFrame:
+        key, ts = PARTITIONS.get(name, (None, None))
+        if key:
+            rows = rows.withColumn("id_month", id_month(key))
+        if ts:
+            rows = rows.withColumn("event_month", event_month(F.col(ts)))
+        # Few files per partition, but more than one task for a large one.
+        return rows.hint("rebalance", *self.partitions(name)) if self.partitions(name) else rows
 
     def _written(self, name: str) -> None:
         self.writes.append(name)
@@ -126,16 +192,28 @@ class Warehouse:
 
     def append(self, layer: str, name: str, rows: DataFrame) -> None:
         columns = [c.split(" ")[0] for c in self.schema(name).split(", ")]
-        append(rows.select(*columns), self.path(layer, name))
+        rows = rows.select(*columns, F.lit(self.load_id).alias("load_id"), ntz(self.loaded_at).alias("loaded_at"))
+        append(self._placed(name, rows), self.path(layer, name), self.partitions(name))
         self._written(name)
 
-    def publish(self, layer: str, name: str, rows: DataFrame) -> None:
+    def replace(self, layer: str, name: str, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` belong to; ``rows`` must not depend on the table itself."""
         columns = [c.split(" ")[0] for c in self.schema(name).split(", ")]
-        location = replace_table(self.spark, rows.select(*columns), self.path(layer, name))
-        if self.registered and self.spark.catalog.tableExists(f"{layer}.{name}"):
-            self.spark.sql(f"ALTER TABLE {layer}.{name} SET LOCATION '{location}'")
+        overwrite_partitions(self._placed(name, rows.select(*columns)), self.path(layer, name), self.partitions(name))
         self._written(name)
 
+    def reserve_ids(self, name: str, count: int) -> int:
+        """Set aside ``count`` ids of a table for good and return the one before the first.
+
+        A load that stops before it uses them leaves a gap, never an id given twice.
+        """
+        top = self.read("dds", "id_ranges").where(F.col("table_name") == name).agg(F.max("last_id")).first()[0] or 0
+        if count:
+            row = self.spark.createDataFrame([(name, top + 1, top + count)], self.schema("id_ranges"))
+            append(row.select("*", F.lit(self.load_id).alias("load_id"), ntz(self.loaded_at).alias("loaded_at")),
+                   self.path("dds", "id_ranges"))
+        return top
+
     def create(self) -> DataFrame:
         """Create the three layers and every table, with the mart's column comments; repeatable.
 
@@ -147,24 +225,23 @@ class Warehouse:
         for layer in ("stg", "dds", "cdm"):
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
         for layer, name, cols in TABLES:
-            path = self.path(layer, name)
+            path = location = self.path(layer, name)
             if name == "couriers_ratings_revenue":
                 if read_current(spark, path) is None:
                     replace_table(spark, tariff(spark), path)
                 location = current_path(spark, path)
-            elif name in REPLACED:
-                if read_current(spark, path) is None:
-                    replace_table(spark, spark.createDataFrame([], cols), path)
-                location = current_path(spark, path)
-            else:
-                if not exists(spark, path):
-                    spark.createDataFrame([], cols).write.mode("append").parquet(path)
-                location = path
+            elif not exists(spark, path):
+                append(spark.createDataFrame([], self.stored_schema(name)), path, self.partitions(name))
+            cols = self.stored_schema(name)
             if name == "dm_courier_ledger":
                 cols = ", ".join(f"{c} COMMENT '{LEDGER_COMMENTS[c.split(' ')[0]]}'" for c in cols.split(", "))
-            spark.sql(f"CREATE TABLE IF NOT EXISTS {layer}.{name} ({cols}) USING parquet LOCATION '{location}'")
+            by = self.partitions(name)
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {layer}.{name} ({cols}) USING parquet "
+                      f"{'PARTITIONED BY (' + ', '.join(by) + ')' if by else ''} LOCATION '{location}'")
             # The catalog names this warehouse's folders, even if another warehouse registered them before.
             spark.sql(f"ALTER TABLE {layer}.{name} SET LOCATION '{location}'")
+            if by:
+                spark.sql(f"ALTER TABLE {layer}.{name} RECOVER PARTITIONS")
         rows = []
         for layer, name, _ in TABLES:
             for col in spark.catalog.listColumns(f"{layer}.{name}"):
@@ -180,19 +257,21 @@ def _in_window(ts: Column, lo: datetime, hi: datetime, include_earlier: bool) ->
 
 
 def _stage_changes(wh: Warehouse, name: str, new: DataFrame, order: list[str]) -> DataFrame:
-    """New rows of a versioned feed whose payload differs from the key's previous staged row."""
-    stored = wh.read("stg", name)
-    prev = last_per_key(stored.select("object_id", "object_ts", "page_offset", "object_value"),
+    """New rows of a versioned feed whose payload differs from the key's previous staged row.
+
+    Only keys of the batch are compared, with the stored rows of their partitions.
+    """
+    stored = wh.around("stg", name, new, "object_id")
+    position = F.col("page_offset") if name != "mongo_users" else F.lit(0).alias("page_offset")
+    prev = last_per_key(stored.select("object_id", "object_ts", position, "object_value"),
                         ["object_id"], ["object_ts", "page_offset"])
     carried = prev.select("object_id", "object_ts", "page_offset", F.lit(None).cast("string").alias("record"),
                           "object_value", F.lit(True).alias("_carried"))
     candidates = new.select("object_id", "object_ts", "page_offset", "record", "object_value",
                             F.lit(False).alias("_carried"))
-    changes = change_rows(carried.unionByName(candidates), "object_id",
-                          [*order, F.col("_carried").desc()], "object_value")
-    fresh = changes.where(~F.col("_carried")).withColumn("payload_hash", F.sha2("object_value", 256))
-    return fresh.join(stored.select("object_id", "object_ts", "payload_hash"),
-                      ["object_id", "object_ts", "payload_hash"], "left_anti")
+    changes = change_rows(carried.unionByName(candidates), "object_id", order, "object_value")
+    fresh = written(changes.where(~F.col("_carried")).withColumn("payload_hash", F.sha2("object_value", 256)), "changed")
+    return absent_rows(fresh, stored, ["object_id", "object_ts", "payload_hash"])
 
 
 def stage_snapshots(wh: Warehouse, source_dir: str, feed: str, table: str, lo: datetime, hi: datetime,
@@ -203,7 +282,10 @@ def stage_snapshots(wh: Warehouse, source_dir: str, feed: str, table: str, lo: d
     recs = valid(recs).select(
         "object_id", F.col("fetched_at").alias("object_ts"), "page_offset", "record",
         F.col("payload").alias("object_value"))
-    wh.append("stg", table, _stage_changes(wh, table, recs, ["object_ts", "page_offset", "record"]))
+    recs = written(recs, "arrived")
+    if recs.isEmpty():
+        return
+    wh.append("stg", table, _stage_changes(wh, table, recs, ["object_ts", "page_offset", "record", F.col("_carried").desc()]))
 
 
 def stage_deliveries(wh: Warehouse, source_dir: str, lo: datetime, hi: datetime, first: bool) -> None:
@@ -216,9 +298,9 @@ def stage_deliveries(wh: Warehouse, source_dir: str, lo: datetime, hi: datetime,
                                F.col("delivery_ts").alias("object_ts"), "fetched_at", "window_start", "page_offset")
     first_copy = first_per_key(keyed, ["object_id", "object_value"],
                                ["fetched_at", "window_start", "page_offset", "object_ts"])
-    new = first_copy.withColumn("payload_hash", F.sha2("object_value", 256))
-    stored = wh.read("stg", "api_deliveries").select("object_id", "payload_hash")
-    wh.append("stg", "api_deliveries", new.join(stored, ["object_id", "payload_hash"], "left_anti"))
+    new = written(first_copy.withColumn("payload_hash", F.sha2("object_value", 256)), "arrived")
+    stored = wh.around("stg", "api_deliveries", new, "object_id")
+    wh.append("stg", "api_deliveries", absent_rows(new, stored, ["object_id", "payload_hash"]))
     recs.unpersist()
 
 
@@ -236,8 +318,9 @@ def stage_orders(wh: Warehouse, source_dir: str, lo: datetime, hi: datetime, fir
     new = (docs.groupBy("object_id", F.col("payload").alias("object_value"))
            .agg(F.min("update_ts").alias("object_ts"))
            .withColumn("payload_hash", F.sha2("object_value", 256)))
-    stored = wh.read("stg", "mongo_orders").select("object_id", "payload_hash")
-    wh.append("stg", "mongo_orders", new.join(stored, ["object_id", "payload_hash"], "left_anti"))
+    new = written(new, "arrived")
+    stored = wh.around("stg", "mongo_orders", new, "object_id")
+    wh.append("stg", "mongo_orders", absent_rows(new, stored, ["object_id", "payload_hash"]))
 
 
 def stage_users(wh: Warehouse, source_dir: str, lo: datetime, hi: datetime, first: bool) -> None:
@@ -246,16 +329,10 @@ def stage_users(wh: Warehouse, source_dir: str, lo: datetime, hi: datetime, firs
     docs = valid(docs).where(_in_window(F.col("update_ts"), lo, hi, first)).select(
         "object_id", F.col("update_ts").alias("object_ts"), F.lit(0).alias("page_offset"),
         F.col("doc").alias("record"), F.col("payload").alias("object_value"))
-    stored = wh.read("stg", "mongo_users").withColumn("page_offset", F.lit(0))
-    prev = last_per_key(stored.select("object_id", "object_ts", "page_offset", "object_value"),
-                        ["object_id"], ["object_ts"])
-    carried = prev.select("object_id", "object_ts", "page_offset", F.lit(None).cast("string").alias("record"),
-                          "object_value", F.lit(True).alias("_carried"))
-    changes = change_rows(carried.unionByName(docs.withColumn("_carried", F.lit(False))), "object_id",
-                          ["object_ts", F.col("_carried").desc(), "record"], "object_value")
-    fresh = changes.where(~F.col("_carried")).withColumn("payload_hash", F.sha2("object_value", 256))
-    wh.append("stg", "mongo_users", fresh.join(stored.select("object_id", "object_ts", "payload_hash"),
-                                               ["object_id", "object_ts", "payload_hash"], "left_anti"))
+    docs = written(docs, "arrived")
+    if docs.isEmpty():
+        return
+    wh.append("stg", "mongo_users", _stage_changes(wh, "mongo_users", docs, ["object_ts", F.col("_carried").desc(), "record"]))
 
 
 def _quarantine(wh: Warehouse, source: str, rejects: DataFrame, text: str | None = None) -> None:
@@ -264,13 +341,18 @@ def _quarantine(wh: Warehouse, source: str, rejects: DataFrame, text: str | None
     told_by = F.coalesce(content, F.to_json(F.struct("object_id", "object_ts")))
     rows = rejects.select(F.lit(source).alias("source"), "object_id", "object_ts", "reason", content.alias("record"),
                           F.sha2(told_by, 256).alias("digest"))
+    rows = written(rows, "rejected")
+    if rows.isEmpty():
+        return
     wh.append("stg", "quarantine", insert_if_absent(rows, wh.read("stg", "quarantine"), ["source", "reason", "digest"]))
 
 
 # --- dimensions ------------------------------------------------------------------------------
 
 def _staged_between(wh: Warehouse, name: str, lo: datetime, hi: datetime, first: bool) -> DataFrame:
-    return wh.read("stg", name).where(_in_window(F.col("object_ts"), lo, hi, first))
+    """Staged rows of the range, read from its months' partitions only."""
+    return (wh.read("stg", name, event_months=None if first else months_between(lo, hi))
+            .where(_in_window(F.col("object_ts"), lo, hi, first)))
 
 
 def _delivery_fields(staged: DataFrame) -> DataFrame:
@@ -284,27 +366,26 @@ def _delivery_fields(staged: DataFrame) -> DataFrame:
         J.money(J.field(F.col("_o"), "tip_sum")).alias("tip_sum")).drop("_o")
 
 
-def _append_values(wh: Warehouse, name: str, values: DataFrame, key: str, order: list) -> None:
-    stored = wh.read("dds", name)
-    new = values.join(stored.select(key), key, "left_anti")
-    top = stored.agg(F.max("id")).first()[0] or 0
-    rows = assign_ids(new, order, start=top).persist()
+def _append_values(wh: Warehouse, name: str, values: DataFrame, stored: DataFrame, key: str, order: list) -> None:
+    """Give each value that is not in ``stored`` an id of its own, for good."""
+    new = written(absent_rows(values, stored, [key]), "values")
+    rows = written_if_filled(assign_ids(new, order, start=wh.reserve_ids(name, new.count())), [key], name)
     require_empty(duplicate_keys(rows, [key]), f"{name}: duplicate {key}")
     wh.append("dds", name, rows)
-    rows.unpersist()
 
 
 def load_addresses(wh: Warehouse, lo: datetime, hi: datetime, first: bool) -> None:
     staged = _delivery_fields(_staged_between(wh, "api_deliveries", lo, hi, first))
-    values = (staged.where(F.col("address").isNotNull()).groupBy("address")
-              .agg(F.min("window_start").alias("_first_window")))
-    _append_values(wh, "dm_addresses", values, "address", ["_first_window", "address"])
+    values = written(staged.where(F.col("address").isNotNull()).groupBy("address")
+                     .agg(F.min("window_start").alias("_first_window")), "addresses")
+    _append_values(wh, "dm_addresses", values, wh.read("dds", "dm_addresses"), "address", ["_first_window", "address"])
 
 
 def load_timestamps(wh: Warehouse, lo: datetime, hi: datetime, first: bool) -> None:
     ts = (_staged_between(wh, "api_deliveries", lo, hi, first).select(F.col("object_ts").alias("ts"))
           .unionByName(_staged_between(wh, "mongo_orders", lo, hi, first).select(F.col("object_ts").alias("ts")))
           .where(F.col("ts").isNotNull()).distinct())
+    ts = written(ts, "instants")
     parts = ts.select("ts", F.year("ts").cast("smallint").alias("year"), F.month("ts").cast("smallint").alias("month"),
                       F.dayofmonth("ts").cast("smallint").alias("day"), time_of_day(F.col("ts")).alias("time"),
                       F.to_date("ts").alias("date"))
@@ -314,39 +395,78 @@ def load_timestamps(wh: Warehouse, lo: datetime, hi: datetime, first: bool) -> N
     _quarantine(wh, "dm_timestamps", parts.join(ok.select("ts"), "ts", "left_anti")
                 .select(F.lit(None).cast("string").alias("object_id"), F.col("ts").alias("object_ts"),
                         F.lit("range").alias("reason")))
-    _append_values(wh, "dm_timestamps", ok, "ts", ["ts"])
+    stored = wh.read("dds", "dm_timestamps", event_months=None if first else months_between(lo, hi))
+    _append_values(wh, "dm_timestamps", ok, stored, "ts", ["ts"])
+
 
+def _contents(versions: DataFrame, key: str, columns: list[str]) -> dict[int, tuple]:
+    """For each key month, the number of rows and the sum of their hashes."""
+    total = F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))
+    return {r[0]: (r[1], r[2]) for r in versions.groupBy(id_month(key)).agg(F.count("*"), total).collect()}
 
-def _publish_history(wh: Warehouse, name: str, key: str, versions: DataFrame) -> None:
-    """Publish rebuilt versions, keeping the id of every version that already existed."""
-    current = wh.read("dds", name).select(key, "startdate", "id")
-    kept = versions.join(current, [key, "startdate"], "left")
-    top = current.agg(F.max("id")).first()[0] or 0
-    fresh = assign_ids(kept.where(F.col("id").isNull()).drop("id"), [key, "startdate"], start=top)
-    rows = kept.where(F.col("id").isNotNull()).unionByName(fresh.select(*kept.columns)).persist()
+
+def _relink(wh: Warehouse, name: str, key: str, attrs: list[str], versions: DataFrame) -> None:
+    """Replace the touched partitions of a history, and give new versions ids.
+
+    The registry of ids only grows.  A version keeps its id when a late record
+    moves its start: the first registered start inside the version decides.
+    """
+    versions = written(versions, "versions")
+    if versions.isEmpty():
+        return
+    registry = wh.around("dds", "version_ids", versions, key).where(F.col("dimension") == name)
+    known = registry.select(F.col("key").alias("_key"), F.col("startdate").alias("_start"), F.col("id").alias("_id"))
+    inside = (F.col(key) == F.col("_key")) & (F.col("_start") >= F.col("startdate")) & (F.col("_start") < F.col("enddate"))
+    found = (versions.join(known, inside).groupBy(key, "startdate", "enddate", *attrs)
+             .agg(F.min_by("_id", F.struct("_start", "_id")).alias("id")))
+    linked = written(versions.join(found.select(key, "startdate", "id"), [key, "startdate"], "left"), "linked")
+    unknown = linked.where("id IS NULL").drop("id")
+    fresh = assign_ids(unknown, [key, "startdate"], start=wh.reserve_ids(name, unknown.count()))
+    rows = linked.where("id IS NOT NULL").unionByName(fresh.select(*linked.columns))
+    rows = written_if_filled(rows, ["id", key, "startdate"], name)
     require_empty(duplicate_keys(rows, [key, "startdate"]), f"{name}: duplicate versions")
-    wh.publish("dds", name, rows)
-    rows.unpersist()
+    starts = rows.select(F.lit(name).alias("dimension"), F.col(key).alias("key"), "startdate", "id")
+    wh.append("dds", "version_ids", absent_rows(starts, registry, ["dimension", "key", "startdate"]))
+    # Partitions that come out as they were stay untouched.
+    columns = ["id", key, *attrs, "startdate", "enddate"]
+    new, old = (_contents(df, key, columns) for df in (rows, wh.around("dds", name, rows, key)))
+    changed = [month for month, contents in new.items() if old.get(month) != contents]
+    if changed:
+        wh.replace("dds", name, rows.where(id_month(key).isin(changed)))
 
 
-def load_histories(wh: Warehouse) -> None:
-    for table, name, key, attr in (("api_couriers", "dm_couriers", "courier_id", "courier_name"),
-                                   ("api_restaurants", "dm_restaurants", "restaurant_id", "restaurant_name")):
-        staged = wh.read("stg", table)
-        recs = (J.with_object(staged, "object_value").select(
-                    F.col("object_id").alias(key), "object_ts", "page_offset",
-                    J.as_string(J.field(F.col("obj"), "name")).alias(attr))
-                .where(F.col(attr).isNotNull()))
-        _publish_history(wh, name, key, versions_from_runs(recs, key, [attr], "object_ts",
-                                                           ["object_ts", "page_offset", attr]))
-    staged = J.with_object(wh.read("stg", "mongo_users"), "object_value")
+def _touched(wh: Warehouse, table: str, lo: datetime, hi: datetime, first: bool) -> DataFrame:
+    """All staged rows of the key months that have rows in the range, parsed."""
+    staged = _staged_between(wh, table, lo, hi, first)
+    return J.with_object(wh.around("stg", table, staged, "object_id"), "object_value")
+
+
+def load_named_history(wh: Warehouse, table: str, name: str, key: str, attr: str, lo: datetime, hi: datetime, first: bool) -> None:
+    """Re-link the couriers or restaurants whose partitions the range touches."""
+    recs = _touched(wh, table, lo, hi, first).select(
+        F.col("object_id").alias(key), "object_ts", "page_offset", "object_value", J.as_string(J.field(F.col("obj"), "name")).alias(attr))
+    _quarantine(wh, table, recs.where(F.col(attr).isNull()).select(
+        F.col(key).alias("object_id"), "object_ts", F.lit("missing_name").alias("reason"), "object_value"), "object_value")
+    _relink(wh, name, key, [attr], versions_from_runs(
+        recs.where(F.col(attr).isNotNull()).drop("object_value"), key, [attr], "object_ts", ["object_ts", "page_offset", attr]))
+
+
+def load_users(wh: Warehouse, lo: datetime, hi: datetime, first: bool) -> None:
     obj = F.col("obj")
-    recs = (staged.select(F.col("object_id").alias("user_id"), "object_ts",
-                          J.as_string(J.field(obj, "name")).alias("user_name"),
-                          J.as_string(J.field(obj, "login")).alias("login"))
-            .where(F.col("user_name").isNotNull() & F.col("login").isNotNull()))
-    _publish_history(wh, "dm_users", "user_id", versions_from_runs(
-        recs, "user_id", ["user_name", "login"], "object_ts", ["object_ts", "user_name", "login"]))
+    recs = _touched(wh, "mongo_users", lo, hi, first).select(
+        F.col("object_id").alias("user_id"), "object_ts", "object_value", J.as_string(J.field(obj, "name")).alias("user_name"),
+        J.as_string(J.field(obj, "login")).alias("login"))
+    named = F.col("user_name").isNotNull() & F.col("login").isNotNull()
+    _quarantine(wh, "mongo_users", recs.where(~named).select(
+        F.col("user_id").alias("object_id"), "object_ts", F.lit("missing_name").alias("reason"), "object_value"), "object_value")
+    _relink(wh, "dm_users", "user_id", ["user_name", "login"], versions_from_runs(
+        recs.where(named).drop("object_value"), "user_id", ["user_name", "login"], "object_ts", ["object_ts", "user_name", "login"]))
+
+
+def load_histories(wh: Warehouse, lo: datetime, hi: datetime, first: bool) -> None:
+    load_named_history(wh, "api_couriers", "dm_couriers", "courier_id", "courier_name", lo, hi, first)
+    load_named_history(wh, "api_restaurants", "dm_restaurants", "restaurant_id", "restaurant_name", lo, hi, first)
+    load_users(wh, lo, hi, first)
 
 
 # --- facts -----------------------------------------------------------------------------------
@@ -358,7 +478,8 @@ def load_orders(wh: Warehouse, lo: datetime, hi: datetime, first: bool) -> None:
                          J.path_string(J.field(obj, "statuses"), "$[0].status").alias("order_status"),
                          J.oid(J.field(obj, "user"), '$.id["$oid"]').alias("user_key"),
                          J.oid(J.field(obj, "restaurant"), '$.id["$oid"]').alias("restaurant_key"))
-    users = with_validity(wh.read("dds", "dm_users"), "user_id")
+    rows = written(rows, "orders")
+    users = with_validity(wh.around("dds", "dm_users", rows, "user_key"), "user_id")
     restaurants = with_validity(wh.read("dds", "dm_restaurants"), "restaurant_id")
     rows = asof_join(rows, "user_key", "ts", users, "user_id", [("id", "user_id"), ("startdate", "user_version_start")])
     rows = asof_join(rows, "restaurant_key", "ts", restaurants, "restaurant_id",
@@ -374,23 +495,19 @@ def load_orders(wh: Warehouse, lo: datetime, hi: datetime, first: bool) -> None:
     keys = ["order_key", "order_status", "user_version_start", "restaurant_version_start"]
     facts = (rows.where(F.col("reason").isNull())
              .groupBy(*keys, "user_key", "user_id", "restaurant_key", "restaurant_id").agg(F.min("ts").alias("ts")))
-    stored = wh.read("dds", "dm_orders")
-    facts = facts.join(stored.select(*keys), keys, "left_anti")
-    times = wh.read("dds", "dm_timestamps").select(F.col("ts"), F.col("id").alias("timestamp_id"))
-    facts = facts.join(times, "ts", "left")
-    top = stored.agg(F.max("id")).first()[0] or 0
-    out = assign_ids(facts, ["order_key", "ts", "order_status", "user_version_start", "restaurant_version_start"],
-                     start=top)
-    out = out.persist()
-    require_empty(null_rows(out, ["user_id", "restaurant_id", "timestamp_id"]), "dm_orders: unresolved reference")
-    wh.append("dds", "dm_orders", out)
-    out.unpersist()
+    facts = written(absent_rows(facts, wh.around("dds", "dm_orders", facts, "order_key"), keys), "orders")
+    months = None if first else months_between(lo, hi)
+    times = wh.read("dds", "dm_timestamps", event_months=months).select(F.col("ts"), F.col("id").alias("timestamp_id"))
+    out = assign_ids(facts.join(times, "ts", "left"),
+                     ["order_key", "ts", "order_status", "user_version_start", "restaurant_version_start"],
+                     start=wh.reserve_ids("dm_orders", facts.count()))
+    wh.append("dds", "dm_orders", written_if_filled(out, ["user_id", "restaurant_id", "timestamp_id"], "dm_orders"))
     rows.unpersist()
 
 
-def load_deliveries(wh: Warehouse, lo: datetime, hi: datetime, first: bool) -> None:
-    staged = _delivery_fields(_staged_between(wh, "api_deliveries", lo, hi, first))
-    orders = wh.read("dds", "dm_orders")
+def load_deliveries(wh: Warehouse, lo: datetime, hi: datetime) -> None:
+    staged = written(_delivery_fields(_staged_between(wh, "api_deliveries", lo, hi, False)), "deliveries")
+    orders = wh.around("dds", "dm_orders", staged, "order_id")
     order_rows = orders.select("order_key", F.col("ts").alias("startdate"), "id").withColumn(
         "enddate", F.lit(None).cast("timestamp_ntz"))
     order_rows = with_validity(_order_spans(order_rows), "order_key")
@@ -412,40 +529,30 @@ def load_deliveries(wh: Warehouse, lo: datetime, hi: datetime, first: bool) -> N
                                           "courier_fk", "courier_version_start", "address", "rate", "sum",
                                           "tip_sum", "fetched_at", "window_start", "page_offset"),
                            ["delivery_id"], list(FETCH_ORDER))
-    stored = wh.read("dds", "dm_deliveries")
-    chosen = chosen.join(stored.select("delivery_id"), "delivery_id", "left_anti")
-    times = wh.read("dds", "dm_timestamps").select(F.col("ts").alias("delivery_ts"), F.col("id").alias("ts_id"))
+    chosen = written(chosen, "chosen")
+    chosen = written(absent_rows(chosen, wh.around("dds", "dm_deliveries", chosen, "delivery_id"), ["delivery_id"]), "chosen")
+    times = wh.read("dds", "dm_timestamps", event_months=months_between(lo, hi)).select(F.col("ts").alias("delivery_ts"), F.col("id").alias("ts_id"))
     addresses = wh.read("dds", "dm_addresses").select("address", F.col("id").alias("address_id"))
     facts = chosen.join(times, "delivery_ts", "left").join(addresses, "address", "left")
-    top = stored.agg(F.max("id")).first()[0] or 0
-    out = assign_ids(facts, ["delivery_ts", "delivery_id"], start=top).select(
+    out = assign_ids(facts, ["delivery_ts", "delivery_id"], start=wh.reserve_ids("dm_deliveries", chosen.count())).select(
         "id", "delivery_id", "ts_id", F.col("order_fk").alias("order_id"), F.col("courier_fk").alias("courier_id"),
         "address_id", "rate", "sum", "tip_sum", "delivery_ts", F.col("order_id").alias("order_key"),
         "courier_key", "courier_version_start", "address")
-    out = out.persist()
-    require_empty(null_rows(out, ["ts_id", "order_id", "courier_id", "address_id"]),
-                  "dm_deliveries: unresolved reference")
-    wh.append("dds", "dm_deliveries", out)
-    out.unpersist()
+    wh.append("dds", "dm_deliveries", written_if_filled(out, ["ts_id", "order_id", "courier_id", "address_id"], "dm_deliveries"))
     rows.unpersist()
 
 
-def load_ledger(wh: Warehouse, lo: datetime, hi: datetime, first: bool) -> None:
-    """Fill the ledger mart from the stored deliveries, replacing the months that the range touches.
+def load_ledger(wh: Warehouse, lo: datetime, hi: datetime) -> None:
+    """Replace the ledger of the months that the range touches, from the stored deliveries.
 
-    Other months keep their measures; every month shows the couriers' current names.
+    Other months keep their measures.  They are rewritten only if they show a
+    courier who has another name by now.
     """
-    def touched(month: Column) -> Column:
-        until = month <= F.lit((hi - timedelta(days=1)).date())
-        return until if first else until & (month >= F.lit(lo.date().replace(day=1)))
-
     couriers = wh.read("dds", "dm_couriers")
-    fresh = monthly_ledger(price_deliveries(delivery_fact_view(wh).where(touched(month_start("delivery_ts"))),
-                                            tariff(wh.spark)), couriers)
+    deliveries = delivery_fact_view(wh, months_between(lo, hi))
+    wh.replace("cdm", "dm_courier_ledger", monthly_ledger(price_deliveries(deliveries, tariff(wh.spark)), couriers))
     names = current_versions(couriers).select("courier_id", "courier_name")
-    stored_month = F.make_date("settlement_year", "settlement_month", F.lit(1))
-    kept = wh.read("cdm", "dm_courier_ledger").where(~touched(stored_month)).drop("courier_name")
-    wh.publish("cdm", "dm_courier_ledger", kept.join(names, "courier_id", "left").select(*LEDGER_COLUMNS).unionByName(fresh))
+    update_from(wh.spark, wh.path("cdm", "dm_courier_ledger"), names, ["courier_id"], SETTLEMENT)
 
 
 def _order_spans(rows: DataFrame) -> DataFrame:
@@ -462,7 +569,8 @@ def _bounds(start: date, end: date) -> tuple[datetime, datetime]:
 def load_range(wh: Warehouse, source_dir: str, start: date, end: date, first: bool) -> None:
     """Stage, then load dimensions, facts and the ledger's months, for every staged time in [start, end].
 
-    ``first`` also takes everything before ``start`` (the first run of a warehouse).
+    ``first`` also takes documents, snapshots and windows from before ``start`` (the first
+    run of a warehouse); deliveries made before ``start`` stay in staging.
     Every step adds only what is not stored yet, so a run stopped midway is simply
     started again, and running a range again loads records that reached the
     source since.
@@ -475,10 +583,10 @@ def load_range(wh: Warehouse, source_dir: str, start: date, end: date, first: bo
     stage_users(wh, source_dir, lo, hi, first)
     load_addresses(wh, lo, hi, first)
     load_timestamps(wh, lo, hi, first)
-    load_histories(wh)
+    load_histories(wh, lo, hi, first)
     load_orders(wh, lo, hi, first)
-    load_deliveries(wh, lo, hi, first)
-    load_ledger(wh, lo, hi, first)
+    load_deliveries(wh, lo, hi)
+    load_ledger(wh, lo, hi)
 
 
 def load_day(wh: Warehouse, source_dir: str, day: date, first_day: date = FIRST_DAY) -> None:
@@ -499,9 +607,9 @@ def backfill(wh: Warehouse, source_dir: str, start: date = FIRST_DAY, end: date
     load_range(wh, source_dir, start, end, first=True)
 
 
-def delivery_fact_view(wh: Warehouse) -> DataFrame:
-    """The delivery fact with business keys."""
-    return wh.read("dds", "dm_deliveries").select(
+def delivery_fact_view(wh: Warehouse, event_months: tuple[int, int] | None = None) -> DataFrame:
+    """The delivery fact with business keys, of the given months of delivery or of all."""
+    return wh.read("dds", "dm_deliveries", event_months=event_months).select(
         "delivery_id", "delivery_ts", "order_key", F.col("courier_key").alias("courier_id"),
         "courier_version_start", "address", "rate", "sum", "tip_sum")
 
@@ -558,8 +666,8 @@ def daily_load_fact(spark: SparkSession, source_dir: str, start: date = FIRST_DA
     """The delivery fact that daily loads of every day from ``start`` to ``end``, in order, leave.
 
     Computed in one set-based pass with the same rules as the day-by-day runs:
-    the run of a row is the day of its staged time (everything before ``start``
-    runs on ``start``).  At its run a delivery record is loaded only if its
+    the run of a row is the day of its staged time (documents from before ``start``
+    run on ``start``).  At its run a delivery record is loaded only if its
     request window has already been staged (window start on or before the run
     day), its order entered the order fact at an earlier or the same run, and
     its courier had a named snapshot fetched by then.  Among such records the
@@ -581,8 +689,8 @@ def daily_load_fact(spark: SparkSession, source_dir: str, start: date = FIRST_DA
              .groupBy(F.col("object_id").alias("_order")).agg(F.min(order_run).alias("_order_day")))
 
     recs = valid(delivery_records(read_raw(spark, source_dir, "delivery_feed")))
-    recs = recs.withColumn("_run", run_day("delivery_ts"))
-    recs = recs.where((F.col("_run") <= last_day) & (F.to_date("window_start") <= F.col("_run")))
+    recs = recs.withColumn("_run", F.to_date("delivery_ts"))
+    recs = recs.where(F.col("_run").between(first_day, last_day) & (F.to_date("window_start") <= F.col("_run")))
     recs = recs.join(ready, F.col("order_id") == F.col("_order"), "left")
     recs = asof_join(recs, "courier_id", "delivery_ts", couriers, "courier_id",
                      [("startdate", "courier_version_start")])

@@ -6,6 +6,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from routehouse.session import job_folder
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result to a folder of its own and read it back.
+
+    Later steps then start from files, which outlive lost executors and whose
+    size Spark knows when it plans a join.
+    """
+    folder = job_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
 
 def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Append rows (no conflict handling; callers anti-join against the target first)."""

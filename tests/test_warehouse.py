@@ -69,7 +69,7 @@ def test_create_is_repeatable_and_comments_the_mart(spark):
     first = rows(wh.create())
     assert rows(wh.create()) == first
     comments = {r[2]: r[4] for r in first if r[1] == "dm_courier_ledger"}
-    assert comments["courier_reward_sum"].startswith("payout")
+    assert comments["courier_reward_sum"].startswith("courier_order_sum")
     assert {r[0] for r in first} == {"stg", "dds", "cdm"}
 
 
@@ -89,7 +89,7 @@ def test_every_step_repeated_adds_nothing(spark, small):
     warehouse.stage_users(wh, small, lo, hi, True)
     warehouse.load_addresses(wh, lo, hi, True)
     warehouse.load_timestamps(wh, lo, hi, True)
-    warehouse.load_histories(wh)
+    warehouse.load_histories(wh, lo, hi, True)
     warehouse.load_orders(wh, lo, hi, True)
-    warehouse.load_deliveries(wh, lo, hi, True)
+    warehouse.load_deliveries(wh, lo, hi)
     assert table_counts(wh) == before
