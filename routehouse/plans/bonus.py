@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from routehouse.functions import jsonpaths as J
+from routehouse.functions.money import cents
 from routehouse.functions.timeparts import month_start, seconds_between
 from routehouse.operators.dedup import change_rows, high_water_mark, last_per_key
 from routehouse.plans.reports import LATEST_ORDERS_SQL, latest_orders
@@ -413,3 +414,49 @@ GROUP BY 1
 
 
 BONUS_ORDER_RECONCILIATION_SQL = _bonus_reconciliation_sql()
+
+
+def bonus_rank_review(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bonus users whose payments entitle them to another rank than the one they hold.
+
+    The due rank is the highest whose threshold the user's payments reach.
+    """
+    users = read_raw(spark, source_dir, "bonus_users").select(F.col("id").alias("user_id"))
+    payments = (typed_events(spark, source_dir, "bonus_transaction").where("value IS NOT NULL")
+                .groupBy("user_id").agg(F.sum(J.number(J.field(F.col("value"), "payment_sum"))).alias("paid")))
+    held = bonus_rank_history(spark, source_dir).where("valid_to IS NULL").select("user_id", F.col("rank_id").cast("int").alias("current_rank_id"))
+    # Each rank is due from its threshold up to the next one; of equal thresholds the rank with the greatest id counts.
+    next_threshold = F.lead("min_payment_threshold").over(Window.orderBy("min_payment_threshold"))
+    ranks = last_per_key(read_raw(spark, source_dir, "bonus_ranks"), ["min_payment_threshold"], ["id"]).select(
+        F.col("id").cast("int").alias("due_rank_id"), F.col("name").alias("due_rank_name"), F.col("bonus_percent").alias("due_bonus_percent"),
+        "min_payment_threshold", next_threshold.alias("_next"))
+    due = (F.col("paid") >= F.col("min_payment_threshold")) & (F.col("_next").isNull() | (F.col("paid") < F.col("_next")))
+    paid = users.join(payments, "user_id", "left").withColumn("paid", cents(F.coalesce("paid", F.lit(0)), "decimal(20,2)"))
+    return (paid.join(held, "user_id", "left").join(ranks, due, "left")
+            .where(~F.col("due_rank_id").eqNullSafe(F.col("current_rank_id")))
+            .select("user_id", "paid", "current_rank_id", "due_rank_id", "due_rank_name", "due_bonus_percent"))
+
+
+# Reference SQL (DuckDB, raw tables as views): users whose payments entitle them to another rank than they hold.
+BONUS_RANK_REVIEW_SQL = """
+WITH events AS (
+  SELECT id, event_ts, event_type, event_value AS v FROM bonus_outbox
+  WHERE json_valid(event_value) AND json_type(event_value) = 'OBJECT'),
+paid AS (
+  SELECT u.id AS user_id,
+         round(coalesce(sum(CAST(v->>'$.payment_sum' AS DECIMAL(30,6))), 0), 2)::DECIMAL(20,2) AS paid
+  FROM bonus_users u LEFT JOIN events e
+    ON e.event_type = 'bonus_transaction' AND TRY_CAST(v->>'$.user_id' AS BIGINT) = u.id
+  GROUP BY u.id),
+held AS (
+  SELECT TRY_CAST(v->>'$.user_id' AS BIGINT) AS user_id, TRY_CAST(v->>'$.rank_id' AS INTEGER) AS rank_id,
+         row_number() OVER (PARTITION BY TRY_CAST(v->>'$.user_id' AS BIGINT) ORDER BY event_ts DESC, id DESC) AS rn
+  FROM events WHERE event_type = 'user_rank' AND TRY_CAST(v->>'$.rank_id' AS INTEGER) IS NOT NULL),
+due AS (
+  SELECT user_id, paid, (SELECT max({'t': min_payment_threshold, 'id': id}).id FROM bonus_ranks r
+                         WHERE r.min_payment_threshold <= paid) AS rank_id FROM paid)
+SELECT d.user_id, d.paid, h.rank_id AS current_rank_id, d.rank_id::INTEGER AS due_rank_id, r.name AS due_rank_name,
+       r.bonus_percent AS due_bonus_percent
+FROM due d LEFT JOIN held h ON h.user_id = d.user_id AND h.rn = 1 LEFT JOIN bonus_ranks r ON r.id = d.rank_id
+WHERE d.rank_id IS DISTINCT FROM h.rank_id
+"""

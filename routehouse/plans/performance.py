@@ -40,7 +40,7 @@ def update_vehicles(spark: SparkSession, path: str, feed: DataFrame) -> int:
     newer = (latest.where("vehicle IS NOT NULL").alias("new").join(spark.read.schema(VEHICLES).parquet(path).alias("old"), "courier_id")
              .where(F.col("old.vehicle").isNull() | (position("new") > position("old"))).select("courier_id", "new.*"))
     changes = written(newer.select("courier_id", "vehicle", "fetched_at", "page_offset"), "changes")
-    return update_from(spark, path, changes, ["courier_id"], ["id_month"])
+    return update_from(spark.read.schema(VEHICLES).parquet(path), path, changes, ["courier_id"], ["id_month"])
 
 
 def _priced(spark: SparkSession, source_dir: str) -> DataFrame:

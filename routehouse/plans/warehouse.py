@@ -50,7 +50,7 @@ LAST_DAY = date(2023, 9, 30)
 # Column comments of the courier ledger mart, as the warehouse documents them.
 LEDGER_COMMENTS = {
     "courier_id": "courier, by the id that the delivery service gives",
-    "courier_name": "name in the courier's open version",
+    "courier_name": "name in the open version of the courier",
     "settlement_year": "year of the delivery time",
     "settlement_month": "month of the delivery time, from 1",
     "orders_count": "number of deliveries",
@@ -552,7 +552,7 @@ def load_ledger(wh: Warehouse, lo: datetime, hi: datetime) -> None:
     deliveries = delivery_fact_view(wh, months_between(lo, hi))
     wh.replace("cdm", "dm_courier_ledger", monthly_ledger(price_deliveries(deliveries, tariff(wh.spark)), couriers))
     names = current_versions(couriers).select("courier_id", "courier_name")
-    update_from(wh.spark, wh.path("cdm", "dm_courier_ledger"), names, ["courier_id"], SETTLEMENT)
+    update_from(wh.read("cdm", "dm_courier_ledger"), wh.path("cdm", "dm_courier_ledger"), names, ["courier_id"], SETTLEMENT)
 
 
 def _order_spans(rows: DataFrame) -> DataFrame:

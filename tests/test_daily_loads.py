@@ -114,7 +114,7 @@ def test_update_rewrites_only_partitions_with_changes(spark, tmp_path):
     overwrite_partitions(spark.createDataFrame(rows, "k int, v string, part int").coalesce(1), str(tmp_path), ["part"])
     before = {p.parent.name: p.name for p in tmp_path.rglob("*.parquet")}
     changes = spark.createDataFrame([(1, "y"), (2, None), (3, "x"), (50, "z")], "k int, v string")
-    assert update_from(spark, str(tmp_path), changes, ["k"], ["part"]) == 1
+    assert update_from(spark.read.parquet(str(tmp_path)), str(tmp_path), changes, ["k"], ["part"]) == 1
     assert {p.parent.name for p in tmp_path.rglob("*.parquet") if before[p.parent.name] != p.name} == {"part=1"}
     found = {r.k: r.v for r in spark.read.parquet(str(tmp_path)).collect()}
     assert found == {k: "y" if k == 1 else v for k, v, _ in rows}

@@ -36,6 +36,7 @@ CASES = [
     (bonus.bonus_points_monthly, bonus.BONUS_POINTS_MONTHLY_SQL),
     (bonus.bonus_latest_balance, bonus.BONUS_LATEST_BALANCE_SQL),
     (bonus.bonus_rank_history, bonus.BONUS_RANK_HISTORY_SQL),
+    (bonus.bonus_rank_review, bonus.BONUS_RANK_REVIEW_SQL),
     (bonus.outbox_event_decode, bonus.OUTBOX_EVENT_DECODE_SQL),
     (quality.page_consistency_check, quality.PAGE_CONSISTENCY_SQL),
     (quality.late_delivery_arrivals, quality.LATE_DELIVERY_ARRIVALS_SQL),
