@@ -163,6 +163,8 @@ class Warehouse:
             df = read_current(self.spark, path)
         else:
             df = self.spark.read.schema(self.stored_schema(name)).parquet(path) if exists(self.spark, path) else None
+            # Spark puts partition columns last; tables keep their own order.
+            df = df and df.select(*[c.split(" ")[0] for c in self.stored_schema(name).split(", ")])
         if df is None:
             df = self.spark.createDataFrame([], self.stored_schema(name))
         if id_months is not None:

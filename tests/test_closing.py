@@ -43,7 +43,7 @@ def test_warehouse_fills_the_ledger_mart(spark, small):
     expected = rows(ledger.courier_ledger(spark, small))
     assert rows(wh.read("cdm", "dm_courier_ledger")) == expected
     lo, hi = warehouse._bounds(date(2022, 8, 3), date(2022, 8, 3))
-    warehouse.load_ledger(wh, lo, hi, False)
+    warehouse.load_ledger(wh, lo, hi)
     assert rows(wh.read("cdm", "dm_courier_ledger")) == expected
 
 
