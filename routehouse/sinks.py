@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from routehouse.session import job_folder
 
+GENERATION_TIME = "%Y%m%d%H%M%S"
+
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate result to a folder of its own and read it back.
@@ -90,15 +93,18 @@ def read_current(spark: SparkSession, table: str) -> DataFrame | None:
     return spark.read.parquet(path) if path else None
 
 
-def replace_table(spark: SparkSession, df: DataFrame, table: str, allow_empty: bool = True) -> str:
+def replace_table(spark: SparkSession, df: DataFrame, table: str, allow_empty: bool = True, gen: int | None = None) -> str:
     """Write ``df`` as a new generation and publish it only once it is complete.
 
     The rows are written under a hidden name first; a failed write, or an empty
     result when ``allow_empty`` is false, leaves the previous generation as the
-    published contents.
+    published contents.  ``gen`` numbers the generation; it must be greater than
+    all published ones.
     """
     gens = generations(spark, table)
-    gen = (gens[-1] + 1) if gens else 1
+    gen = gen or (gens[-1] + 1 if gens else 1)
+    if gens and gen <= gens[-1]:
+        raise ValueError(f"{table} has newer contents than generation {gen}")
     final = f"{table}/gen={gen:06d}"
     staging = f"{table}/_writing-gen={gen:06d}"
     df.write.mode("overwrite").parquet(staging)
@@ -106,3 +112,34 @@ def replace_table(spark: SparkSession, df: DataFrame, table: str, allow_empty: b
         raise ValueError(f"refusing to publish an empty snapshot to {table}")
     _rename(spark, staging, final)
     return final
+
+
+class TimedSnapshots:
+    """A table replaced as a whole at given times; the contents before the last refresh stay readable.
+
+    Generations are numbered by their time, so a reader can ask for the contents
+    as of any time still kept.  A refresh removes what is older than the previous
+    contents, but only generations that this object published itself.
+    """
+
+    def __init__(self, spark: SparkSession, table: str):
+        self.spark, self.table = spark, table
+        self._published: list[str] = []
+
+    def latest(self) -> datetime | None:
+        """The time of the last refresh."""
+        gens = generations(self.spark, self.table)
+        return datetime.strptime(str(gens[-1]), GENERATION_TIME) if gens else None
+
+    def read(self, as_of: datetime | None = None) -> DataFrame | None:
+        """The contents as of a time, by default the newest; None if there are none (any more)."""
+        gens = [g for g in generations(self.spark, self.table) if as_of is None or g <= int(as_of.strftime(GENERATION_TIME))]
+        return self.spark.read.parquet(f"{self.table}/gen={gens[-1]:06d}") if gens else None
+
+    def refresh(self, rows: DataFrame, as_of: datetime) -> None:
+        """Publish ``rows`` as the contents from ``as_of`` on; an empty snapshot is refused."""
+        self._published.append(replace_table(self.spark, rows, self.table, allow_empty=False, gen=int(as_of.strftime(GENERATION_TIME))))
+        for path in self._published[:-2]:
+            fs, folder = _fs(self.spark, path)
+            fs.delete(folder, True)
+        self._published = self._published[-2:]
