@@ -15,9 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routehouse.llm.common import read_corpus
 from routehouse.llm.tokens import byte_bpe, token_ids, tokenizer_folder
-from routehouse.session import job_folder
 
 VOCABULARY = "byte_bpe_50k"
 KEYS = ["source", "lang", "tokenizer"]
@@ -68,10 +66,3 @@ class TokenRollup:
         return (self.spark.read.schema(CHANGES).parquet(self.folder).groupBy(*KEYS)
                 .agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
                 .where("documents != 0 OR tokens != 0"))
-
-
-def corpus_token_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Documents and tokens of the whole corpus by source, language and tokenizer version."""
-    rollup = TokenRollup(spark, job_folder(spark, "token-rollup"))
-    rollup.commit("load", signed_changes(None, count_tokens(read_corpus(spark, source_dir))))
-    return rollup.totals()

@@ -1,8 +1,10 @@
 import hashlib
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
+import routehouse.llm.exact_dedup as exact_dedup
 from routehouse.llm.exact_dedup import content_groups
 
 
@@ -19,7 +21,10 @@ def expected(rows):
     return sorted(out)
 
 
-def test_groups_equal_a_dictionary_of_contents(spark):
+# With one share no beginning of texts is common enough to be divided, with 1000 nearly all are here.
+@pytest.mark.parametrize("shares", [1, 4, 1000])
+def test_groups_equal_a_dictionary_of_contents(spark, monkeypatch, shares):
+    monkeypatch.setattr(exact_dedup, "SHARES", shares)
     rows = [(1, None), (2, ""), (3, " \t\x0b"), (4, "a b"), (5, "ab"), (6, "a\nb"), (7, "A b"), (8, "é\u0085b"), (9, "éb"),
             (10, "x" * 300_000), (11, "x" * 299_999 + " x"), (12, "😀 a"), (13, "😀a ")]
     rows += [(100 + k, "hot  text" + " " * (k % 3)) for k in range(500)] + [(1000 + k, f"text {k % 40}") for k in range(200)]
