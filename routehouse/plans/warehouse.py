@@ -40,7 +40,7 @@ from routehouse.plans.histories import courier_lookup, restaurant_lookup, user_l
 from routehouse.plans.staging import staged_orders
 from routehouse.plans.ledger import LEDGER_COLUMNS, monthly_ledger, price_deliveries, tariff
 from routehouse.session import job_folder
-from routehouse.sinks import append, current_path, exists, overwrite_partitions, read_current, replace_table, written
+from routehouse.sinks import append, current_path, exists, overwrite, overwrite_partitions, read_current, replace_table, written
 from routehouse.sources.raw import read_raw
 from routehouse.sources.records import delivery_records, feed_records, order_documents, user_documents, valid
 
@@ -74,6 +74,8 @@ TABLES = (
     ("stg", "mongo_users", "object_id string, object_ts timestamp_ntz, object_value string, payload_hash string"),
     ("stg", "quarantine", "source string, object_id string, object_ts timestamp_ntz, reason string, record string, "
                           "digest string"),
+    ("stg", "withdrawals", "fetched_from timestamp_ntz, fetched_to timestamp_ntz, staged_removed bigint, staged_again bigint, "
+                           "facts_removed bigint, facts_replaced bigint"),
     ("dds", "couriers_ratings_revenue", "id int, min_revenue decimal(14,2), min_rating decimal(14,2), "
                                         "max_rating decimal(14,2), percent_revenue decimal(14,2)"),
     ("dds", "dm_addresses", "id bigint, address string"),
@@ -204,6 +206,20 @@ class Warehouse:
         overwrite_partitions(self._placed(name, rows.select(*columns)), self.path(layer, name), self.partitions(name))
         self._written(name)
 
+    def rewrite(self, layer: str, name: str, rows: DataFrame, touched: Sequence[tuple]) -> None:
+        """Make ``rows``, which have all stored columns, the whole contents of the partitions ``touched``.
+
+        A partition for which there are no rows any more is left empty.
+        """
+        by = self.partitions(name)
+        rows = written(rows, "rewritten")
+        overwrite_partitions(rows.hint("rebalance", *by), self.path(layer, name), by)
+        filled = {tuple(r) for r in rows.select(*by).distinct().collect()}
+        for values in set(map(tuple, touched)) - filled:
+            folder = "/".join(f"{c}={v}" for c, v in zip(by, values))
+            overwrite(rows.drop(*by).limit(0), f"{self.path(layer, name)}/{folder}")
+        self._written(name)
+
     def reserve_ids(self, name: str, count: int) -> int:
         """Set aside ``count`` ids of a table for good and return the one before the first.
 
@@ -290,8 +306,15 @@ def stage_snapshots(wh: Warehouse, source_dir: str, feed: str, table: str, lo: d
     wh.append("stg", table, _stage_changes(wh, table, recs, ["object_ts", "page_offset", "record", F.col("_carried").desc()]))
 
 
+def sound_fetches(wh: Warehouse, feed: DataFrame) -> DataFrame:
+    """The rows of the delivery feed whose fetches were not withdrawn as faulty."""
+    for period in wh.read("stg", "withdrawals").select("fetched_from", "fetched_to").distinct().collect():
+        feed = feed.where(~_in_window(F.col("fetched_at"), period.fetched_from, period.fetched_to, False))
+    return feed
+
+
 def stage_deliveries(wh: Warehouse, source_dir: str, lo: datetime, hi: datetime, first: bool) -> None:
-    recs = delivery_records(read_raw(wh.spark, source_dir, "delivery_feed"))
+    recs = delivery_records(sound_fetches(wh, read_raw(wh.spark, source_dir, "delivery_feed")))
     recs = recs.where(_in_window(F.col("window_start"), lo, hi, first)).drop("obj").persist()
     _quarantine(wh, "delivery_feed", recs.where(F.col("reason").isNotNull())
                 .select(F.col("delivery_id").alias("object_id"), F.col("delivery_ts").alias("object_ts"), "reason", "record"),
@@ -387,6 +410,11 @@ def load_timestamps(wh: Warehouse, lo: datetime, hi: datetime, first: bool) -> N
     ts = (_staged_between(wh, "api_deliveries", lo, hi, first).select(F.col("object_ts").alias("ts"))
           .unionByName(_staged_between(wh, "mongo_orders", lo, hi, first).select(F.col("object_ts").alias("ts")))
           .where(F.col("ts").isNotNull()).distinct())
+    add_instants(wh, ts, None if first else months_between(lo, hi))
+
+
+def add_instants(wh: Warehouse, ts: DataFrame, event_months: tuple[int, int] | None) -> None:
+    """Give each instant that the time dimension lacks an id; all lie in the given months."""
     ts = written(ts, "instants")
     parts = ts.select("ts", F.year("ts").cast("smallint").alias("year"), F.month("ts").cast("smallint").alias("month"),
                       F.dayofmonth("ts").cast("smallint").alias("day"), time_of_day(F.col("ts")).alias("time"),
@@ -397,7 +425,7 @@ def load_timestamps(wh: Warehouse, lo: datetime, hi: datetime, first: bool) -> N
     _quarantine(wh, "dm_timestamps", parts.join(ok.select("ts"), "ts", "left_anti")
                 .select(F.lit(None).cast("string").alias("object_id"), F.col("ts").alias("object_ts"),
                         F.lit("range").alias("reason")))
-    stored = wh.read("dds", "dm_timestamps", event_months=None if first else months_between(lo, hi))
+    stored = wh.read("dds", "dm_timestamps", event_months=event_months)
     _append_values(wh, "dm_timestamps", ok, stored, "ts", ["ts"])
 
 
@@ -507,8 +535,9 @@ def load_orders(wh: Warehouse, lo: datetime, hi: datetime, first: bool) -> None:
     rows.unpersist()
 
 
-def load_deliveries(wh: Warehouse, lo: datetime, hi: datetime) -> None:
-    staged = written(_delivery_fields(_staged_between(wh, "api_deliveries", lo, hi, False)), "deliveries")
+def checked_deliveries(wh: Warehouse, staged: DataFrame) -> DataFrame:
+    """Staged deliveries with the ids of their order and courier version, and the first check they fail."""
+    staged = written(_delivery_fields(staged), "deliveries")
     orders = wh.around("dds", "dm_orders", staged, "order_id")
     order_rows = orders.select("order_key", F.col("ts").alias("startdate"), "id").withColumn(
         "enddate", F.lit(None).cast("timestamp_ntz"))
@@ -523,23 +552,36 @@ def load_deliveries(wh: Warehouse, lo: datetime, hi: datetime) -> None:
               .when(F.col("address").isNull(), F.lit("null_address"))
               .when(F.col("order_fk").isNull(), F.lit("unknown_order"))
               .when(F.col("courier_fk").isNull(), F.lit("unknown_courier")))
-    rows = rows.withColumn("reason", reason).persist()
-    _quarantine(wh, "api_deliveries", rows.where(F.col("reason").isNotNull())
-                .select(F.col("delivery_id").alias("object_id"), F.col("delivery_ts").alias("object_ts"), "reason"))
-    passing = rows.where(F.col("reason").isNull())
-    chosen = first_per_key(passing.select("delivery_id", "delivery_ts", "order_id", "order_fk", "courier_key",
-                                          "courier_fk", "courier_version_start", "address", "rate", "sum",
-                                          "tip_sum", "fetched_at", "window_start", "page_offset"),
-                           ["delivery_id"], list(FETCH_ORDER))
-    chosen = written(chosen, "chosen")
-    chosen = written(absent_rows(chosen, wh.around("dds", "dm_deliveries", chosen, "delivery_id"), ["delivery_id"]), "chosen")
-    times = wh.read("dds", "dm_timestamps", event_months=months_between(lo, hi)).select(F.col("ts").alias("delivery_ts"), F.col("id").alias("ts_id"))
+    return rows.withColumn("reason", reason)
+
+
+def first_passing(checked: DataFrame) -> DataFrame:
+    """Each delivery's first record, in fetch order, that passes all checks."""
+    passing = checked.where(F.col("reason").isNull())
+    return first_per_key(passing.select("delivery_id", "delivery_ts", "order_id", "order_fk", "courier_key",
+                                        "courier_fk", "courier_version_start", "address", "rate", "sum",
+                                        "tip_sum", "fetched_at", "window_start", "page_offset"),
+                         ["delivery_id"], list(FETCH_ORDER))
+
+
+def with_fact_ids(wh: Warehouse, chosen: DataFrame, event_months: tuple[int, int]) -> DataFrame:
+    """Columns of the delivery fact, all but its own id, for deliveries of the given months."""
+    times = wh.read("dds", "dm_timestamps", event_months=event_months).select(F.col("ts").alias("delivery_ts"), F.col("id").alias("ts_id"))
     addresses = wh.read("dds", "dm_addresses").select("address", F.col("id").alias("address_id"))
-    facts = chosen.join(times, "delivery_ts", "left").join(addresses, "address", "left")
-    out = assign_ids(facts, ["delivery_ts", "delivery_id"], start=wh.reserve_ids("dm_deliveries", chosen.count())).select(
-        "id", "delivery_id", "ts_id", F.col("order_fk").alias("order_id"), F.col("courier_fk").alias("courier_id"),
+    return chosen.join(times, "delivery_ts", "left").join(addresses, "address", "left").select(
+        "delivery_id", "ts_id", F.col("order_fk").alias("order_id"), F.col("courier_fk").alias("courier_id"),
         "address_id", "rate", "sum", "tip_sum", "delivery_ts", F.col("order_id").alias("order_key"),
         "courier_key", "courier_version_start", "address")
+
+
+def load_deliveries(wh: Warehouse, lo: datetime, hi: datetime) -> None:
+    rows = checked_deliveries(wh, _staged_between(wh, "api_deliveries", lo, hi, False)).persist()
+    _quarantine(wh, "api_deliveries", rows.where(F.col("reason").isNotNull())
+                .select(F.col("delivery_id").alias("object_id"), F.col("delivery_ts").alias("object_ts"), "reason"))
+    chosen = written(first_passing(rows), "chosen")
+    chosen = written(absent_rows(chosen, wh.around("dds", "dm_deliveries", chosen, "delivery_id"), ["delivery_id"]), "chosen")
+    out = assign_ids(with_fact_ids(wh, chosen, months_between(lo, hi)), ["delivery_ts", "delivery_id"],
+                     start=wh.reserve_ids("dm_deliveries", chosen.count()))
     wh.append("dds", "dm_deliveries", written_if_filled(out, ["ts_id", "order_id", "courier_id", "address_id"], "dm_deliveries"))
     rows.unpersist()
 
