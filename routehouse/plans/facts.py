@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from routehouse.operators.dedup import first_per_key, last_per_key
 from routehouse.operators.history import asof_join
+from routehouse.operators.upserts import CurrentRows
 from routehouse.plans.histories import courier_lookup, restaurant_lookup, user_lookup
 from routehouse.plans.staging import staged_orders
 from routehouse.session import job_folder
-from routehouse.sinks import append, exists, overwrite, overwrite_partitions
+from routehouse.sinks import append, overwrite
 from routehouse.sources.raw import read_raw
 from routehouse.sources.records import delivery_records, valid
 
@@ -129,30 +130,17 @@ def fact_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 POSITION = ("fetched_at", "window_start", "page_offset")
-CORRECTION_BUCKETS = 16
 
 
-def merge_corrections(spark: SparkSession, table: str, batch: DataFrame, buckets: int = CORRECTION_BUCKETS) -> None:
+def merge_corrections(spark: SparkSession, table: str, batch: DataFrame) -> None:
     """Upsert a batch of passing delivery records into the corrected table.
 
     For each delivery the record latest in fetch order wins (ties: greater tip,
     then greater rate), so a changed row is updated, a new one inserted, and a
-    batch merged twice changes nothing.  The table is partitioned by a hash
-    bucket of the delivery id; only the buckets the batch touches are rewritten,
-    from a checkpointed merge of their stored rows and the batch.
+    batch merged twice changes nothing.
     """
-    cols = list(dict.fromkeys([*FACT_COLUMNS, *POSITION]))
-    bucket = F.pmod(F.xxhash64("delivery_id"), F.lit(buckets)).cast("int")
-    fresh = last_per_key(batch.select(*cols), ["delivery_id"], list(FETCH_ORDER)).withColumn("bucket", bucket)
-    fresh = fresh.persist()
-    touched = [r[0] for r in fresh.select("bucket").distinct().collect()]
-    if touched:
-        rows = fresh
-        if exists(spark, table):
-            rows = rows.unionByName(spark.read.parquet(table).where(F.col("bucket").isin(touched)).select(*fresh.columns))
-        merged = last_per_key(rows, ["delivery_id"], list(FETCH_ORDER)).checkpoint()
-        overwrite_partitions(merged, table, ["bucket"])
-    fresh.unpersist()
+    columns = list(dict.fromkeys([*FACT_COLUMNS, *POSITION]))
+    CurrentRows(spark, table, ["delivery_id"], FETCH_ORDER).merge(batch.select(*columns))
 
 
 def fact_deliveries_corrected(spark: SparkSession, source_dir: str, windows_per_batch: int = 31) -> DataFrame:

@@ -40,7 +40,7 @@ from routehouse.plans.histories import courier_lookup, restaurant_lookup, user_l
 from routehouse.plans.staging import staged_orders
 from routehouse.plans.ledger import LEDGER_COLUMNS, monthly_ledger, price_deliveries, tariff
 from routehouse.session import job_folder
-from routehouse.sinks import append, current_path, exists, overwrite, overwrite_partitions, read_current, replace_table, written
+from routehouse.sinks import append, current_path, exists, overwrite_partitions, read_current, replace_table, rewrite_partitions, written
 from routehouse.sources.raw import read_raw
 from routehouse.sources.records import delivery_records, feed_records, order_documents, user_documents, valid
 
@@ -211,13 +211,7 @@ class Warehouse:
 
         A partition for which there are no rows any more is left empty.
         """
-        by = self.partitions(name)
-        rows = written(rows, "rewritten")
-        overwrite_partitions(rows.hint("rebalance", *by), self.path(layer, name), by)
-        filled = {tuple(r) for r in rows.select(*by).distinct().collect()}
-        for values in set(map(tuple, touched)) - filled:
-            folder = "/".join(f"{c}={v}" for c, v in zip(by, values))
-            overwrite(rows.drop(*by).limit(0), f"{self.path(layer, name)}/{folder}")
+        rewrite_partitions(rows, self.path(layer, name), self.partitions(name), touched)
         self._written(name)
 
     def reserve_ids(self, name: str, count: int) -> int:

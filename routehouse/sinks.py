@@ -42,6 +42,20 @@ def overwrite(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def rewrite_partitions(rows: DataFrame, path: str, partition_by: Sequence[str], touched: Sequence[tuple]) -> None:
+    """Make ``rows`` the whole contents of the partitions ``touched`` (values in order of ``partition_by``).
+
+    The rows are complete before any stored file is replaced, so they may come from
+    the table itself.  A partition for which there are no rows any more is left empty.
+    """
+    rows = written(rows, "rewritten")
+    overwrite_partitions(rows.hint("rebalance", *partition_by), path, partition_by)
+    filled = {tuple(r) for r in rows.select(*partition_by).distinct().collect()}
+    for values in set(map(tuple, touched)) - filled:
+        folder = "/".join(f"{c}={v}" for c, v in zip(partition_by, values))
+        overwrite(rows.drop(*partition_by).limit(0), f"{path}/{folder}")
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
