@@ -2,15 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from routehouse.sinks import exists
 
 
-def file_stream(spark: SparkSession, landing: str, schema: str, files_per_batch: int = 1) -> DataFrame:
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, which custom stateful operators need."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
+def file_stream(spark: SparkSession, landing: str, schema: str, files_per_batch: int = 1000) -> DataFrame:
     """New Parquet files under ``landing`` (one sub-folder per arrival), oldest first."""
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .parquet(f"{landing.rstrip('/')}/*"))
@@ -39,8 +54,3 @@ def stored(spark: SparkSession, path: str) -> DataFrame | None:
     batches only (partition overwrites leave no marker file at the root).
     """
     return spark.read.parquet(path) if exists(spark, path) else None
-
-
-def bucket_of(key: str, buckets: int):
-    """A stable hash bucket of a key, used to rewrite only the touched part of a table."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from routehouse.functions.timeparts import as_instant, as_wall_time
-from routehouse.plans.staging import staged_deliveries
-from routehouse.sinks import append
-from routehouse.sources.records import delivery_records
-from routehouse.streaming.common import file_stream, run_until_caught_up, stored
+from routehouse.operators.dedup import absent_rows
+from routehouse.operators.upserts import CurrentRows
+from routehouse.plans.facts import POSITION
+from routehouse.sinks import append, written
+from routehouse.sources.records import delivery_records, valid
+from routehouse.streaming.common import file_stream, run_until_caught_up, state_on_disk, stored
 
 FEED_SCHEMA = "window_start timestamp_ntz, fetched_at timestamp_ntz, page_offset int, record string"
 ALLOWED_LATENESS_DAYS = 7
@@ -17,37 +20,66 @@ ALLOWED_LATENESS_DAYS = 7
 
 def stage_delivery_stream(spark: SparkSession, landing: str, staged: str, quarantine: str,
                           checkpoint: str) -> None:
-    """Stage each distinct (delivery_id, payload) the first time it arrives.
+    """Stage each distinct (delivery_id, payload) once, as of its earliest fetch.
 
-    Batches arrive in fetch order, so the first staged copy of a payload is its
-    earliest-fetched record.  Each batch is deduplicated against everything
-    already staged, by id and a digest of the payload, so replays add nothing.
+    New payloads are appended.  A batch is compared only with what is staged in
+    the partitions of its deliveries.  Replays add nothing, and a copy fetched
+    earlier but arriving later takes the place of the staged one.
     """
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        recs = delivery_records(batch).persist()
+        recs = delivery_records(batch).drop("obj").persist()
         try:
             bad = recs.where(F.col("reason").isNotNull()).select(
                 F.lit("delivery_feed").alias("source"), F.col("record").alias("raw"), "reason",
                 "fetched_at", "window_start", "page_offset")
             old_bad = stored(spark, quarantine)
             if old_bad is not None:
-                bad = bad.join(old_bad.select("fetched_at", "window_start", "page_offset", "raw"),
-                               ["fetched_at", "window_start", "page_offset", "raw"], "left_anti")
+                bad = absent_rows(written(bad, "rejected"), old_bad, ["fetched_at", "window_start", "page_offset", "raw"])
             append(bad, quarantine)
-            new = staged_deliveries(recs).withColumn("payload_hash", F.sha2("object_value", 256))
-            old = stored(spark, staged)
-            if old is not None:
-                new = new.join(old.select("object_id", "payload_hash"), ["object_id", "payload_hash"], "left_anti")
-            append(new, staged)
+            rows = valid(recs).select(F.col("delivery_id").alias("object_id"), F.sha2("payload", 256).alias("payload_hash"),
+                                      F.col("delivery_ts").alias("object_ts"), F.col("payload").alias("object_value"), *POSITION)
+            CurrentRows(spark, staged, ["object_id", "payload_hash"], [*POSITION, "object_ts"], newest=False).merge(rows)
         finally:
             recs.unpersist()
 
     run_until_caught_up(file_stream(spark, landing, FEED_SCHEMA), checkpoint, merge)
 
 
+class FirstRecord(StatefulProcessor):
+    """Passes on one record for each delivery: of the batch that brings it, the first in fetch order.
+
+    What was counted is forgotten once the watermark is past ``days`` after the
+    delivery, when any further record of it would be late.
+    """
+
+    def __init__(self, days: int):
+        self.kept_for = days * 86_400_000
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.counted = handle.getValueState("counted", "at bigint")
+
+    def handleInputRows(self, key, rows, timerValues):
+        first = min(rows, key=lambda r: (r.fetched, r.window, r.page, r.at, r.value is None, r.value))
+        if not self.counted.exists():
+            self.counted.update((first.at,))
+            self.handle.registerTimer(first.at + self.kept_for)
+            yield Row(event_time=first.event_time, value=first.value)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+        self.counted.clear()
+        return iter(())
+
+    def close(self) -> None:
+        pass
+
+
 def hourly_deliveries(records: DataFrame, lateness_days: int = ALLOWED_LATENESS_DAYS) -> DataFrame:
     """Deliveries per hour of delivery time, each delivery counted once, late records dropped.
 
+    Of a delivery's records the first in fetch order counts, if batches arrive in that order.
+    The stream must be started inside ``state_on_disk``.
+
     A record counts only if it was fetched at most ``lateness_days`` after its
     delivery time.  The watermark trails the newest delivery time by one day
     more than that, so no countable record is ever behind it, and an hour is
@@ -63,9 +95,14 @@ def hourly_deliveries(records: DataFrame, lateness_days: int = ALLOWED_LATENESS_
     # Every timed record moves event time forward, counted or not.  The filter is one expression naming the
     # event-time column, so Catalyst keeps it above the watermark instead of pushing it below.
     counted = watermarked.where(F.when(F.col("_counted"), F.col("event_time")).isNotNull())
-    once = counted.dropDuplicatesWithinWatermark(["delivery_id"])
+    number = lambda value, name: F.coalesce(value, F.lit(0)).cast("bigint").alias(name)
+    once = (counted.select("delivery_id", "event_time", F.unix_millis("event_time").alias("at"), F.col("sum").alias("value"),
+                           number(F.unix_micros(as_instant(F.col("fetched_at"))), "fetched"),
+                           number(F.unix_micros(as_instant(F.col("window_start"))), "window"), number(F.col("page_offset"), "page"))
+            .groupBy("delivery_id").transformWithState(FirstRecord(lateness_days + 1), "event_time timestamp, value decimal(14,2)",
+                                                       "append", "eventTime", eventTimeColumnName="event_time"))
     hours = once.groupBy(F.window("event_time", "1 hour")).agg(
-        F.count(F.lit(1)).alias("deliveries"), F.sum("sum").alias("_value"))
+        F.count(F.lit(1)).alias("deliveries"), F.sum("value").alias("_value"))
     return hours.select(as_wall_time(F.col("window.start")).alias("hour_start"), "deliveries",
                         F.col("_value").cast("decimal(20,2)").alias("order_value"))
 
@@ -74,4 +111,5 @@ def count_deliveries_per_hour_stream(spark: SparkSession, landing: str, target:
                                      lateness_days: int = ALLOWED_LATENESS_DAYS) -> None:
     """Append each hour's final delivery count to ``target`` as the feed streams in."""
     stream = delivery_records(file_stream(spark, landing, FEED_SCHEMA))
-    run_until_caught_up(hourly_deliveries(stream, lateness_days), checkpoint, sink={"path": target})
+    with state_on_disk(spark):
+        run_until_caught_up(hourly_deliveries(stream, lateness_days), checkpoint, sink={"path": target})

@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routehouse.functions import jsonpaths as J
-from routehouse.operators.dedup import last_per_key
-from routehouse.sinks import overwrite_partitions
+from routehouse.operators.upserts import CurrentRows
 from routehouse.sources.records import order_documents, valid
-from routehouse.streaming.common import bucket_of, file_stream, run_until_caught_up, stored
+from routehouse.streaming.common import file_stream, run_until_caught_up
 
 DOC_SCHEMA = "doc string"
 STATE_COLUMNS = ("order_id", "update_ts", "final_status", "user_id", "restaurant_id", "cost", "statuses")
-BUCKETS = 16
 
 
 def order_state_rows(docs: DataFrame) -> DataFrame:
@@ -23,27 +21,12 @@ def order_state_rows(docs: DataFrame) -> DataFrame:
                        F.when(F.col("statuses").isNotNull(), F.size("statuses")).alias("statuses"), "bonus_grant")
 
 
-def maintain_latest_orders(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                           buckets: int = BUCKETS) -> None:
+def maintain_latest_orders(spark: SparkSession, landing: str, target: str, checkpoint: str) -> None:
     """Upsert the newest version of each order; an older version arriving later changes nothing.
 
-    The target is partitioned by a hash bucket of the order id; a batch rewrites
-    only the buckets it touches, from a checkpointed merge of old and new rows.
+    New orders are appended.  Only partitions in which an order changes are rewritten.
     """
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        fresh = last_per_key(order_state_rows(batch), ["order_id"], ["update_ts", "bonus_grant"])
-        fresh = fresh.withColumn("bucket", bucket_of("order_id", buckets)).persist()
-        try:
-            touched = [r[0] for r in fresh.select("bucket").distinct().collect()]
-            if not touched:
-                return
-            old = stored(spark, target)
-            rows = fresh
-            if old is not None:
-                rows = rows.unionByName(old.where(F.col("bucket").isin(touched)).select(*fresh.columns))
-            merged = last_per_key(rows, ["order_id"], ["update_ts", "bonus_grant"]).checkpoint()
-            overwrite_partitions(merged, target, ["bucket"])
-        finally:
-            fresh.unpersist()
+        CurrentRows(spark, target, ["order_id"], ["update_ts", "bonus_grant"]).merge(order_state_rows(batch))
 
     run_until_caught_up(file_stream(spark, landing, DOC_SCHEMA), checkpoint, merge)

@@ -1,7 +1,12 @@
-"""A replayed stream batch adds nothing to a target that already holds it."""
+"""Streams give the same result when a batch is replayed or a record is sent again."""
+
+import json
+from datetime import datetime
+from decimal import Decimal
 
 from routehouse.session import job_folder
 from routehouse.sinks import append
+from routehouse.streaming.deliveries import FEED_SCHEMA, count_deliveries_per_hour_stream
 from routehouse.streaming.outbox import new_rows
 
 
@@ -14,3 +19,23 @@ def test_replayed_outbox_batch_adds_nothing(spark):
     assert new_rows(spark, batch, target).count() == 0
     more = spark.createDataFrame([(7, "c"), (9, "d")], "id bigint, event_value string")
     assert [r.id for r in new_rows(spark, more, target).collect()] == [9]
+
+
+def test_hourly_count_takes_the_first_fetched_record(spark):
+    """Made-up records: deliveries re-sent with other sums, within a batch and later, in any row order."""
+    def record(delivery, at, value, fetched, page=0):
+        text = json.dumps({"delivery_id": delivery, "delivery_ts": f"2023-01-{at}:00.000000", "sum": value})
+        return datetime(2023, 1, 1), datetime(2023, 1, fetched), page, text
+
+    beat = lambda year: (datetime(year, 1, 1), datetime(year, 1, 1), 0, json.dumps({"delivery_ts": f"{year}-01-01 00:00:00.000000"}))
+    batches = [
+        [record("a", "01 10:05", 30, 3), record("a", "01 10:05", 10, 2), record("a", "01 10:05", 20, 2, page=50),
+         record("b", "01 10:40", 5, 2), record("late", "01 10:50", 99, 20)],
+        [record("a", "01 10:05", 40, 4), record("b", "01 11:10", 6, 4), record("c", "01 11:20", None, 4)],
+        [beat(2999)], [beat(2999)]]
+    folder = job_folder(spark, "hours")
+    for n, rows in enumerate(batches):
+        spark.createDataFrame(rows, FEED_SCHEMA).write.parquet(f"{folder}/landing/{n}")
+        count_deliveries_per_hour_stream(spark, f"{folder}/landing", f"{folder}/hours", f"{folder}/checkpoint")
+    hours = sorted(tuple(r) for r in spark.read.parquet(f"{folder}/hours").collect())
+    assert hours == [(datetime(2023, 1, 1, 10), 2, Decimal("15.00")), (datetime(2023, 1, 1, 11), 1, None)]
