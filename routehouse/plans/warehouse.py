@@ -76,6 +76,8 @@ TABLES = (
                           "digest string"),
     ("stg", "withdrawals", "fetched_from timestamp_ntz, fetched_to timestamp_ntz, staged_removed bigint, staged_again bigint, "
                            "facts_removed bigint, facts_replaced bigint"),
+    ("stg", "erased", "kind string, key string"),
+    ("stg", "user_snapshot", "object_id string, update_ts timestamp_ntz, object_value string"),
     ("dds", "couriers_ratings_revenue", "id int, min_revenue decimal(14,2), min_rating decimal(14,2), "
                                         "max_rating decimal(14,2), percent_revenue decimal(14,2)"),
     ("dds", "dm_addresses", "id bigint, address string"),
@@ -109,8 +111,10 @@ PARTITIONS = {
     "dm_deliveries": ("delivery_id", "delivery_ts"),
 }
 SETTLEMENT = ["settlement_year", "settlement_month"]
+# What is taken out of the payloads of erased customers' documents and of the deliveries of their orders.
+PERSONAL = {"customer": ["name", "login"], "order": ["address"]}
 # Rebuilt in part by a load; all other tables only grow, and each of their rows tells which load brought it and when.
-REBUILT = ("dm_couriers", "dm_restaurants", "dm_users", "dm_courier_ledger", "couriers_ratings_revenue")
+REBUILT = ("dm_couriers", "dm_restaurants", "dm_users", "dm_courier_ledger", "couriers_ratings_revenue", "user_snapshot")
 LOADED = "load_id string, loaded_at timestamp_ntz"
 
 
@@ -307,6 +311,27 @@ def sound_fetches(wh: Warehouse, feed: DataFrame) -> DataFrame:
     return feed
 
 
+def erased_keys(wh: Warehouse, kind: str) -> DataFrame:
+    """Ids of the erased customers, or of their orders, as ``_erased``."""
+    return wh.read("stg", "erased").where(F.col("kind") == kind).select(F.col("key").alias("_erased")).distinct()
+
+
+def without_erased(wh: Warehouse, rows: DataFrame, kind: str) -> DataFrame:
+    """The rows, with personal data taken out of ``object_value`` where it concerns an erased customer.
+
+    ``kind`` tells whether the payloads are documents of a ``customer`` or deliveries of an ``order``.
+    """
+    erased = erased_keys(wh, kind)
+    if erased.isEmpty():
+        return rows
+    parsed = J.with_object(rows, "object_value", "_o")
+    key = F.col("object_id") if kind == "customer" else J.as_text(J.field(F.col("_o"), "order_id"))
+    bare = parsed.select(*rows.columns, key.alias("_key"), J.payload(F.col("_o"), PERSONAL[kind]).alias("_bare"))
+    value = F.when(F.col("_erased").isNotNull(), F.col("_bare")).otherwise(F.col("object_value"))
+    return (bare.join(erased, F.col("_key") == F.col("_erased"), "left").withColumn("object_value", value)
+            .select(*rows.columns))
+
+
 def stage_deliveries(wh: Warehouse, source_dir: str, lo: datetime, hi: datetime, first: bool) -> None:
     recs = delivery_records(sound_fetches(wh, read_raw(wh.spark, source_dir, "delivery_feed")))
     recs = recs.where(_in_window(F.col("window_start"), lo, hi, first)).drop("obj").persist()
@@ -315,7 +340,7 @@ def stage_deliveries(wh: Warehouse, source_dir: str, lo: datetime, hi: datetime,
                 "record")
     keyed = valid(recs).select(F.col("delivery_id").alias("object_id"), F.col("payload").alias("object_value"),
                                F.col("delivery_ts").alias("object_ts"), "fetched_at", "window_start", "page_offset")
-    first_copy = first_per_key(keyed, ["object_id", "object_value"],
+    first_copy = first_per_key(without_erased(wh, keyed, "order"), ["object_id", "object_value"],
                                ["fetched_at", "window_start", "page_offset", "object_ts"])
     new = written(first_copy.withColumn("payload_hash", F.sha2("object_value", 256)), "arrived")
     stored = wh.around("stg", "api_deliveries", new, "object_id")
@@ -348,7 +373,7 @@ def stage_users(wh: Warehouse, source_dir: str, lo: datetime, hi: datetime, firs
     docs = valid(docs).where(_in_window(F.col("update_ts"), lo, hi, first)).select(
         "object_id", F.col("update_ts").alias("object_ts"), F.lit(0).alias("page_offset"),
         F.col("doc").alias("record"), F.col("payload").alias("object_value"))
-    docs = written(docs, "arrived")
+    docs = written(without_erased(wh, docs, "customer"), "arrived")
     if docs.isEmpty():
         return
     wh.append("stg", "mongo_users", _stage_changes(wh, "mongo_users", docs, ["object_ts", F.col("_carried").desc(), "record"]))
@@ -480,11 +505,18 @@ def load_users(wh: Warehouse, lo: datetime, hi: datetime, first: bool) -> None:
     recs = _touched(wh, "mongo_users", lo, hi, first).select(
         F.col("object_id").alias("user_id"), "object_ts", "object_value", J.as_string(J.field(obj, "name")).alias("user_name"),
         J.as_string(J.field(obj, "login")).alias("login"))
+    # Erased customers keep the versions they have.
+    erased = erased_keys(wh, "customer")
+    recs = recs.join(erased, F.col("user_id") == F.col("_erased"), "left_anti")
     named = F.col("user_name").isNotNull() & F.col("login").isNotNull()
     _quarantine(wh, "mongo_users", recs.where(~named).select(
         F.col("user_id").alias("object_id"), "object_ts", F.lit("missing_name").alias("reason"), "object_value"), "object_value")
-    _relink(wh, "dm_users", "user_id", ["user_name", "login"], versions_from_runs(
-        recs.where(named).drop("object_value"), "user_id", ["user_name", "login"], "object_ts", ["object_ts", "user_name", "login"]))
+    versions = versions_from_runs(recs.where(named).drop("object_value"), "user_id", ["user_name", "login"], "object_ts",
+                                  ["object_ts", "user_name", "login"])
+    if not erased.isEmpty():
+        kept = wh.around("dds", "dm_users", _staged_between(wh, "mongo_users", lo, hi, first), "object_id")
+        versions = versions.unionByName(kept.join(erased, F.col("user_id") == F.col("_erased"), "left_semi").select(*versions.columns))
+    _relink(wh, "dm_users", "user_id", ["user_name", "login"], versions)
 
 
 def load_histories(wh: Warehouse, lo: datetime, hi: datetime, first: bool) -> None:
@@ -541,12 +573,13 @@ def checked_deliveries(wh: Warehouse, staged: DataFrame) -> DataFrame:
     rows = asof_join(rows, "order_id", "delivery_ts", order_rows, "order_key", [("id", "order_fk")])
     rows = asof_join(rows, "courier_key", "delivery_ts", couriers, "courier_id",
                      [("id", "courier_fk"), ("startdate", "courier_version_start")])
+    rows = rows.join(erased_keys(wh, "order"), F.col("order_id") == F.col("_erased"), "left")
     reason = (F.when(F.col("rate").isNull(), F.lit("bad_rate"))
               .when(F.col("sum").isNull() | F.col("tip_sum").isNull(), F.lit("bad_money"))
-              .when(F.col("address").isNull(), F.lit("null_address"))
+              .when(F.col("address").isNull() & F.col("_erased").isNull(), F.lit("null_address"))
               .when(F.col("order_fk").isNull(), F.lit("unknown_order"))
               .when(F.col("courier_fk").isNull(), F.lit("unknown_courier")))
-    return rows.withColumn("reason", reason)
+    return rows.withColumn("reason", reason).drop("_erased")
 
 
 def first_passing(checked: DataFrame) -> DataFrame:
@@ -576,7 +609,9 @@ def load_deliveries(wh: Warehouse, lo: datetime, hi: datetime) -> None:
     chosen = written(absent_rows(chosen, wh.around("dds", "dm_deliveries", chosen, "delivery_id"), ["delivery_id"]), "chosen")
     out = assign_ids(with_fact_ids(wh, chosen, months_between(lo, hi)), ["delivery_ts", "delivery_id"],
                      start=wh.reserve_ids("dm_deliveries", chosen.count()))
-    wh.append("dds", "dm_deliveries", written_if_filled(out, ["ts_id", "order_id", "courier_id", "address_id"], "dm_deliveries"))
+    # Only an erased address has no id.
+    out = out.withColumn("_place", F.coalesce("address_id", F.when(F.col("address").isNull(), 0)))
+    wh.append("dds", "dm_deliveries", written_if_filled(out, ["ts_id", "order_id", "courier_id", "_place"], "dm_deliveries"))
     rows.unpersist()
 
 
