@@ -59,12 +59,14 @@ def product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     sold = (orders.where("item.id IS NOT NULL").groupBy("order_id", F.col("item.id").alias("product_id"), "order_ts", "restaurant_id")
             .agg(_total(F.col("item.quantity")).cast("bigint").alias("quantity"),
                  cents(_total(F.col("item.price") * F.col("item.quantity")), "decimal(20,2)").alias("amount")))
-    menus = menu_products(read_raw(spark, source_dir, "restaurant_docs"))
+    # Spark takes columns read from JSON for far smaller than they are; it would send both whole tables to every task.
+    menus = menu_products(read_raw(spark, source_dir, "restaurant_docs")).hint("merge")
+    points = bonus_points(spark, source_dir).hint("merge")
     at = F.coalesce("order_ts", ntz(BEGINNING))
     listed = ((F.col("restaurant_id") == F.col("restaurant")) & (F.col("product_id") == F.col("product"))
               & (F.col("valid_from") <= at) & (at < F.col("valid_to")))
     unmoved = F.lit(0).cast("decimal(20,2)")
-    return (sold.join(menus, listed, "left").join(bonus_points(spark, source_dir), ["order_id", "product_id"], "left")
+    return (sold.join(menus, listed, "left").join(points, ["order_id", "product_id"], "left")
             .select("order_id", "product_id", "order_ts", "restaurant_id", "product_name", "category", "quantity", "amount",
                     F.coalesce("bonus_granted", unmoved).alias("bonus_granted"), F.coalesce("bonus_spent", unmoved).alias("bonus_spent")))
 

@@ -5,7 +5,7 @@ from collections import defaultdict
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
-from routehouse.plans.sales import fact_product_sales
+from routehouse.plans.sales import fact_product_sales, product_sales
 from routehouse.session import job_folder
 from routehouse.sources.raw import read_raw
 
@@ -67,3 +67,9 @@ def test_sales_equal_the_documents_and_repeat(spark, small):
     again = {tuple(r)[:2]: tuple(r)[2:] for r in fact_product_sales(spark, small, table).collect()}
     # Nothing is rewritten, and nothing but empty files can have been added.
     assert again == found and files <= set(spark.read.parquet(table).inputFiles())
+
+
+def test_no_growing_table_is_broadcast(spark, small, capsys):
+    product_sales(spark, small).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
