@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from routehouse.functions import jsonpaths as J
 from routehouse.functions.timeparts import ntz
+from routehouse.operators.keys import id_month
 from routehouse.plans.snapshots import latest_before
 from routehouse.session import job_folder
 from routehouse.sinks import TimedSnapshots, append, written
@@ -55,12 +56,21 @@ def changed_rows(before: DataFrame | None, after: DataFrame) -> DataFrame:
 
 
 def refresh(snapshots: TimedSnapshots, docs: DataFrame, as_of: datetime) -> DataFrame:
-    """Bring the snapshot up to ``as_of`` and return the rows that this added or changed."""
+    """Bring the snapshot up to ``as_of`` and return the rows that this added or changed.
+
+    Updated orders are looked up only among those made in the same months; all
+    others are carried over without a comparison.
+    """
     before, since = snapshots.read(), snapshots.latest()
     recent = docs if since is None else docs.where(F.col("update_ts") >= ntz(since))
     recent = written(latest_before(recent, as_of, "bonus_grant"), "updated-orders")
-    changes = written(changed_rows(before, recent), "order-changes")
-    carried = [] if before is None else [before.join(recent, "object_id", "left_anti")]
+    if before is None:
+        near, carried = None, []
+    else:
+        same_month = id_month("object_id").isin([r[0] for r in recent.select(id_month("object_id")).distinct().collect()])
+        near = before.where(same_month)
+        carried = [before.where(~same_month), near.join(recent, "object_id", "left_anti")]
+    changes = written(changed_rows(near, recent), "order-changes")
     snapshots.refresh(reduce(DataFrame.unionByName, carried, recent), as_of)
     return changes
 

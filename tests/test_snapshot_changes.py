@@ -5,6 +5,7 @@ from datetime import datetime
 
 import pytest
 
+from routehouse.plans import snapshot_changes
 from routehouse.plans.snapshot_changes import order_snapshot_changes
 from routehouse.plans.snapshots import latest_before
 from routehouse.session import job_folder
@@ -67,3 +68,17 @@ def test_the_previous_snapshot_stays_readable(spark):
     other = TimedSnapshots(spark, snapshots.table)
     other.refresh(spark.range(4), MONTHS[3])
     assert len(generations(spark, snapshots.table)) == 3
+
+
+def test_updates_are_looked_up_among_orders_of_their_months(spark, monkeypatch):
+    old, new = "62bf0000" + "0" * 16, "63500000" + "0" * 16  # made in July and October 2022
+    docs = lambda *rows: spark.createDataFrame([(k, ts, 1, '{"n":%d}' % n, None) for k, ts, n in rows],
+                                               "object_id string, update_ts timestamp_ntz, bonus_grant int, payload string, reason string")
+    snapshots, compared = TimedSnapshots(spark, f"{job_folder(spark, 'snapshots')}/t"), []
+    snapshot_changes.refresh(snapshots, docs((old, MONTHS[0], 1), (new, MONTHS[0], 1)), MONTHS[1])
+    changed_rows = snapshot_changes.changed_rows
+    monkeypatch.setattr(snapshot_changes, "changed_rows", lambda before, after: compared.append(before) or changed_rows(before, after))
+    changes = snapshot_changes.refresh(snapshots, docs((new, MONTHS[1], 2)), MONTHS[2]).collect()
+    assert [(r.order_id, r.change) for r in changes] == [(new, "changed")]
+    assert {r.object_id: r.object_value for r in snapshots.read().collect()} == {old: '{"n":1}', new: '{"n":2}'}
+    assert [r.object_id for r in compared[0].collect()] == [new]
