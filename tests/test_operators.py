@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from routehouse.operators.dedup import change_rows, first_per_key, insert_if_absent
+from routehouse.operators.dedup import absent_rows, change_rows, first_per_key, insert_if_absent
 from routehouse.operators.history import asof_join, versions_from_runs, with_validity
 from routehouse.operators.keys import assign_ids
 from routehouse.operators.quantiles import exact_percentile_disc
@@ -117,3 +117,11 @@ def test_sessions_match_brute_force_across_midnight(spark):
     got = sorted((r.courier_id, r.session_start, r.session_end, r.deliveries, r.order_value)
                  for r in sessions(df).collect())
     assert got == brute_sessions(rows)
+
+
+def test_first_batch_is_not_compared(spark, capsys):
+    batch = spark.createDataFrame([("a", 1), (None, 2)], "k string, v int")
+    stored = batch.where("k IS NULL")
+    assert [r.k for r in absent_rows(batch, stored, ["k"]).collect()] == ["a"]
+    absent_rows(batch, stored.limit(0), ["k"]).explain()
+    assert "Join" not in capsys.readouterr().out
