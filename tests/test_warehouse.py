@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import functions as F
 
 from routehouse.plans import facts, warehouse
+from routehouse.plans.loads import ALWAYS
 from routehouse.session import job_folder
 
 FIRST = warehouse.FIRST_DAY
@@ -93,3 +94,10 @@ def test_every_step_repeated_adds_nothing(spark, small):
     warehouse.load_orders(wh, lo, hi, True)
     warehouse.load_deliveries(wh, lo, hi)
     assert table_counts(wh) == before
+
+
+def test_checked_deliveries_leave_their_texts_in_staging(spark, small, tmp_path):
+    wh = warehouse.Warehouse(spark, str(tmp_path))
+    warehouse.stage_deliveries(wh, small, *ALWAYS)
+    checked = warehouse.checked_deliveries(wh, wh.read("stg", "api_deliveries"))
+    assert checked.count() and not {"object_value", "payload_hash"} & set(checked.columns)
