@@ -96,6 +96,15 @@ def test_every_step_repeated_adds_nothing(spark, small):
     assert table_counts(wh) == before
 
 
+def test_staged_texts_are_read_once(spark, small, tmp_path, monkeypatch):
+    wh, kept = warehouse.Warehouse(spark, str(tmp_path)), {}
+    quarantine = warehouse._quarantine_documents
+    monkeypatch.setattr(warehouse, "_quarantine_documents",
+                        lambda wh, source, docs, *window: kept.update({source: docs.storageLevel.useMemory}) or quarantine(wh, source, docs, *window))
+    warehouse.stage_orders(wh, small, *ALWAYS)
+    assert kept == {"order_docs": True}
+
+
 def test_checked_deliveries_leave_their_texts_in_staging(spark, small, tmp_path):
     wh = warehouse.Warehouse(spark, str(tmp_path))
     warehouse.stage_deliveries(wh, small, *ALWAYS)
