@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
@@ -16,6 +17,8 @@ from routehouse.streaming.common import file_stream, run_until_caught_up, state_
 
 FEED_SCHEMA = "window_start timestamp_ntz, fetched_at timestamp_ntz, page_offset int, record string"
 ALLOWED_LATENESS_DAYS = 7
+# Deliveries are dealt by id to this many groups of state.  A checkpoint holds for one number only.
+STATE_GROUPS = 1024
 
 
 def stage_delivery_stream(spark: SparkSession, landing: str, staged: str, quarantine: str,
@@ -45,30 +48,33 @@ def stage_delivery_stream(spark: SparkSession, landing: str, staged: str, quaran
     run_until_caught_up(file_stream(spark, landing, FEED_SCHEMA), checkpoint, merge)
 
 
-class FirstRecord(StatefulProcessor):
+class FirstRecords(StatefulProcessor):
     """Passes on one record for each delivery: of the batch that brings it, the first in fetch order.
 
-    What was counted is forgotten once the watermark is past ``days`` after the
-    delivery, when any further record of it would be late.
+    Deliveries come in groups, and a group's state is read once a batch, not once
+    for each delivery.  What was counted is forgotten some time after the watermark is
+    past ``days`` after the delivery, when any further record of it would be late.
     """
 
     def __init__(self, days: int):
         self.kept_for = days * 86_400_000
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.counted = handle.getValueState("counted", "at bigint")
+        self.counted = handle.getListState("counted", "delivery_id string, at bigint")
 
     def handleInputRows(self, key, rows, timerValues):
-        first = min(rows, key=lambda r: (r.fetched, r.window, r.page, r.at, r.value is None, r.value))
-        if not self.counted.exists():
-            self.counted.update((first.at,))
-            self.handle.registerTimer(first.at + self.kept_for)
-            yield Row(event_time=first.event_time, value=first.value)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        self.counted.clear()
-        return iter(())
+        arrived = pd.concat(rows).sort_values(["fetched", "window", "page", "at", "value"]).drop_duplicates("delivery_id")
+        known = list(self.counted.get())
+        new = arrived[~arrived["delivery_id"].isin({delivery for delivery, _ in known})]
+        added = list(zip(new["delivery_id"].tolist(), new["at"].tolist()))
+        open_ones = [(delivery, at) for delivery, at in known if at + self.kept_for > timerValues.getCurrentWatermarkInMs()]
+        if len(open_ones) < len(known) and open_ones + added:
+            self.counted.put(open_ones + added)
+        elif len(open_ones) < len(known):
+            self.counted.clear()
+        elif added:
+            self.counted.appendList(added)
+        yield new[["event_time", "value"]]
 
     def close(self) -> None:
         pass
@@ -99,8 +105,9 @@ def hourly_deliveries(records: DataFrame, lateness_days: int = ALLOWED_LATENESS_
     once = (counted.select("delivery_id", "event_time", F.unix_millis("event_time").alias("at"), F.col("sum").alias("value"),
                            number(F.unix_micros(as_instant(F.col("fetched_at"))), "fetched"),
                            number(F.unix_micros(as_instant(F.col("window_start"))), "window"), number(F.col("page_offset"), "page"))
-            .groupBy("delivery_id").transformWithState(FirstRecord(lateness_days + 1), "event_time timestamp, value decimal(14,2)",
-                                                       "append", "eventTime", eventTimeColumnName="event_time"))
+            .withColumn("_group", F.pmod(F.xxhash64("delivery_id"), F.lit(STATE_GROUPS)))
+            .groupBy("_group").transformWithStateInPandas(FirstRecords(lateness_days + 1), "event_time timestamp, value decimal(14,2)",
+                                                          "append", "eventTime", eventTimeColumnName="event_time"))
     hours = once.groupBy(F.window("event_time", "1 hour")).agg(
         F.count(F.lit(1)).alias("deliveries"), F.sum("value").alias("_value"))
     return hours.select(as_wall_time(F.col("window.start")).alias("hour_start"), "deliveries",

@@ -3,10 +3,13 @@
 import json
 from datetime import datetime
 from decimal import Decimal
+from types import SimpleNamespace
+
+import pandas as pd
 
 from routehouse.session import job_folder
 from routehouse.sinks import append
-from routehouse.streaming.deliveries import FEED_SCHEMA, count_deliveries_per_hour_stream
+from routehouse.streaming.deliveries import FEED_SCHEMA, FirstRecords, count_deliveries_per_hour_stream
 from routehouse.streaming.outbox import new_rows
 
 
@@ -39,3 +42,36 @@ def test_hourly_count_takes_the_first_fetched_record(spark):
         count_deliveries_per_hour_stream(spark, f"{folder}/landing", f"{folder}/hours", f"{folder}/checkpoint")
     hours = sorted(tuple(r) for r in spark.read.parquet(f"{folder}/hours").collect())
     assert hours == [(datetime(2023, 1, 1, 10), 2, Decimal("15.00")), (datetime(2023, 1, 1, 11), 1, None)]
+
+
+def test_first_records_read_their_state_once_for_many_deliveries():
+    """Made-up deliveries; the state is a list that counts how often it is used."""
+    class State(list):
+        calls = 0
+
+        def get(self):
+            self.calls += 1
+            return iter(list(self))
+
+        def appendList(self, rows):
+            self.calls += 1
+            self.extend(rows)
+
+        def put(self, rows):
+            self.calls += 1
+            self[:] = rows
+
+    day = 86_400_000
+    state = State()
+    step = FirstRecords(days=8)
+    step.init(SimpleNamespace(getListState=lambda name, schema: state))
+
+    def counted(ids, at, watermark):
+        rows = pd.DataFrame({"delivery_id": ids, "event_time": pd.Timestamp(at, unit="ms"), "at": at, "value": Decimal("1.00"),
+                             "fetched": at, "window": 0, "page": 0})
+        return sum(map(len, step.handleInputRows((0,), iter([rows, rows]), SimpleNamespace(getCurrentWatermarkInMs=lambda: watermark))))
+
+    ids = [str(n) for n in range(500)]
+    assert counted(ids, 20 * day, 0) == 500 and state.calls == 2
+    assert counted(ids[:10] + ["new"], 21 * day, 12 * day) == 1 and len(state) == 501
+    assert counted(["later"], 40 * day, 29 * day) == 1 and state == [("later", 40 * day)]
