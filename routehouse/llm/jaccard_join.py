@@ -30,6 +30,8 @@ CELLS_PER_BLOCK = 1 << 20
 ROWS_PER_TILE = 1024
 BYTES_PER_TILE = 12 << 20
 DENSE_COLUMN = 24
+# So many row pairs are listed at a time, in arrays that are small beside the rows.
+PAIRS_AT_ONCE = 1 << 20
 
 
 def ngram_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> list[np.ndarray]:
@@ -103,7 +105,7 @@ def _cells(width: int, threshold: int, blocks: int):
 
 
 def _join(table: pa.Table, name: str, kind) -> np.ndarray:
-    return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+    return np.frombuffer(b"".join(value.as_buffer() for value in table.column(name)), kind)
 
 
 def _shared_columns(shelves: int):
@@ -150,9 +152,10 @@ def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """
     n, m = len(left), len(right)
     cells = np.concatenate([*left, *right])
-    rows = np.repeat(np.arange(n + m), [len(s) for s in (*left, *right)])
+    rows = np.repeat(np.arange(n + m, dtype=np.int32), [len(s) for s in (*left, *right)])
     order = np.argsort(cells, kind="stable")
     cells, rows = cells[order], rows[order]
+    del order
     at = np.flatnonzero(np.r_[True, cells[1:] != cells[:-1]][:len(cells)])
     ends = np.r_[at[1:], len(cells)]
     on_left = np.r_[0, np.cumsum(rows < n)]
@@ -160,11 +163,11 @@ def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     b = ends - at - a
     out = np.zeros(n * m, np.int64)
     light = np.flatnonzero((a > 0) & (b > 0) & (a * b <= DENSE_COLUMN ** 2))
-    for part in np.array_split(light, max(1, int((a[light] * b[light]).sum()) >> 22)):
+    for part in np.array_split(light, 1 + int((a[light] * b[light]).sum()) // PAIRS_AT_ONCE):
         pairs = a[part] * b[part]
         k = np.arange(pairs.sum()) - np.repeat(np.cumsum(pairs) - pairs, pairs)
         width, start, left_rows = (np.repeat(x[part], pairs) for x in (b, at, a))
-        out += np.bincount(rows[start + k // width] * m + rows[start + left_rows + k % width] - n, minlength=n * m)
+        out += np.bincount(rows[start + k // width].astype(np.int64) * m + rows[start + left_rows + k % width] - n, minlength=n * m)
     heavy = np.flatnonzero(a * b > DENSE_COLUMN ** 2)
     out = out.reshape(n, m)
     for part in np.array_split(heavy, len(heavy) // 2048 + 1):

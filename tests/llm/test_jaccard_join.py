@@ -1,10 +1,12 @@
 import random
 import re
+import tracemalloc
 
+import numpy as np
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
-from routehouse.llm.jaccard_join import jaccard_groups
+from routehouse.llm.jaccard_join import jaccard_groups, overlaps
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -79,3 +81,14 @@ def test_empty_table(spark):
 def test_odd_texts(spark, texts):
     rows = list(enumerate(texts))
     assert run(spark, rows, 2, 60) == expected(rows, 2, 60)
+
+
+def test_overlaps_of_many_common_columns_take_little_memory():
+    rng = np.random.default_rng(6)
+    left, right = ([np.flatnonzero(rng.random(12_000) < .5).astype(np.uint64) for _ in range(40)] for _ in range(2))
+    tracemalloc.start()
+    got = overlaps(left, right)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert got.tolist() == [[len(np.intersect1d(a, b)) for b in right] for a in left]
+    assert peak < 100 << 20
