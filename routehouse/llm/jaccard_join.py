@@ -32,10 +32,16 @@ BYTES_PER_TILE = 12 << 20
 DENSE_COLUMN = 24
 # So many row pairs are listed at a time, in arrays that are small beside the rows.
 PAIRS_AT_ONCE = 1 << 20
+# Texts are hashed so many bytes at a time; hashing takes some fifty times their size.
+HASHED_AT_ONCE = 1 << 20
 
 
 def ngram_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> list[np.ndarray]:
     """Sorted distinct n-gram hashes of each text; a shorter text is one n-gram, an empty one none."""
+    half = len(offsets) // 2
+    if len(data) > HASHED_AT_ONCE and len(offsets) > 2:
+        cut = offsets[half]
+        return ngram_sets(data[:cut], offsets[:half + 1], width) + ngram_sets(data[cut:], offsets[half:] - cut, width)
     words, bounds = word_hashes(data, offsets, lower=True)
     grams = sequence_hashes(words, width)
     sets = []

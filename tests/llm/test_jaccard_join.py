@@ -6,7 +6,7 @@ import numpy as np
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
-from routehouse.llm.jaccard_join import jaccard_groups, overlaps
+from routehouse.llm.jaccard_join import jaccard_groups, ngram_sets, overlaps
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -92,3 +92,17 @@ def test_overlaps_of_many_common_columns_take_little_memory():
     tracemalloc.stop()
     assert got.tolist() == [[len(np.intersect1d(a, b)) for b in right] for a in left]
     assert peak < 100 << 20
+
+
+def test_many_texts_are_hashed_in_little_memory():
+    # Made-up texts of three letters.
+    letters = np.random.default_rng(1).choice(np.frombuffer(b"abc ", np.uint8), 6 << 20)
+    offsets = np.arange(0, len(letters) + 1, 2048)
+    tracemalloc.start()
+    sets = ngram_sets(letters, offsets, 4)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 25 * len(letters)
+    for k in (0, 1500, len(offsets) - 2):
+        alone = ngram_sets(letters[offsets[k]:offsets[k + 1]], np.array([0, 2048]), 4)
+        assert len(sets) == len(offsets) - 1 and np.array_equal(alone[0], sets[k])
