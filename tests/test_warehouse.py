@@ -110,3 +110,15 @@ def test_checked_deliveries_leave_their_texts_in_staging(spark, small, tmp_path)
     warehouse.stage_deliveries(wh, small, *ALWAYS)
     checked = warehouse.checked_deliveries(wh, wh.read("stg", "api_deliveries"))
     assert checked.count() and not {"object_value", "payload_hash"} & set(checked.columns)
+
+
+def test_a_repeated_load_chooses_only_from_new_deliveries(spark, small, tmp_path, monkeypatch):
+    wh = warehouse.Warehouse(spark, str(tmp_path))
+    warehouse.backfill(wh, small)
+    before = table_counts(wh)
+    assert before["dm_deliveries"]
+    chosen_from, first = [], warehouse.first_passing
+    monkeypatch.setattr(warehouse, "first_passing", lambda rows: chosen_from.append(rows.where("reason IS NULL").count()) or first(rows))
+    warehouse.load_deliveries(wh, *ALWAYS[:2])
+    assert chosen_from == [0]
+    assert table_counts(wh) == before
