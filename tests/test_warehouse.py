@@ -122,3 +122,17 @@ def test_a_repeated_load_chooses_only_from_new_deliveries(spark, small, tmp_path
     warehouse.load_deliveries(wh, *ALWAYS[:2])
     assert chosen_from == [0]
     assert table_counts(wh) == before
+
+
+def test_staging_again_compares_hashes_not_texts(spark, small, tmp_path, monkeypatch):
+    wh, compared, absent = warehouse.Warehouse(spark, str(tmp_path)), [], warehouse.absent_rows
+    monkeypatch.setattr(warehouse, "absent_rows", lambda batch, stored, keys: compared.append((keys, batch.columns)) or absent(batch, stored, keys))
+    for _ in range(2):
+        warehouse.stage_orders(wh, small, *ALWAYS)
+        warehouse.stage_deliveries(wh, small, *ALWAYS)
+        counts = table_counts(wh)
+        compared, seen = [], compared
+    assert counts["mongo_orders"] == wh.read("stg", "mongo_orders").select("object_id", "payload_hash").distinct().count()
+    assert counts["api_deliveries"] == wh.read("stg", "api_deliveries").select("object_id", "payload_hash").distinct().count()
+    staged = [columns for keys, columns in seen if "payload_hash" in keys]
+    assert staged == [["object_id", "payload_hash"]] * 2
